@@ -30,10 +30,11 @@ def archive_pickups(archive: DataFrame) -> DataFrame:
     return valid_messages(archive, msg_types=("PKP",), columns=ARCHIVE_COLUMNS)
 
 
-def bucket_pickups(pickups: DataFrame, period_s: int = 60, grid: GridSpec = SERVICE_GRID) -> DataFrame:
-    """``seq, time_bucket, zone, wait_s`` of every pickup inside the grid."""
+def bucket_pickups(pickups: DataFrame, period_s: int = 60, grid: GridSpec = SERVICE_GRID,
+                   keep: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """``keep`` columns + ``time_bucket, zone, wait_s`` of every pickup inside the grid."""
     return (pickups
-            .select("seq", time_bucket("ts", period_s).alias("time_bucket"),
+            .select(*keep, time_bucket("ts", period_s).alias("time_bucket"),
                     grid_zone("longitude", "latitude", grid).alias("zone"),
                     F.col("value_s").alias("wait_s"))
             .where(F.col("zone").isNotNull()))
