@@ -40,6 +40,17 @@ def arrival_order(arrival_ts: str = "arrival_ts", partition: str = "topic_partit
                     F.col(offset).alias("s"))
 
 
+def state_agg_columns(order: Column, prefix: str = "", zone: str = "zone", eta: str = "eta_s",
+                      msg_type: str = "msg_type") -> list[Column]:
+    """The three state aggregates for one order; ``prefix`` names them apart."""
+    is_pkp = F.col(msg_type) == "PKP"
+    return [F.max(F.when(is_pkp, order)).alias(f"{prefix}pkp"),
+            F.max(F.when(~is_pkp, F.struct(order.alias("o"), F.col(eta).cast("double").alias("v"))))
+            .alias(f"{prefix}upd"),
+            F.max(F.when(~is_pkp & F.col(zone).isNotNull(), F.struct(order.alias("o"), F.col(zone).alias("v"))))
+            .alias(f"{prefix}zon")]
+
+
 def state_partials(messages: DataFrame, order: Column, keys: tuple[str, ...] = ("ride_id",),
                    zone: str = "zone", eta: str = "eta_s", msg_type: str = "msg_type") -> DataFrame:
     """Per ride (and any extra ``keys``): the three state values.
@@ -47,16 +58,7 @@ def state_partials(messages: DataFrame, order: Column, keys: tuple[str, ...] = (
     ``messages`` carry ``msg_type``, ``zone`` and ``eta`` (the value of a request
     or update).  Rows whose order key is null are ignored.
     """
-    is_pkp = F.col(msg_type) == "PKP"
-    o = order
-    return (messages
-            .withColumn("_o", o)
-            .groupBy(*keys)
-            .agg(F.max(F.when(is_pkp, F.col("_o"))).alias("pkp"),
-                 F.max(F.when(~is_pkp, F.struct(F.col("_o").alias("o"),
-                                                F.col(eta).cast("double").alias("v")))).alias("upd"),
-                 F.max(F.when(~is_pkp & F.col(zone).isNotNull(),
-                              F.struct(F.col("_o").alias("o"), F.col(zone).alias("v")))).alias("zon")))
+    return messages.groupBy(*keys).agg(*state_agg_columns(order, "", zone, eta, msg_type))
 
 
 def merge_partials(partials: DataFrame, keys: tuple[str, ...] = ("ride_id",)) -> DataFrame:
@@ -64,13 +66,14 @@ def merge_partials(partials: DataFrame, keys: tuple[str, ...] = ("ride_id",)) ->
     return partials.groupBy(*keys).agg(*[F.max(c).alias(c) for c in STATE_COLUMNS])
 
 
-def outstanding_col() -> Column:
-    return F.col("upd").isNotNull() & (F.col("pkp").isNull() | (F.col("upd.o") > F.col("pkp")))
+def outstanding_col(prefix: str = "") -> Column:
+    pkp, upd = F.col(f"{prefix}pkp"), F.col(f"{prefix}upd")
+    return upd.isNotNull() & (pkp.isNull() | (upd["o"] > pkp))
 
 
-def zone_col() -> Column:
-    return F.when(F.col("zon").isNotNull() & (F.col("pkp").isNull() | (F.col("zon.o") > F.col("pkp"))),
-                  F.col("zon.v"))
+def zone_col(prefix: str = "") -> Column:
+    pkp, zon = F.col(f"{prefix}pkp"), F.col(f"{prefix}zon")
+    return F.when(zon.isNotNull() & (pkp.isNull() | (zon["o"] > pkp)), zon["v"])
 
 
 def resolve_state(partials: DataFrame, keys: tuple[str, ...] = ("ride_id",)) -> DataFrame:

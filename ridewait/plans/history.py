@@ -50,22 +50,19 @@ def zone_stats(states: DataFrame, keys: tuple[str, ...] = (), approx: bool = Fal
     return eta_stats(known, [*keys, "zone"], approx=approx)
 
 
-def _minute_index(ts: Column, start: Column, lag_s: int) -> Column:
+def minute_index(ts: Column, start: Column, lag_s: int) -> Column:
     """Index of the first minute ``i`` with ``start + 60 i + lag_s >= ts``."""
     micros = F.unix_micros(ts) - F.unix_micros(start) - F.lit(lag_s * 1_000_000)
     return F.ceil(micros / F.lit(60_000_000.0)).cast("long")
 
 
-def state_intervals(messages: DataFrame, order: Column, start: Column, n_minutes: int,
-                    step_ts: str = "ts", lag_s: int = 59) -> DataFrame:
+def state_intervals(messages: DataFrame, order: Column, index: Column, n_minutes: int) -> DataFrame:
     """Outstanding-ride states as minute intervals ``[i0, i1)`` within the range.
 
-    A message counts from the first minute ``i`` whose cut-off
-    ``start + 60 i + lag_s`` is not before its ``step_ts``; messages before the
-    range count from minute 0 and those after it not at all.
+    A message counts from minute ``index`` on (messages before the range
+    from minute 0, those after it not at all).
     """
-    idx = _minute_index(F.col(step_ts), start, lag_s)
-    tagged = with_eta(messages).withColumn("_i", F.greatest(idx, F.lit(0)).cast("long")) \
+    tagged = with_eta(messages).withColumn("_i", F.greatest(index, F.lit(0)).cast("long")) \
         .where(F.col("_i") < n_minutes)
     parts = state_partials(tagged, order, keys=("ride_id", "_i"))
     running = Window.partitionBy("ride_id").orderBy("_i").rowsBetween(Window.unboundedPreceding, 0)
@@ -93,7 +90,8 @@ def zone_stats_by_minute(messages: DataFrame, day_start: str | datetime, n_minut
     """
     order = order if order is not None else event_order()
     start = _ts(day_start)
-    iv = state_intervals(messages, order, start, n_minutes).where(F.col("zone").isNotNull())
+    index = minute_index(F.col("ts"), start, 59)
+    iv = state_intervals(messages, order, index, n_minutes).where(F.col("zone").isNotNull())
     minutes = weighted_minutes(iv, ["zone", "eta_s"])
     stats = eta_stats(minutes, ["i", "zone"], weight="w")
     return stats.select(F.timestamp_add("MINUTE", F.col("i"), start).alias("minute_start"),
@@ -114,8 +112,8 @@ def outstanding_by_minute(messages: DataFrame, range_start: str | datetime, n_mi
         F.min(F.when(F.col("msg_type") == "PKP", F.col("ts"))).alias("p"))
     rides = rides.where(F.col("r").isNotNull() & F.col("p").isNotNull()
                         & F.col("r.zone").isNotNull() & (F.col("p") >= F.col("r.ts")))
-    first = _minute_index(F.col("r.ts"), start, 0)
-    last = _minute_index(F.col("p"), start, 0) - 1
+    first = minute_index(F.col("r.ts"), start, 0)
+    last = minute_index(F.col("p"), start, 0) - 1
     iv = rides.select(F.col("r.zone").alias("zone"),
                       F.greatest(first, F.lit(0)).alias("i0"),
                       (F.least(last, F.lit(n_minutes - 1)) + 1).alias("i1")) \

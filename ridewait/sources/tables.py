@@ -113,3 +113,13 @@ def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_text_log(spark: SparkSession, path: str) -> DataFrame:
     """A message log as text lines, one ``line`` column per line."""
     return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def one_file_glob(path: str) -> str:
+    """A glob that matches exactly the file ``path``.
+
+    The streaming file source lists a folder or a glob; a single landed file
+    is streamed through a glob whose last character is a one-letter class.
+    """
+    stripped = path.rstrip("/")
+    return f"{stripped[:-1]}[{stripped[-1]}]"
