@@ -21,17 +21,25 @@ ARCHIVE_COLUMNS = tuple(f.name for f in ARCHIVE_SCHEMA.fields)
 ARCHIVE_REJECT_REASONS = ("bad_type", "null_time", "null_value")
 
 
-def archive_reason(msg_type: Column = F.col("msg_type"), ts: Column = F.col("ts"),
-                   value_s: Column = F.col("value_s")) -> Column:
+def _defaults(msg_type: Column | None, ts: Column | None, value_s: Column | None) -> tuple:
+    return (msg_type if msg_type is not None else F.col("msg_type"),
+            ts if ts is not None else F.col("ts"),
+            value_s if value_s is not None else F.col("value_s"))
+
+
+def archive_reason(msg_type: Column | None = None, ts: Column | None = None,
+                   value_s: Column | None = None) -> Column:
     """First failed check of an archive row, null when the row is valid."""
+    msg_type, ts, value_s = _defaults(msg_type, ts, value_s)
     return (F.when(msg_type.isNull() | ~msg_type.isin(*MESSAGE_TYPES), F.lit("bad_type"))
             .when(ts.isNull(), F.lit("null_time"))
             .when(value_s.isNull(), F.lit("null_value")))
 
 
-def is_valid(msg_type: Column = F.col("msg_type"), ts: Column = F.col("ts"),
-             value_s: Column = F.col("value_s")) -> Column:
+def is_valid(msg_type: Column | None = None, ts: Column | None = None,
+             value_s: Column | None = None) -> Column:
     """True for valid rows; written as plain predicates so they reach the scan."""
+    msg_type, ts, value_s = _defaults(msg_type, ts, value_s)
     return msg_type.isin(*MESSAGE_TYPES) & ts.isNotNull() & value_s.isNotNull()
 
 
