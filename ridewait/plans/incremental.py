@@ -43,7 +43,7 @@ def build_cell_store(spark: SparkSession, pickups: DataFrame, root: str, period_
     ``source``.  Returns the stored statistics.
     """
     keyed = pickups.withColumn("pickup_key", F.concat(F.lit(f"{source}:"), F.col("pickup_key")))
-    bucketed = bucket_pickups(keyed, period_s, keep=("pickup_key",))
+    bucketed = bucket_pickups(keyed, period_s, keep=("pickup_key",)).dropDuplicates(["pickup_key"])
     hist_path = write_snapshot(cell_histogram(bucketed, period_s), f"{root}/hist")
     stats_path = write_snapshot(stats_from_histogram(spark.read.parquet(hist_path)), f"{root}/stats")
     write_snapshot(bucketed.select("pickup_key").distinct(), f"{root}/keys")
@@ -56,6 +56,7 @@ def fold_into_typical(spark: SparkSession, pickups: DataFrame, root: str, period
     keys = read_latest(spark, f"{root}/keys")
     keyed = pickups.withColumn("pickup_key", F.concat(F.lit(f"{source}:"), F.col("pickup_key")))
     fresh = bucket_pickups(keyed, period_s, keep=("pickup_key",)) \
+        .dropDuplicates(["pickup_key"]) \
         .join(keys, on="pickup_key", how="left_anti")
     delta = cell_histogram(fresh, period_s)
     touched = delta.select(*CELL_KEYS).distinct()
