@@ -18,11 +18,16 @@ def backfill_samples(pickups: DataFrame, period_s: int = 60, bucket: str = "time
     """One row per pickup and ``d = 1..k``: ``d``, ``time_bucket`` and ``eta_s``.
 
     The sequence is guarded so that ``k < 1`` yields an empty expansion rather
-    than ``sequence(1, 0) = [1, 0]``.  Other columns of ``pickups`` are kept.
+    than ``sequence(1, 0) = [1, 0]``.  A NaN wait gives no samples.  Other
+    columns of ``pickups`` are kept.
     """
     check_period(period_s)
     n_buckets = SECONDS_PER_DAY // period_s
-    k = F.floor(F.col(wait) / F.lit(float(period_s))).cast("int")
+    w = F.col(wait)
+    whole = F.floor(w / F.lit(float(period_s)))
+    # A NaN wait, or one beyond 2^31 periods, names no countable number of
+    # samples; it yields none rather than failing the whole job.
+    k = F.when(~F.isnan(w) & (whole <= F.lit(2**31 - 1)), whole.cast("int"))
     steps = F.when(k >= 1, F.sequence(F.lit(1), k))
     return (pickups
             .withColumn("d", F.explode(steps))

@@ -25,9 +25,13 @@ from ridewait.operators.validate import ARCHIVE_COLUMNS, valid_messages
 CELL_KEYS = ["time_bucket", "zone"]
 
 
-def archive_pickups(archive: DataFrame) -> DataFrame:
-    """Valid pickup messages, one per ``seq``, all columns as stored."""
-    return valid_messages(archive, msg_types=("PKP",), columns=ARCHIVE_COLUMNS)
+# Columns of a pickup the typical day needs; copies agree on all of them.
+PICKUP_COLUMNS = ("seq", "ts", "longitude", "latitude", "value_s")
+
+
+def archive_pickups(archive: DataFrame, columns: tuple[str, ...] = ARCHIVE_COLUMNS) -> DataFrame:
+    """Valid pickup messages, one per ``seq``, with the given stored columns."""
+    return valid_messages(archive, msg_types=("PKP",), columns=columns)
 
 
 def bucket_pickups(pickups: DataFrame, period_s: int = 60, grid: GridSpec = SERVICE_GRID,
@@ -51,7 +55,8 @@ def typical_day(bucketed: DataFrame, period_s: int = 60, approx: bool = False,
 def typical_day_from_archive(archive: DataFrame, period_s: int = 60, grid: GridSpec = SERVICE_GRID,
                              approx: bool = False) -> DataFrame:
     """The whole batch job over an archive of messages."""
-    return typical_day(bucket_pickups(archive_pickups(archive), period_s, grid), period_s, approx)
+    pickups = archive_pickups(archive, PICKUP_COLUMNS)
+    return typical_day(bucket_pickups(pickups, period_s, grid), period_s, approx)
 
 
 def serving_hashes(typical: DataFrame, period_s: int = 60) -> DataFrame:
