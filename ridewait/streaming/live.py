@@ -51,9 +51,9 @@ def archive_messages(archive: DataFrame) -> DataFrame:
 
 def _state_input(messages: DataFrame, order: str) -> DataFrame:
     return messages.select(
-        "ride_id", "msg_type", grid_zone("longitude", "latitude").alias("zone"),
+        "ride_id", (F.col("msg_type") == "PKP").alias("is_pkp"), grid_zone("longitude", "latitude").alias("zone"),
         F.when(F.col("msg_type") != "PKP", F.col("value_s")).alias("eta_s"),
-        *order_columns(order), "ts", minute_of_day("ts").alias("minute"))
+        *order_columns(order), F.unix_micros("ts").alias("ts_us"))
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
@@ -108,7 +108,8 @@ class LiveViewSink:
                                  root, "stats", batch_id)
         write_batch(current_record(spark.read.parquet(stats_path)), root, "serving", batch_id)
 
-        seen = changes.agg(F.max("max_ts").alias("max_ts"), F.max("max_bucket").alias("max_bucket"))
+        seen = changes.agg(F.timestamp_micros(F.max("max_ts_us")).alias("max_ts"),
+                           F.max("max_bucket").alias("max_bucket"))
         prev_clock = previous_batch(spark, root, "clock", batch_id)
         if prev_clock:
             seen = seen.unionByName(spark.read.parquet(prev_clock).select("max_ts", "max_bucket"))

@@ -49,14 +49,17 @@ CHANGE_SCHEMA = T.StructType([
     T.StructField("zone", T.IntegerType()),
     T.StructField("eta_s", T.DoubleType()),
     T.StructField("weight", T.IntegerType()),
-    T.StructField("max_ts", T.TimestampType()),
+    T.StructField("max_ts_us", T.LongType()),
     T.StructField("max_bucket", T.IntegerType()),
 ])
 
 EMPTY = (False, 0, 0, 0, False, 0, 0, 0, 0.0, False, 0, 0, 0, 0)
 
-# Columns the state function reads.
-INPUT_COLUMNS = ("ride_id", "msg_type", "zone", "eta_s", "o_t", "o_r", "o_s", "ts", "minute")
+# Columns the state function reads; all numeric, so Arrow batches stay cheap.
+INPUT_COLUMNS = ("ride_id", "is_pkp", "zone", "eta_s", "o_t", "o_r", "o_s", "ts_us")
+
+MICROS_PER_MINUTE = 60_000_000
+MINUTES_PER_DAY = 1440
 
 
 def order_columns(order: str) -> list:
@@ -83,8 +86,9 @@ def _newest(rows: pd.DataFrame) -> tuple | None:
 def merge(state: tuple, batch: pd.DataFrame) -> tuple:
     """Fold a batch of one ride's messages into its state."""
     s = list(state)
-    pkp = batch[batch["msg_type"] == "PKP"]
-    upd = batch[batch["msg_type"] != "PKP"]
+    is_pkp = batch["is_pkp"].to_numpy(dtype=bool)
+    pkp = batch[is_pkp]
+    upd = batch[~is_pkp]
     zon = upd[upd["zone"].notna()]
     found = _newest(pkp)
     if found and (not s[0] or found[0] > tuple(s[1:4])):
@@ -114,10 +118,11 @@ def fold_rides(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -
     max_ts, max_minute = None, None
     for batch in batches:
         new = merge(new, batch)
-        ts = batch["ts"].max()
-        max_ts = ts if max_ts is None or ts > max_ts else max_ts
-        minute = int(batch["minute"].max())
-        max_minute = minute if max_minute is None else max(max_minute, minute)
+        ts = batch["ts_us"].to_numpy(dtype=np.int64)
+        minutes = (ts // MICROS_PER_MINUTE) % MINUTES_PER_DAY
+        top, top_minute = int(ts.max()), int(minutes.max())
+        max_ts = top if max_ts is None else max(max_ts, top)
+        max_minute = top_minute if max_minute is None else max(max_minute, top_minute)
     if new != old:
         state.update(new)
     before, after = resolve(old), resolve(new)
@@ -131,6 +136,7 @@ def fold_rides(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -
     out = pd.DataFrame(rows, columns=[f.name for f in CHANGE_SCHEMA.fields])
     out["zone"] = out["zone"].astype("Int32")
     out["weight"] = out["weight"].astype("int32")
+    out["max_ts_us"] = out["max_ts_us"].astype("Int64")
     out["max_bucket"] = out["max_bucket"].astype("Int32")
     yield out
 
