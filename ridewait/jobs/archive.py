@@ -168,8 +168,11 @@ def hourly_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.late_messages(
-        valid_messages(archive(spark, data_dir), columns=("seq", "ride_id", "ts", "msg_type")))
+    # Copies need no removal here: the result groups by message, and a
+    # repeated pickup does not change the smallest pickup seq.
+    rows = archive(spark, data_dir).where(F.col("msg_type").isin("REQ", "ETA", "PKP")
+                                          & F.col("ts").isNotNull() & F.col("value_s").isNotNull())
+    return profile.late_messages(rows.select("seq", "ride_id", "ts", "msg_type"))
 
 
 def runaway_rides(spark: SparkSession, data_dir: str, min_messages: int = 900) -> DataFrame:

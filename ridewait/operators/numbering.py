@@ -21,11 +21,13 @@ def number_rows(df: DataFrame, name: str, block: list[str], rest: list[Column])
     remaining sort expressions.  Ties in the full order are numbered
     arbitrarily but without gaps.
     """
-    counts = df.groupBy(*block).agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*block, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
     within = Window.partitionBy(*block).orderBy(*rest)
     numbered = df.withColumn("_pos", F.row_number().over(within) - 1)
+    # Block sizes come from the numbered rows themselves, so both branches
+    # share one exchange and the input is read once.
+    counts = numbered.groupBy(*block).agg((F.max("_pos") + 1).alias("_rows"))
+    before = Window.orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*block, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
     return (numbered.join(offsets, on=block, how="inner")
             .withColumn(name, (F.col("_offset") + F.col("_pos")).cast("bigint"))
             .drop("_offset", "_pos"))
