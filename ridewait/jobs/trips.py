@@ -9,7 +9,9 @@ from ridewait.jobs.common import trips
 from ridewait.plans import replay
 from ridewait.plans.history import zone_stats
 from ridewait.plans.typical import bucket_pickups, typical_day
+from ridewait.plans.feed import feed_pickups
 from ridewait.session import run_dir
+from ridewait.sources.tables import read_text_log
 from ridewait.sinks.text import write_single_header_text
 
 # The stand-in day the trips are replayed for, and the instant of its live check.
@@ -70,6 +72,18 @@ def read_log_csv(spark: SparkSession, path: str) -> DataFrame:
     return parsed.select("m.*")
 
 
+def typical_day_from_replay_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical day of the replay log after a round trip through its CSV text files.
+
+    The log is written as text with a header, read back as raw lines, headers
+    skipped and lines parsed as the batch job reads a landed text log.
+    """
+    path = f"{run_dir(spark, 'replay_text')}/csv"
+    write_single_header_text(replay.log_lines(replay.message_log(_rides(spark, data_dir))),
+                             replay.LOG_CSV_HEADER, path)
+    return typical_day(bucket_pickups(feed_pickups(read_text_log(spark, path))))
+
+
 def typical_day_from_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical day of the replay log, taken from its pickups (no updates built)."""
     return typical_day(bucket_pickups(replay.pickups_of_rides(_rides(spark, data_dir))))
