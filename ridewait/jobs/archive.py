@@ -9,6 +9,7 @@ from ridewait.functions.grid import grid_zone
 from ridewait.functions.timebuckets import second_of_day, time_bucket
 from ridewait.jobs.common import archive
 from ridewait.operators.backfill import backfill_samples as expand_samples
+from ridewait.operators.stats import eta_stats
 from ridewait.operators.validate import (
     clean_messages, rejected_messages, repeated_rows, valid_messages,
 )
@@ -106,6 +107,17 @@ def backfill_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return samples.select("seq", F.col("d").cast("int").alias("d"), "time_bucket", "zone", "eta_s")
 
 
+def zone_wait_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day and zone: pickups and the mean and p90 of their total waits.
+
+    Shows whether service in a zone improves or worsens from day to day.
+    """
+    pickups = archive_pickups(archive(spark, data_dir), ("seq", "ts", "longitude", "latitude", "value_s"))
+    days = bucket_pickups(pickups, keep=("seq", "ts")).withColumn("day", F.to_date("ts"))
+    return eta_stats(days, ["day", "zone"], eta="wait_s").withColumnRenamed("n", "pickups") \
+        .withColumnRenamed("avg_eta", "avg_wait").withColumnRenamed("p90_eta", "p90_wait")
+
+
 def pickup_wait_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     pickups = bucketed_pickups(spark, data_dir)
     return (pickups.groupBy("zone", F.floor(F.col("wait_s") / 60.0).cast("bigint").alias("wait_minute"))

@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ridewait.jobs.common import archive, table_path
 from ridewait.operators.validate import ARCHIVE_COLUMNS
+from ridewait.plans.typical import typical_day_from_archive
 from ridewait.session import run_dir, use_utc
 from ridewait.sinks.topic import publish_to_folder, topic_records
 from ridewait.sources.tables import one_file_glob, read_feed_stream
 from ridewait.streaming.landing import hour_slice, read_hourly_archive, start_hourly_archive
 
+# The day of the live topic, read back whole from the landed archive.
+LANDED_DAY = datetime(2025, 3, 10, 0, 0, 0)
+LANDED_DAY_END = datetime(2025, 3, 11, 0, 0, 0)
 # The two hours read back from the landed archive by default.
 SLICE_START = datetime(2025, 3, 10, 7, 0, 0)
 SLICE_END = datetime(2025, 3, 10, 9, 0, 0)
@@ -43,6 +47,17 @@ def hourly_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_hourly_archive(spark, root)
 
 
+def typical_day_from_hourly_archive(spark: SparkSession, data_dir: str, start: datetime = LANDED_DAY,
+                                    end: datetime = LANDED_DAY_END) -> DataFrame:
+    """Land the topic hourly, then build the typical day of the hours in [start, end).
+
+    Only the hour folders of the range are read.
+    """
+    root = land_hourly(spark, one_file_glob(table_path(data_dir, "feed_records")), run_dir(spark, "hourly"))
+    landed = hour_slice(read_hourly_archive(spark, root), start, end)
+    return typical_day_from_archive(landed)
+
+
 def archive_hour_slice(spark: SparkSession, data_dir: str, start: datetime = SLICE_START,
                        end: datetime = SLICE_END) -> DataFrame:
     root = land_hourly(spark, one_file_glob(table_path(data_dir, "feed_records")), run_dir(spark, "hourly"))
