@@ -120,13 +120,14 @@ class LiveViewSink:
 
 
 def start_live_view(messages: DataFrame, root: str, trigger: dict | None = None, approx: bool = False,
-                    records: DataFrame | None = None) -> list[StreamingQuery]:
+                    records: DataFrame | None = None, forget_after_ms: int | None = None) -> list[StreamingQuery]:
     """Start the live view over state-function input ``messages``.
 
     ``root`` is a shared folder holding the checkpoints and every output.
     ``trigger`` is passed to ``DataStreamWriter.trigger``; the default is a
     one-second processing-time trigger.  With ``records``, rejected lines
-    are quarantined by a second query.
+    are quarantined by a second query.  ``forget_after_ms`` lets the state of
+    picked-up rides expire (see :func:`ridewait.streaming.state.track_rides`).
     """
     trigger = trigger or {"processingTime": "1 second"}
     queries = []
@@ -135,7 +136,7 @@ def start_live_view(messages: DataFrame, root: str, trigger: dict | None = None,
                        .option("path", f"{root}/rejects")
                        .option("checkpointLocation", f"{root}/checkpoints/rejects")
                        .trigger(**trigger).start())
-    queries.append(track_rides(messages).writeStream
+    queries.append(track_rides(messages, forget_after_ms).writeStream
                    .foreachBatch(LiveViewSink(root, approx))
                    .option("checkpointLocation", f"{root}/checkpoints/live")
                    .trigger(**trigger).start())

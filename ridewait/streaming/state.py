@@ -17,6 +17,7 @@ and minute of day it saw, from which the clock is kept in the same batch.
 from __future__ import annotations
 
 import warnings
+from functools import partial
 from typing import Iterator
 
 import numpy as np
@@ -40,7 +41,7 @@ STATE_SCHEMA = T.StructType([
         ("has_upd", T.BooleanType()), ("upd_t", T.LongType()), ("upd_r", T.LongType()), ("upd_s", T.LongType()),
         ("upd_v", T.DoubleType()),
         ("has_zon", T.BooleanType()), ("zon_t", T.LongType()), ("zon_r", T.LongType()), ("zon_s", T.LongType()),
-        ("zon_v", T.IntegerType()),
+        ("zon_v", T.IntegerType()), ("touched_ms", T.LongType()),
     ]
 ])
 
@@ -53,7 +54,7 @@ CHANGE_SCHEMA = T.StructType([
     T.StructField("max_bucket", T.IntegerType()),
 ])
 
-EMPTY = (False, 0, 0, 0, False, 0, 0, 0, 0.0, False, 0, 0, 0, 0)
+EMPTY = (False, 0, 0, 0, False, 0, 0, 0, 0.0, False, 0, 0, 0, 0, 0)
 
 # Columns the state function reads; all numeric, so Arrow batches stay cheap.
 INPUT_COLUMNS = ("ride_id", "is_pkp", "zone", "eta_s", "o_t", "o_r", "o_s", "ts_us")
@@ -111,10 +112,26 @@ def resolve(state: tuple) -> tuple | None:
     return zone, state[8]
 
 
-def fold_rides(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def fold_rides(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
+               forget_after_ms: int | None = None) -> Iterator[pd.DataFrame]:
+    """Fold one ride's new messages into its state and emit the changes.
+
+    With ``forget_after_ms``, the state of a picked-up ride is dropped once it
+    has seen no message for that long (processing time); an update arriving
+    later starts the ride afresh.  Outstanding rides never expire.
+    """
+    if state.hasTimedOut:
+        if state.exists and resolve(tuple(state.get)) is None:
+            state.remove()
+        return
     ride_id = int(key[0])
     old = tuple(state.get) if state.exists else EMPTY
     new = old
+    if forget_after_ms is not None:
+        now = int(state.getCurrentProcessingTimeMs())
+        if old[0] and resolve(old) is None and now - old[14] > forget_after_ms:
+            new = EMPTY
+        new = (*new[:14], now)
     max_ts, max_minute = None, None
     for batch in batches:
         new = merge(new, batch)
@@ -125,6 +142,8 @@ def fold_rides(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -
         max_minute = top_minute if max_minute is None else max(max_minute, top_minute)
     if new != old:
         state.update(new)
+    if forget_after_ms is not None and new[0] and resolve(new) is None:
+        state.setTimeoutDuration(max(1, forget_after_ms))
     before, after = resolve(old), resolve(new)
     rows = []
     if before != after:
@@ -141,9 +160,18 @@ def fold_rides(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -
     yield out
 
 
-def track_rides(messages: DataFrame) -> DataFrame:
-    """Stateful fold per ride; one change stream for statistics, state and clock."""
+def track_rides(messages: DataFrame, forget_after_ms: int | None = None) -> DataFrame:
+    """Stateful fold per ride; one change stream for statistics, state and clock.
+
+    By default every ride is remembered, so a late update can never revive a
+    picked-up ride.  ``forget_after_ms`` bounds the state to outstanding and
+    recently picked-up rides.
+    """
+    if forget_after_ms is None:
+        fold, timeout = fold_rides, GroupStateTimeout.NoTimeout
+    else:
+        fold = partial(fold_rides, forget_after_ms=int(forget_after_ms))
+        timeout = GroupStateTimeout.ProcessingTimeTimeout
     return (messages.select(*INPUT_COLUMNS)
             .groupBy("ride_id")
-            .applyInPandasWithState(fold_rides, CHANGE_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
+            .applyInPandasWithState(fold, CHANGE_SCHEMA, STATE_SCHEMA, "append", timeout))

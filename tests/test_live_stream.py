@@ -81,3 +81,13 @@ def test_empty_snapshot_when_last_ride_is_picked_up(spark, tmp_path):
     run_live_view(spark, f"{folder}/*/*.parquet", root, max_files_per_trigger=1)
     assert live.live_stats(spark, root).count() == 0
     assert live.serving_current(spark, root).first().fields == {}
+
+
+def test_expired_pickup_lets_a_late_update_revive_the_ride(spark, tmp_path):
+    folder, root = str(tmp_path / "landing"), str(tmp_path / "live")
+    for i in range(len(BATCHES)):
+        land(spark, folder, i)
+    run_live_view(spark, f"{folder}/*/*.parquet", root, max_files_per_trigger=1, forget_after_ms=1)
+    final = {r.zone: (r.n, r.avg_eta, r.p90_eta) for r in live.live_stats(spark, root).collect()}
+    # Ride 3's pickup (batch 2) was forgotten before its late ETA (batch 3) arrived.
+    assert final == {211: (1, 2.0, 2.0), 267: (1, 20.0, 20.0)}
