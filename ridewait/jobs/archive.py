@@ -15,7 +15,7 @@ from ridewait.operators.validate import (
 )
 from ridewait.plans import history, profile
 from ridewait.plans.typical import (
-    archive_pickups, bucket_pickups, serving_hashes, typical_day, typical_day_from_archive,
+    archive_pickups, bucket_pickups, serving_hashes, typical_day_from_archive,
 )
 from ridewait.session import run_dir
 from ridewait.sinks.snapshots import read_latest, write_snapshot

@@ -179,10 +179,43 @@ def clock_channel(spark: SparkSession, root: str) -> DataFrame:
     return out.select(F.col("batch").cast("bigint").alias("batch_id"), "max_ts", "time_bucket", "max_bucket")
 
 
+CHANGES_DDL = "ride_id bigint, zone int, eta_s double, weight bigint"
+
+
+def _net_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The change log summed per ride and state: the newest compaction plus later batches."""
+    done = batch_ids(spark, root, "compacted")
+    upto = done[-1] if done else -1
+    later = [batch_path(root, "changes", b) for b in batch_ids(spark, root, "changes") if b > upto]
+    parts = [spark.read.parquet(batch_path(root, "compacted", upto)).select("ride_id", "zone", "eta_s", "weight")] \
+        if done else []
+    if later:
+        parts.append(spark.read.parquet(*later).select("ride_id", "zone", "eta_s", F.col("weight").cast("bigint")))
+    if not parts:
+        return spark.createDataFrame([], CHANGES_DDL)
+    merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return (merged.groupBy("ride_id", "zone", "eta_s").agg(F.sum("weight").cast("bigint").alias("weight"))
+            .where(F.col("weight") != 0))
+
+
+def compact_changes(spark: SparkSession, root: str) -> int | None:
+    """Fold every finished change batch into one compacted snapshot; return its batch id.
+
+    Readers then read the compaction and only later batches.  Nothing is
+    deleted: batch folders stay for their owner to expire.
+    """
+    ids = batch_ids(spark, root, "changes")
+    if not ids:
+        return None
+    upto = ids[-1]
+    done = batch_ids(spark, root, "compacted")
+    if done and done[-1] >= upto:
+        return done[-1]
+    net = _net_changes(spark, root)
+    write_batch(net, root, "compacted", upto)
+    return upto
+
+
 def ride_state(spark: SparkSession, root: str) -> DataFrame:
     """Outstanding rides now: the change log summed per ride and state."""
-    if not batch_ids(spark, root, "changes"):
-        return spark.createDataFrame([], "ride_id bigint, zone int, eta_s double")
-    changes = spark.read.parquet(f"{root}/changes")
-    return (changes.groupBy("ride_id", "zone", "eta_s").agg(F.sum("weight").alias("w"))
-            .where(F.col("w") > 0).select("ride_id", "zone", "eta_s"))
+    return _net_changes(spark, root).where(F.col("weight") > 0).select("ride_id", "zone", "eta_s")

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from ridewait.operators.lines import accepted_messages, classify_lines, rejected_lines
 

@@ -61,6 +61,9 @@ def test_event_order_batches(spark, tmp_path, stop_after):
     serving = spark.read.parquet(batch_path(root, "serving", ids[1])).first()
     assert serving.key == "current" and list(serving.fields) == ["267"]
     assert [tuple(r) for r in live.ride_state(spark, root).collect()] == [(4, 267, 20.0)]
+    assert live.compact_changes(spark, root) == ids[-1]
+    assert live.compact_changes(spark, root) == ids[-1]
+    assert [tuple(r) for r in live.ride_state(spark, root).collect()] == [(4, 267, 20.0)]
     rejects = spark.read.parquet(f"{root}/rejects").collect()
     assert [(r.record_offset, r.reason) for r in rejects] == [(4, "too_few_fields")]
 

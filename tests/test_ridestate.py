@@ -1,7 +1,6 @@
 from datetime import datetime, timedelta
 
 from hypothesis import given, settings, strategies as st
-from pyspark.sql import functions as F
 
 from ridewait.operators.ridestate import event_order, ride_states, state_partials, merge_partials, resolve_state
 
@@ -10,7 +9,7 @@ RANK = {"REQ": 0, "ETA": 1, "PKP": 2}
 
 
 def plain_fold(messages):
-    """The reference behaviour: fold each ride's messages one by one in order."""
+    """The plain definition: fold each ride's messages one by one, in order."""
     state = {}
     for m in sorted(messages, key=lambda m: (m["ts"], RANK[m["msg_type"]], m["seq"])):
         ride = m["ride_id"]
