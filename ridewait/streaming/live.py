@@ -92,12 +92,13 @@ class LiveViewSink:
     def __call__(self, changes: DataFrame, batch_id: int) -> None:
         spark = changes.sparkSession
         root = self.root
-        deltas = changes.where(F.col("weight") != 0).select("ride_id", "zone", "eta_s", "weight")
-        write_batch(deltas, root, "changes", batch_id)
-        written = spark.read.parquet(batch_path(root, "changes", batch_id))
+        # The batch is computed once: every later step reads the written rows,
+        # so the stateful fold never runs twice for one batch.
+        written = spark.read.parquet(write_batch(changes, root, "changes", batch_id))
+        deltas = written.where(F.col("weight") != 0)
 
         prev = previous_batch(spark, root, "histogram", batch_id)
-        parts = written.groupBy("zone", "eta_s").agg(F.sum("weight").alias("weight"))
+        parts = deltas.groupBy("zone", "eta_s").agg(F.sum("weight").cast("bigint").alias("weight"))
         if prev:
             parts = parts.unionByName(spark.read.parquet(prev))
         hist = parts.groupBy("zone", "eta_s").agg(F.sum("weight").cast("bigint").alias("weight")) \
@@ -108,7 +109,7 @@ class LiveViewSink:
                                  root, "stats", batch_id)
         write_batch(current_record(spark.read.parquet(stats_path)), root, "serving", batch_id)
 
-        seen = changes.agg(F.timestamp_micros(F.max("max_ts_us")).alias("max_ts"),
+        seen = written.agg(F.timestamp_micros(F.max("max_ts_us")).alias("max_ts"),
                            F.max("max_bucket").alias("max_bucket"))
         prev_clock = previous_batch(spark, root, "clock", batch_id)
         if prev_clock:
@@ -190,7 +191,8 @@ def _net_changes(spark: SparkSession, root: str) -> DataFrame:
     parts = [spark.read.parquet(batch_path(root, "compacted", upto)).select("ride_id", "zone", "eta_s", "weight")] \
         if done else []
     if later:
-        parts.append(spark.read.parquet(*later).select("ride_id", "zone", "eta_s", F.col("weight").cast("bigint")))
+        parts.append(spark.read.parquet(*later).where(F.col("weight") != 0)
+                     .select("ride_id", "zone", "eta_s", F.col("weight").cast("bigint")))
     if not parts:
         return spark.createDataFrame([], CHANGES_DDL)
     merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])

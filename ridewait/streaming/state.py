@@ -75,31 +75,37 @@ def order_columns(order: str) -> list:
             F.coalesce(parts[2], F.lit(NULL_KEY)).alias("o_s")]
 
 
-def _newest(rows: pd.DataFrame) -> tuple | None:
-    """Order key and position of the newest row, or None for no rows."""
-    if rows.empty:
-        return None
-    t, r, s = (rows[c].to_numpy(dtype=np.int64) for c in ("o_t", "o_r", "o_s"))
-    best = int(np.lexsort((s, r, t))[-1])
-    return (int(t[best]), int(r[best]), int(s[best])), best
-
-
 def merge(state: tuple, batch: pd.DataFrame) -> tuple:
-    """Fold a batch of one ride's messages into its state."""
-    s = list(state)
+    """Fold a batch of one ride's messages into its state.
+
+    One sort of the batch by order key serves all three maxima: the newest
+    row of each kind is the last one of that kind in sorted order.
+    """
+    t = batch["o_t"].to_numpy(dtype=np.int64)
+    r = batch["o_r"].to_numpy(dtype=np.int64)
+    q = batch["o_s"].to_numpy(dtype=np.int64)
     is_pkp = batch["is_pkp"].to_numpy(dtype=bool)
-    pkp = batch[is_pkp]
-    upd = batch[~is_pkp]
-    zon = upd[upd["zone"].notna()]
-    found = _newest(pkp)
+    zone = batch["zone"].to_numpy(dtype=np.float64, na_value=np.nan)
+    eta = batch["eta_s"].to_numpy(dtype=np.float64, na_value=np.nan)
+    order = np.lexsort((q, r, t))
+    s = list(state)
+
+    def newest(mask: np.ndarray):
+        hits = order[mask[order]]
+        if not len(hits):
+            return None
+        i = int(hits[-1])
+        return (int(t[i]), int(r[i]), int(q[i])), i
+
+    found = newest(is_pkp)
     if found and (not s[0] or found[0] > tuple(s[1:4])):
         s[0:4] = [True, *found[0]]
-    found = _newest(upd)
+    found = newest(~is_pkp)
     if found and (not s[4] or found[0] > tuple(s[5:8])):
-        s[4:9] = [True, *found[0], float(upd["eta_s"].iloc[found[1]])]
-    found = _newest(zon)
+        s[4:9] = [True, *found[0], float(eta[found[1]])]
+    found = newest(~is_pkp & ~np.isnan(zone))
     if found and (not s[9] or found[0] > tuple(s[10:13])):
-        s[9:14] = [True, *found[0], int(zon["zone"].iloc[found[1]])]
+        s[9:14] = [True, *found[0], int(zone[found[1]])]
     return tuple(s)
 
 
