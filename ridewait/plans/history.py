@@ -90,8 +90,11 @@ def zone_stats_by_minute(messages: DataFrame, day_start: str | datetime, n_minut
     """
     order = order if order is not None else event_order()
     start = _ts(day_start)
+    # The last cut-off is start + 60 n - 1 s; saying so lets the scan skip later rows.
+    last_cut = F.timestamp_add("SECOND", F.lit(60 * n_minutes - 1), start)
     index = minute_index(F.col("ts"), start, 59)
-    iv = state_intervals(messages, order, index, n_minutes).where(F.col("zone").isNotNull())
+    upto = messages.where(F.col("ts") <= last_cut)
+    iv = state_intervals(upto, order, index, n_minutes).where(F.col("zone").isNotNull())
     minutes = weighted_minutes(iv, ["zone", "eta_s"])
     stats = eta_stats(minutes, ["i", "zone"], weight="w")
     return stats.select(F.timestamp_add("MINUTE", F.col("i"), start).alias("minute_start"),
