@@ -13,6 +13,36 @@ from pyspark.sql import DataFrame, functions as F
 from ridewait.config import SECONDS_PER_DAY, check_period
 
 
+def whole_periods(wait: str, period_s: int):
+    """``floor(wait / period)`` as an int; null for NaN or beyond 2^31 periods."""
+    w = F.col(wait)
+    whole = F.floor(w / F.lit(float(period_s)))
+    # A NaN wait, or one beyond 2^31 periods, names no countable number of
+    # samples; it yields none rather than failing the whole job.
+    return F.when(~F.isnan(w) & (whole <= F.lit(2**31 - 1)), whole.cast("int"))
+
+
+def weighted_samples(pickups: DataFrame, period_s: int = 60, bucket: str = "time_bucket",
+                     wait: str = "wait_s", keys: tuple[str, ...] = ("zone",)) -> DataFrame:
+    """The samples of :func:`backfill_samples`, grouped before expansion.
+
+    Pickups that share their bucket, ``keys`` and whole periods waited imply
+    identical samples, so they are counted first (partial aggregation
+    collapses them map-side) and each group is expanded once with its count
+    as ``weight``.  The expansion then grows with distinct groups (at most
+    buckets x zones x periods) instead of with pickups.
+    """
+    check_period(period_s)
+    n_buckets = SECONDS_PER_DAY // period_s
+    groups = (pickups.select(F.col(bucket).alias("_b"), *keys, whole_periods(wait, period_s).alias("_k"))
+              .where(F.col("_k") >= 1)
+              .groupBy("_b", *keys, "_k").agg(F.count(F.lit(1)).alias("weight")))
+    return (groups
+            .withColumn("d", F.explode(F.sequence(F.lit(1), F.col("_k"))))
+            .select(F.pmod(F.col("_b") - F.col("d"), F.lit(n_buckets)).cast("int").alias(bucket), *keys,
+                    (F.col("d") * F.lit(period_s)).cast("double").alias("eta_s"), "weight"))
+
+
 def backfill_samples(pickups: DataFrame, period_s: int = 60, bucket: str = "time_bucket",
                      wait: str = "wait_s") -> DataFrame:
     """One row per pickup and ``d = 1..k``: ``d``, ``time_bucket`` and ``eta_s``.
@@ -23,11 +53,7 @@ def backfill_samples(pickups: DataFrame, period_s: int = 60, bucket: str = "time
     """
     check_period(period_s)
     n_buckets = SECONDS_PER_DAY // period_s
-    w = F.col(wait)
-    whole = F.floor(w / F.lit(float(period_s)))
-    # A NaN wait, or one beyond 2^31 periods, names no countable number of
-    # samples; it yields none rather than failing the whole job.
-    k = F.when(~F.isnan(w) & (whole <= F.lit(2**31 - 1)), whole.cast("int"))
+    k = whole_periods(wait, period_s)
     steps = F.when(k >= 1, F.sequence(F.lit(1), k))
     return (pickups
             .withColumn("d", F.explode(steps))

@@ -20,15 +20,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ridewait.operators.backfill import backfill_samples
+from ridewait.operators.backfill import weighted_samples
 from ridewait.operators.stats import eta_stats
 from ridewait.plans.typical import CELL_KEYS, bucket_pickups
 from ridewait.sinks.snapshots import read_latest, write_snapshot
 
 
 def cell_histogram(bucketed: DataFrame, period_s: int = 60) -> DataFrame:
-    samples = backfill_samples(bucketed.select("time_bucket", "zone", "wait_s"), period_s)
-    return samples.groupBy(*CELL_KEYS, "eta_s").agg(F.count(F.lit(1)).alias("samples"))
+    samples = weighted_samples(bucketed.select("time_bucket", "zone", "wait_s"), period_s)
+    return samples.groupBy(*CELL_KEYS, "eta_s").agg(F.sum("weight").cast("bigint").alias("samples"))
 
 
 def stats_from_histogram(hist: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from ridewait.config import SECONDS_PER_DAY, SERVICE_GRID, GridSpec, check_perio
 from ridewait.functions.encode import encode_stats, serving_key
 from ridewait.functions.grid import grid_zone
 from ridewait.functions.timebuckets import time_bucket
-from ridewait.operators.backfill import backfill_samples
+from ridewait.operators.backfill import backfill_samples, weighted_samples
 from ridewait.operators.stats import eta_stats
 from ridewait.operators.validate import ARCHIVE_COLUMNS, valid_messages
 
@@ -46,10 +46,17 @@ def bucket_pickups(pickups: DataFrame, period_s: int = 60, grid: GridSpec = SERV
 
 def typical_day(bucketed: DataFrame, period_s: int = 60, approx: bool = False,
                 accuracy: int = 10_000) -> DataFrame:
-    """``time_bucket, zone, n, avg_eta, p90_eta`` from bucketed pickups."""
+    """``time_bucket, zone, n, avg_eta, p90_eta`` from bucketed pickups.
+
+    The exact statistics use weighted samples (pickups with the same bucket,
+    zone and whole periods counted once); the sketch takes one row per
+    sample, as ``percentile_approx`` has no weights.
+    """
     check_period(period_s)
-    samples = backfill_samples(bucketed.select("time_bucket", "zone", "wait_s"), period_s)
-    return eta_stats(samples, CELL_KEYS, approx=approx, accuracy=accuracy)
+    pickups = bucketed.select("time_bucket", "zone", "wait_s")
+    if approx:
+        return eta_stats(backfill_samples(pickups, period_s), CELL_KEYS, approx=True, accuracy=accuracy)
+    return eta_stats(weighted_samples(pickups, period_s), CELL_KEYS, weight="weight")
 
 
 def typical_day_from_archive(archive: DataFrame, period_s: int = 60, grid: GridSpec = SERVICE_GRID,
