@@ -55,9 +55,12 @@ def fold_into_typical(spark: SparkSession, pickups: DataFrame, root: str, period
     """Fold archive-shaped ``pickups`` with a ``pickup_key`` into the store at ``root``."""
     keys = read_latest(spark, f"{root}/keys")
     keyed = pickups.withColumn("pickup_key", F.concat(F.lit(f"{source}:"), F.col("pickup_key")))
-    fresh = bucket_pickups(keyed, period_s, keep=("pickup_key",)) \
-        .dropDuplicates(["pickup_key"]) \
-        .join(keys, on="pickup_key", how="left_anti")
+    # Stage the new pickups once; the delta, the touched cells and the key
+    # list all read the staged rows instead of recomputing the input.
+    staged = write_snapshot(bucket_pickups(keyed, period_s, keep=("pickup_key",))
+                            .dropDuplicates(["pickup_key"])
+                            .join(keys, on="pickup_key", how="left_anti"), f"{root}/staged")
+    fresh = spark.read.parquet(staged)
     delta = cell_histogram(fresh, period_s)
     touched = delta.select(*CELL_KEYS).distinct()
     old_hist = read_latest(spark, f"{root}/hist")
