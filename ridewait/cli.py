@@ -33,6 +33,7 @@ def available_jobs() -> dict[str, Callable]:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the job and store or show its result."""
     jobs = available_jobs()
     parser = argparse.ArgumentParser(prog="ridewait", description=__doc__.split("\n")[0])
     parser.add_argument("job", choices=sorted(jobs))

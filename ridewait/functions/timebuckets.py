@@ -33,6 +33,7 @@ def time_bucket(ts: Column | str, period_s: int = 60) -> Column:
 
 
 def minute_of_day(ts: Column | str) -> Column:
+    """Minute of the UTC day, 0..1439."""
     return time_bucket(ts, 60)
 
 
@@ -42,6 +43,7 @@ def wrap_bucket(bucket: Column, n_buckets: int) -> Column:
 
 
 def hour_start(ts: Column | str) -> Column:
+    """The time truncated to its hour."""
     return F.date_trunc("hour", _col(ts))
 
 
@@ -51,4 +53,5 @@ def parse_ts(text: Column | str, pattern: str = LOG_TS_FORMAT) -> Column:
 
 
 def format_ts(ts: Column | str, pattern: str = LOG_TS_FORMAT) -> Column:
+    """A time as text in ``pattern`` (the log's format by default)."""
     return F.date_format(_col(ts), pattern)

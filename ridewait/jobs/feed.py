@@ -25,18 +25,22 @@ def parse_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic records that are neither messages nor headers, with the first check they failed."""
     return rejected_lines(classify_lines(feed(spark, data_dir)), keep=plan.RECORD_KEYS)
 
 
 def normalised_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted topic messages keyed by ride, with zone and ETA (null on a pickup)."""
     return plan.normalised_messages(plan.parsed_records(feed(spark, data_dir)))
 
 
 def feed_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines the producer sent more than once, with copies and first arrival."""
     return plan.duplicate_lines(feed(spark, data_dir))
 
 
 def feed_arrival_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partition: how far message times run backwards in arrival order."""
     return plan.arrival_disorder(feed(spark, data_dir))
 
 

@@ -43,6 +43,7 @@ def land_hourly(spark: SparkSession, feed_path: str, root: str) -> str:
 
 
 def hourly_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the topic as hour-partitioned typed messages and return the landed archive."""
     root = land_hourly(spark, one_file_glob(table_path(data_dir, "feed_records")), run_dir(spark, "hourly"))
     return read_hourly_archive(spark, root)
 
@@ -60,5 +61,6 @@ def typical_day_from_hourly_archive(spark: SparkSession, data_dir: str, start: d
 
 def archive_hour_slice(spark: SparkSession, data_dir: str, start: datetime = SLICE_START,
                        end: datetime = SLICE_END) -> DataFrame:
+    """Land the topic hourly, then read back [start, end) touching only those hours' folders."""
     root = land_hourly(spark, one_file_glob(table_path(data_dir, "feed_records")), run_dir(spark, "hourly"))
     return hour_slice(read_hourly_archive(spark, root), start, end)

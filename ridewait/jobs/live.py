@@ -47,14 +47,17 @@ def _run(spark: SparkSession, data_dir: str, order: str = "event", approx: bool
 
 
 def live_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-zone count, mean and p90 of outstanding rides' ETAs after the whole topic (event order)."""
     return live.live_stats(spark, _run(spark, data_dir))
 
 
 def live_view_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live view folded in arrival order: a late update after a pickup revives the ride."""
     return live.live_stats(spark, _run(spark, data_dir, order="arrival"))
 
 
 def live_view_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live view with a bounded-memory approximate p90."""
     return live.live_stats(spark, _run(spark, data_dir, approx=True))
 
 
@@ -74,18 +77,22 @@ def live_view_expiry(spark: SparkSession, data_dir: str, forget_after_ms: int =
 
 
 def stream_ride_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every outstanding ride the live job keeps after the whole topic, zone possibly null."""
     return live.ride_state(spark, _run(spark, data_dir))
 
 
 def serving_current_hash(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving record ``current`` the live job leaves: zone -> 'n,avg,p90'."""
     return live.serving_current(spark, _run(spark, data_dir))
 
 
 def live_clock_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live job's clock after the whole topic: newest message time and its minute."""
     return live.clock(spark, _run(spark, data_dir))
 
 
 def clock_channel_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clock value the live job published, one per micro-batch, in order."""
     return live.clock_channel(spark, _run(spark, data_dir))
 
 
@@ -115,10 +122,12 @@ def _comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def service_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live view against the typical day at the live clock's minute, labelled per zone."""
     return _comparison(spark, data_dir)
 
 
 def underserved_zones_now(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` zones where live waits most exceed the typical day now."""
     order = [F.desc("avg_diff"), F.asc("zone")]
     worse = _comparison(spark, data_dir).where(F.col("label") == "worse").orderBy(*order).limit(k)
     return worse.select(F.row_number().over(Window.orderBy(*order)).alias("rank"),
@@ -126,6 +135,7 @@ def underserved_zones_now(spark: SparkSession, data_dir: str, k: int = 10) -> Da
 
 
 def typical_at_clock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typical-day cells at the live clock's minute: the baseline the front end reads."""
     clock = live.clock(spark, _run(spark, data_dir)).first()
     typical = typical_day_table(spark, data_dir)
     if clock is None:
@@ -136,9 +146,11 @@ def typical_at_clock(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- batch replays of the topic --------------------------------------------------
 
 def live_view_minute_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live statistics after each one-minute batch of the topic, by arrival minute."""
     records = feed(spark, data_dir)
     return topic_replay.minute_snapshots(records, feed_plan.parsed_records(records))
 
 
 def order_mode_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides whose final state differs between event order and arrival order."""
     return topic_replay.order_disagreements(feed_plan.parsed_records(feed(spark, data_dir)))

@@ -25,25 +25,30 @@ def _rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips_in_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips picked up strictly inside the stand-in day, renamed for the log builder."""
     day = replay.trips_in_day(trips(spark, data_dir), DAY_START, DAY_END)
     return day.select("medallion", "pickup_ts", "longitude", "latitude")
 
 
 def trip_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible exponential wait for every trip with a pickup time."""
     rows = trips(spark, data_dir).where(F.col("pickup_datetime").isNotNull())
     return rows.select("medallion", F.col("pickup_datetime").alias("pickup_ts"),
                        exponential_wait(F.col("medallion"), F.col("pickup_datetime")).alias("wait_s"))
 
 
 def ride_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides of the stand-in day numbered from 0 by request time."""
     return _rides(spark, data_dir)
 
 
 def request_pickup_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One request and one pickup event per ride, both with the full wait."""
     return replay.request_pickup_events(_rides(spark, data_dir))
 
 
 def eta_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ETA countdown updates every two seconds strictly between request and pickup."""
     return replay.eta_updates(_rides(spark, data_dir))
 
 
@@ -90,4 +95,5 @@ def typical_day_from_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_zone_stats_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live statistics the replay log would show at noon of the stand-in day."""
     return zone_stats(replay.replay_state_at(_rides(spark, data_dir), DAY_NOON))

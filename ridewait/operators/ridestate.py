@@ -67,11 +67,13 @@ def merge_partials(partials: DataFrame, keys: tuple[str, ...] = ("ride_id",)) ->
 
 
 def outstanding_col(prefix: str = "") -> Column:
+    """True when the newest update is newer than the newest pickup."""
     pkp, upd = F.col(f"{prefix}pkp"), F.col(f"{prefix}upd")
     return upd.isNotNull() & (pkp.isNull() | (upd["o"] > pkp))
 
 
 def zone_col(prefix: str = "") -> Column:
+    """The newest known zone, when it is newer than the newest pickup."""
     pkp, zon = F.col(f"{prefix}pkp"), F.col(f"{prefix}zon")
     return F.when(zon.isNotNull() & (pkp.isNull() | (zon["o"] > pkp)), zon["v"])
 

@@ -18,6 +18,7 @@ P90 = 0.9
 
 def eta_stat_columns(eta: str = "eta_s", weight: str | None = None, approx: bool = False,
                      accuracy: int = 10_000) -> list[Column]:
+    """The ``n``, ``avg_eta`` and ``p90_eta`` aggregate columns, optionally weighted or approximate."""
     x = F.col(eta)
     if weight is None:
         n = F.count(x)

@@ -147,6 +147,7 @@ def compare_to_typical(current: DataFrame, typical: DataFrame, keys: list[str])
 
 
 def service_deviation_by_minute(by_minute: DataFrame, typical: DataFrame) -> DataFrame:
+    """Per-minute zone statistics joined to the typical day at the same minute of day."""
     cur = by_minute.withColumn("time_bucket", minute_of_day("minute_start"))
     out = compare_to_typical(cur, typical, ["minute_start", "time_bucket", "zone"])
     return out.select("minute_start", "zone", "cur_n", "cur_avg", "cur_p90", "typ_n", "typ_avg",

@@ -27,11 +27,13 @@ from ridewait.sinks.snapshots import read_latest, write_snapshot
 
 
 def cell_histogram(bucketed: DataFrame, period_s: int = 60) -> DataFrame:
+    """Per cell, the number of samples of each ETA value."""
     samples = weighted_samples(bucketed.select("time_bucket", "zone", "wait_s"), period_s)
     return samples.groupBy(*CELL_KEYS, "eta_s").agg(F.sum("weight").cast("bigint").alias("samples"))
 
 
 def stats_from_histogram(hist: DataFrame) -> DataFrame:
+    """Cell statistics from ETA histograms (exact weighted percentile)."""
     return eta_stats(hist, CELL_KEYS, weight="samples")
 
 

@@ -18,6 +18,7 @@ def message_counts(archive: DataFrame) -> DataFrame:
 
 
 def messages_per_second(messages: DataFrame) -> DataFrame:
+    """Messages per message time."""
     return messages.groupBy("ts").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -48,6 +49,7 @@ def log_head(messages: DataFrame, k: int = 5) -> DataFrame:
 
 
 def hourly_message_counts(messages: DataFrame) -> DataFrame:
+    """Messages per calendar hour and type."""
     return (messages.groupBy(F.date_trunc("hour", "ts").alias("hour_start"), "msg_type")
             .agg(F.count(F.lit(1)).alias("messages")))
 

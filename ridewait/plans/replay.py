@@ -42,6 +42,7 @@ def trips_in_day(trips: DataFrame, start: str | datetime, end: str | datetime) -
 
 
 def with_waits(trips: DataFrame, mean_s: float = MEAN_WAIT_S, ts: str = "pickup_ts") -> DataFrame:
+    """Add each trip's reproducible exponential ``wait_s``."""
     return trips.withColumn("wait_s", exponential_wait(F.col("medallion"), F.col(ts), mean_s))
 
 

@@ -80,4 +80,5 @@ def serving_hashes(typical: DataFrame, period_s: int = 60) -> DataFrame:
 
 
 def buckets_per_day(period_s: int) -> int:
+    """How many buckets of ``period_s`` a day has."""
     return SECONDS_PER_DAY // check_period(period_s)

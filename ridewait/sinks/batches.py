@@ -15,6 +15,7 @@ from ridewait.sinks.snapshots import _fs
 
 
 def batch_path(root: str, kind: str, batch_id: int) -> str:
+    """Folder of batch ``batch_id`` of an output ``kind``."""
     return f"{root.rstrip('/')}/{kind}/batch={batch_id:012d}"
 
 
@@ -47,5 +48,6 @@ def previous_batch(spark: SparkSession, root: str, kind: str, batch_id: int) ->
 
 
 def latest_batch(spark: SparkSession, root: str, kind: str) -> str | None:
+    """Folder of the newest finished batch of ``kind``, or None."""
     ids = batch_ids(spark, root, kind)
     return batch_path(root, kind, ids[-1]) if ids else None

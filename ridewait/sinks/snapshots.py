@@ -21,6 +21,7 @@ def _fs(spark: SparkSession, root: str):
 
 
 def new_version() -> str:
+    """A snapshot version that sorts by creation time."""
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
@@ -47,6 +48,7 @@ def latest_snapshot(spark: SparkSession, root: str) -> str | None:
 
 
 def read_latest(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """The newest finished snapshot under ``root``."""
     path = latest_snapshot(spark, root)
     if path is None:
         raise FileNotFoundError(f"no snapshot under {root}")

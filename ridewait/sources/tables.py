@@ -48,6 +48,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_archive_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The landed message archive read as a file stream."""
     reader = spark.readStream.schema(ARCHIVE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

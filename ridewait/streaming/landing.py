@@ -70,6 +70,7 @@ class HourlyArchiveWriter:
 
 
 def start_hourly_archive(records: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start the landing query; one-minute micro-batches by default."""
     trigger = trigger or {"processingTime": "1 minute"}
     return (landed_rows(records).writeStream
             .foreachBatch(HourlyArchiveWriter(root))

@@ -57,6 +57,7 @@ def _state_input(messages: DataFrame, order: str) -> DataFrame:
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
+    """Topic records rejected by the line rule, with partition, offset and reason."""
     classified = classify_lines(records)
     return classified.where(F.col("reason").isNotNull()) \
         .select("topic_partition", "record_offset", "arrival_ts", "line", "reason")
@@ -155,11 +156,13 @@ def run_until_caught_up(queries: list[StreamingQuery]) -> None:
 # --- reading the outputs -----------------------------------------------------
 
 def live_stats(spark: SparkSession, root: str) -> DataFrame:
+    """The live statistics of the newest finished batch."""
     path = latest_batch(spark, root, "stats")
     return spark.read.parquet(path) if path else spark.createDataFrame([], STATS_DDL)
 
 
 def serving_current(spark: SparkSession, root: str) -> DataFrame:
+    """The serving record ``current`` of the newest finished batch."""
     path = latest_batch(spark, root, "serving")
     if path:
         return spark.read.parquet(path)
@@ -167,6 +170,7 @@ def serving_current(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clock(spark: SparkSession, root: str) -> DataFrame:
+    """The clock of the newest finished batch (no row before the first data)."""
     path = latest_batch(spark, root, "clock")
     return spark.read.parquet(path) if path else spark.createDataFrame([], CLOCK_DDL)
 
