@@ -2,7 +2,7 @@
 
 Accepted lines are written below ``<root>/messages`` partitioned by
 ``year/month/day/hour`` of the message time, then by ``batch_id``, with rows
-sorted by time within each file.  A retried micro-batch rewrites exactly its
+sorted by time within each file (a busy hour is split over several files).  A retried micro-batch rewrites exactly its
 own ``batch_id`` folders (dynamic partition overwrite), so it never
 duplicates rows.  The streaming checkpoint holds the source position, so a
 restarted job resumes where it stopped.
@@ -62,9 +62,11 @@ class HourlyArchiveWriter:
             stored = (spark.read.parquet(self.messages)
                       .where(in_hours & (F.col("batch_id") != batch_id)).select("line_key"))
             rows = rows.join(stored, on="line_key", how="left_anti")
+        # Range partitioning on (hour, time) splits a busy hour over several
+        # tasks; each task's rows are in time order, so every file is too.
         (rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .repartition(*HOUR_COLUMNS)
-         .sortWithinPartitions("ts")
+         .repartitionByRange(*HOUR_COLUMNS, "ts")
+         .sortWithinPartitions(*HOUR_COLUMNS, "ts")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*HOUR_COLUMNS, "batch_id").parquet(self.messages))
 
