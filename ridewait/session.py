@@ -51,8 +51,6 @@ def shared_dir(spark: SparkSession) -> str:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 

@@ -32,10 +32,11 @@ from ridewait.operators.lines import accepted_messages, classify_lines
 from ridewait.operators.stats import P90, eta_stat_columns
 from ridewait.operators.validate import is_valid
 from ridewait.sinks.batches import batch_ids, batch_path, latest_batch, previous_batch, write_batch
-from ridewait.streaming.state import order_columns, track_rides
+from ridewait.streaming.state import CHANGE_SCHEMA, order_columns, track_rides
 
 STATS_DDL = "zone int, n bigint, avg_eta double, p90_eta double"
 CLOCK_DDL = "max_ts timestamp, time_bucket int, max_bucket int"
+HISTOGRAM_DDL = "zone int, eta_s double, weight bigint"
 
 
 def feed_messages(records: DataFrame, order: str = "event") -> DataFrame:
@@ -95,26 +96,26 @@ class LiveViewSink:
         root = self.root
         # The batch is computed once: every later step reads the written rows,
         # so the stateful fold never runs twice for one batch.
-        written = spark.read.parquet(write_batch(changes, root, "changes", batch_id))
+        written = spark.read.schema(CHANGE_SCHEMA).parquet(write_batch(changes, root, "changes", batch_id))
         deltas = written.where(F.col("weight") != 0)
 
         prev = previous_batch(spark, root, "histogram", batch_id)
         parts = deltas.groupBy("zone", "eta_s").agg(F.sum("weight").cast("bigint").alias("weight"))
         if prev:
-            parts = parts.unionByName(spark.read.parquet(prev))
+            parts = parts.unionByName(spark.read.schema(HISTOGRAM_DDL).parquet(prev))
         hist = parts.groupBy("zone", "eta_s").agg(F.sum("weight").cast("bigint").alias("weight")) \
             .where(F.col("weight") != 0)
         hist_path = write_batch(hist, root, "histogram", batch_id)
 
-        stats_path = write_batch(zone_histogram_stats(spark.read.parquet(hist_path), self.approx),
-                                 root, "stats", batch_id)
-        write_batch(current_record(spark.read.parquet(stats_path)), root, "serving", batch_id)
+        stats_path = write_batch(zone_histogram_stats(spark.read.schema(HISTOGRAM_DDL).parquet(hist_path),
+                                                      self.approx), root, "stats", batch_id)
+        write_batch(current_record(spark.read.schema(STATS_DDL).parquet(stats_path)), root, "serving", batch_id)
 
         seen = written.agg(F.timestamp_micros(F.max("max_ts_us")).alias("max_ts"),
                            F.max("max_bucket").alias("max_bucket"))
         prev_clock = previous_batch(spark, root, "clock", batch_id)
         if prev_clock:
-            seen = seen.unionByName(spark.read.parquet(prev_clock).select("max_ts", "max_bucket"))
+            seen = seen.unionByName(spark.read.schema(CLOCK_DDL).parquet(prev_clock).select("max_ts", "max_bucket"))
         clock = seen.agg(F.max("max_ts").alias("max_ts"), F.max("max_bucket").alias("max_bucket")) \
             .where(F.col("max_ts").isNotNull()) \
             .select("max_ts", minute_of_day("max_ts").alias("time_bucket"), "max_bucket")

@@ -16,8 +16,8 @@ def spark():
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.streaming.noDataMicroBatches.enabled", "false")
                .getOrCreate())
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", checkpoint)
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(checkpoint)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
