@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridewait.sinks.snapshots import _fs
+from ridewait.sinks.snapshots import fs_path
 
 
 def batch_path(root: str, kind: str, batch_id: int) -> str:
@@ -28,14 +28,14 @@ def write_batch(df: DataFrame, root: str, kind: str, batch_id: int) -> str:
 
 def batch_ids(spark: SparkSession, root: str, kind: str) -> list[int]:
     """Ids of the finished batches of ``kind``, ascending."""
-    jpath, fs = _fs(spark, f"{root.rstrip('/')}/{kind}")
+    jpath, fs = fs_path(spark, f"{root.rstrip('/')}/{kind}")
     if not fs.exists(jpath):
         return []
     ids = []
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("batch="):
-            marker, _ = _fs(spark, f"{status.getPath().toString()}/_SUCCESS")
+            marker, _ = fs_path(spark, f"{status.getPath().toString()}/_SUCCESS")
             if fs.exists(marker):
                 ids.append(int(name.split("=", 1)[1]))
     return sorted(ids)

@@ -14,7 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, root: str):
+def fs_path(spark: SparkSession, root: str):
+    """The Hadoop path and file system of ``root`` (any scheme the cluster knows)."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -34,14 +35,14 @@ def write_snapshot(df: DataFrame, root: str, fmt: str = "parquet") -> str:
 
 def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     """Path of the newest snapshot that finished writing, or None."""
-    jpath, fs = _fs(spark, root)
+    jpath, fs = fs_path(spark, root)
     if not fs.exists(jpath):
         return None
     names = sorted(st.getPath().getName() for st in fs.listStatus(jpath)
                    if st.isDirectory() and st.getPath().getName().startswith("snapshot="))
     for name in reversed(names):
         candidate = f"{root.rstrip('/')}/{name}"
-        success, _ = _fs(spark, f"{candidate}/_SUCCESS")
+        success, _ = fs_path(spark, f"{candidate}/_SUCCESS")
         if fs.exists(success):
             return candidate
     return None

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridewait.operators.lines import MESSAGE_COLUMNS, classify_lines
-from ridewait.sinks.snapshots import _fs
+from ridewait.sinks.snapshots import fs_path
 
 HOUR_COLUMNS = ("year", "month", "day", "hour")
 
@@ -55,7 +55,7 @@ class HourlyArchiveWriter:
         hours = [tuple(r) for r in rows.select(*HOUR_COLUMNS).distinct().collect()]
         if not hours:
             return
-        jpath, fs = _fs(spark, self.messages)
+        jpath, fs = fs_path(spark, self.messages)
         if fs.exists(jpath):
             in_hours = reduce(lambda a, b: a | b, [
                 reduce(lambda x, y: x & y, [F.col(c) == v for c, v in zip(HOUR_COLUMNS, h)]) for h in hours])
