@@ -26,28 +26,43 @@ def write_batch(df: DataFrame, root: str, kind: str, batch_id: int) -> str:
     return path
 
 
-def batch_ids(spark: SparkSession, root: str, kind: str) -> list[int]:
-    """Ids of the finished batches of ``kind``, ascending."""
+def _finished(spark: SparkSession, path: str) -> bool:
+    marker, fs = fs_path(spark, f"{path}/_SUCCESS")
+    return bool(fs.exists(marker))
+
+
+def _listed_ids(spark: SparkSession, root: str, kind: str) -> list[int]:
+    """Ids of all batch folders of ``kind`` (finished or not), ascending; one listing."""
     jpath, fs = fs_path(spark, f"{root.rstrip('/')}/{kind}")
     if not fs.exists(jpath):
         return []
-    ids = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch="):
-            marker, _ = fs_path(spark, f"{status.getPath().toString()}/_SUCCESS")
-            if fs.exists(marker):
-                ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+    return sorted(int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(jpath)
+                  if st.isDirectory() and st.getPath().getName().startswith("batch="))
+
+
+def batch_ids(spark: SparkSession, root: str, kind: str) -> list[int]:
+    """Ids of the finished batches of ``kind``, ascending."""
+    return [b for b in _listed_ids(spark, root, kind) if _finished(spark, batch_path(root, kind, b))]
 
 
 def previous_batch(spark: SparkSession, root: str, kind: str, batch_id: int) -> str | None:
-    """Folder of the newest finished batch before ``batch_id``, or None."""
-    earlier = [b for b in batch_ids(spark, root, kind) if b < batch_id]
-    return batch_path(root, kind, earlier[-1]) if earlier else None
+    """Folder of the newest finished batch before ``batch_id``, or None.
+
+    Micro-batch ids are consecutive, so the batch before is checked first;
+    the folder is listed only when it is missing (the first batch, or after
+    a gap), which keeps the cost per batch constant on a long stream.
+    """
+    if batch_id > 0 and _finished(spark, batch_path(root, kind, batch_id - 1)):
+        return batch_path(root, kind, batch_id - 1)
+    for b in reversed([b for b in _listed_ids(spark, root, kind) if b < batch_id]):
+        if _finished(spark, batch_path(root, kind, b)):
+            return batch_path(root, kind, b)
+    return None
 
 
 def latest_batch(spark: SparkSession, root: str, kind: str) -> str | None:
     """Folder of the newest finished batch of ``kind``, or None."""
-    ids = batch_ids(spark, root, kind)
-    return batch_path(root, kind, ids[-1]) if ids else None
+    for b in reversed(_listed_ids(spark, root, kind)):
+        if _finished(spark, batch_path(root, kind, b)):
+            return batch_path(root, kind, b)
+    return None
