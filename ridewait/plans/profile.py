@@ -6,6 +6,8 @@ data (seconds in the span, message types, rides), never a driver-side loop.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ridewait.functions.encode import type_rank
@@ -54,25 +56,39 @@ def hourly_message_counts(messages: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("messages")))
 
 
+def _runs(batches):
+    """Consecutive runs ``[start, end]`` of the distinct numbers in each Arrow batch."""
+    for batch in batches:
+        seq = np.unique(batch["seq"].dropna().to_numpy(dtype=np.int64))
+        if not len(seq):
+            continue
+        breaks = np.flatnonzero(np.diff(seq) != 1)
+        starts = np.concatenate(([seq[0]], seq[breaks + 1]))
+        ends = np.concatenate((seq[breaks], [seq[-1]]))
+        yield pd.DataFrame({"start": starts, "end": ends})
+
+
 def sequence_gaps(archive: DataFrame, block_size: int = 1 << 20) -> DataFrame:
     """Maximal runs of missing sequence numbers between the smallest and largest.
 
-    Distinct numbers are cut into blocks of ``block_size`` consecutive values
-    (so a block never holds more than that many rows); the successor of each
-    number is found inside its block, and for a block's last number it is
-    the first number of the next non-empty block, from the small table of
-    block minima.
+    Each task first compresses its sequence numbers into runs of consecutive
+    values (the archive is stored in time order, so runs are long), and only
+    runs are shuffled.  Runs are ordered by start inside blocks of
+    ``block_size`` start values; the highest end seen before a run (inside its
+    block, or carried from earlier blocks through the small table of block
+    maxima) tells whether numbers are missing just before it.
     """
-    seqs = archive.select("seq").where(F.col("seq").isNotNull()).distinct() \
-        .withColumn("_blk", F.floor(F.col("seq") / F.lit(block_size)))
-    within = Window.partitionBy("_blk").orderBy("seq")
-    nxt = seqs.withColumn("_next", F.lead("seq").over(within))
-    firsts = seqs.groupBy("_blk").agg(F.min("seq").alias("_first"))
-    following = firsts.select("_blk", F.lead("_first").over(Window.orderBy("_blk")).alias("_next_block"))
-    joined = nxt.join(following, on="_blk", how="inner")
-    succ = F.coalesce(F.col("_next"), F.col("_next_block"))
-    return (joined.where(succ > F.col("seq") + 1)
-            .select((F.col("seq") + 1).alias("gap_start"), (succ - 1).alias("gap_end"))
+    runs = archive.select("seq").mapInPandas(_runs, "start long, end long") \
+        .withColumn("_blk", F.floor(F.col("start") / F.lit(block_size)))
+    within = Window.partitionBy("_blk").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("_cover", F.max("end").over(within))
+    blocks = runs.groupBy("_blk").agg(F.max("end").alias("_bmax"))
+    earlier = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocks.select("_blk", F.max("_bmax").over(earlier).alias("_carry"))
+    covered = F.greatest(F.col("_cover"), F.col("_carry"))
+    return (runs.join(carried, on="_blk", how="inner")
+            .where(F.col("start") > covered + 1)
+            .select((covered + 1).alias("gap_start"), (F.col("start") - 1).alias("gap_end"))
             .withColumn("missing", F.col("gap_end") - F.col("gap_start") + 1))
 
 
