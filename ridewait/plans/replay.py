@@ -80,7 +80,7 @@ def message_log(rides: DataFrame, step_s: int = ETA_STEP_S) -> DataFrame:
         "ride_id", "ts", "longitude", "latitude", F.col("eta_s").cast("double").alias("value_s"),
         F.lit("ETA").alias("msg_type"))
     messages = events.unionByName(updates).withColumn("_rank", type_rank(F.col("msg_type")))
-    numbered = number_rows(messages, "seq", ["ts"], [F.col("_rank"), F.col("ride_id")])
+    numbered = number_rows(messages, "seq", ["ts", "_rank"], [F.col("ride_id")])
     return numbered.select(*LOG_COLUMNS)
 
 
