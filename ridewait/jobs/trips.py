@@ -12,6 +12,7 @@ from ridewait.plans.typical import bucket_pickups, typical_day
 from ridewait.plans.feed import feed_pickups
 from ridewait.session import run_dir
 from ridewait.sources.tables import read_text_log
+from ridewait.sinks.snapshots import write_snapshot
 from ridewait.sinks.text import write_single_header_text
 
 # The stand-in day the trips are replayed for, and the instant of its live check.
@@ -52,20 +53,30 @@ def eta_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.eta_updates(_rides(spark, data_dir))
 
 
+def _stored_log(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Build the day's log once and store it; later steps read the stored table.
+
+    The CSV writer's global sort samples its input before writing, so the
+    expanded log would otherwise be computed twice.
+    """
+    path = write_snapshot(replay.message_log(_rides(spark, data_dir)), f"{out}/log")
+    return spark.read.parquet(path)
+
+
 def replay_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the day's log and write it as CSV with one header; return the log."""
-    log = replay.message_log(_rides(spark, data_dir))
-    write_single_header_text(replay.log_lines(log), replay.LOG_CSV_HEADER,
-                             f"{run_dir(spark, 'replay_log')}/csv")
+    out = run_dir(spark, "replay_log")
+    log = _stored_log(spark, data_dir, out)
+    write_single_header_text(replay.log_lines(log), replay.LOG_CSV_HEADER, f"{out}/csv")
     return log
 
 
 def replay_log_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the log as CSV text and read it back (header skipped)."""
-    path = f"{run_dir(spark, 'replay_csv')}/csv"
-    write_single_header_text(replay.log_lines(replay.message_log(_rides(spark, data_dir))),
-                             replay.LOG_CSV_HEADER, path)
-    return read_log_csv(spark, path)
+    out = run_dir(spark, "replay_csv")
+    write_single_header_text(replay.log_lines(_stored_log(spark, data_dir, out)), replay.LOG_CSV_HEADER,
+                             f"{out}/csv")
+    return read_log_csv(spark, f"{out}/csv")
 
 
 def read_log_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -83,9 +94,9 @@ def typical_day_from_replay_csv(spark: SparkSession, data_dir: str) -> DataFrame
     The log is written as text with a header, read back as raw lines, headers
     skipped and lines parsed as the batch job reads a landed text log.
     """
-    path = f"{run_dir(spark, 'replay_text')}/csv"
-    write_single_header_text(replay.log_lines(replay.message_log(_rides(spark, data_dir))),
-                             replay.LOG_CSV_HEADER, path)
+    out = run_dir(spark, "replay_text")
+    path = f"{out}/csv"
+    write_single_header_text(replay.log_lines(_stored_log(spark, data_dir, out)), replay.LOG_CSV_HEADER, path)
     return typical_day(bucket_pickups(feed_pickups(read_text_log(spark, path))))
 
 
