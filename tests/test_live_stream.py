@@ -94,3 +94,27 @@ def test_expired_pickup_lets_a_late_update_revive_the_ride(spark, tmp_path):
     final = {r.zone: (r.n, r.avg_eta, r.p90_eta) for r in live.live_stats(spark, root).collect()}
     # Ride 3's pickup (batch 2) was forgotten before its late ETA (batch 3) arrived.
     assert final == {211: (1, 2.0, 2.0), 267: (1, 20.0, 20.0)}
+
+
+def test_serving_values_parse_back_to_statistics(spark, tmp_path):
+    root = run(spark, tmp_path, "event")
+    for batch in batch_ids(spark, root, "serving"):
+        fields = spark.read.parquet(batch_path(root, "serving", batch)).first().fields
+        parsed = {int(z): (int(v.split(",")[0]), round(float(v.split(",")[1]), 6), float(v.split(",")[2]))
+                  for z, v in fields.items()}
+        assert parsed == stats(spark, root, batch)
+
+
+def test_approximate_percentile_within_rank_bound(spark):
+    # A histogram of outstanding rides: zone, ETA and how many rides have it.
+    rows = [(z, float(e), (e * 7 + z) % 5 + 1) for z in range(3) for e in range(1, 400, 3)]
+    hist = spark.createDataFrame(rows, "zone int, eta_s double, weight bigint")
+    approx = {r.zone: r for r in live.zone_histogram_stats(hist, approx=True).collect()}
+    exact = {r.zone: r for r in live.zone_histogram_stats(hist).collect()}
+    for z in range(3):
+        xs = sorted(e for zz, e, w in rows if zz == z for _ in range(w))
+        n = len(xs)
+        lo, hi = max(1, int(0.89 * n)), min(n, -(-91 * n // 100))
+        assert approx[z].n == exact[z].n == n
+        assert abs(approx[z].avg_eta - exact[z].avg_eta) < 1e-9
+        assert xs[lo - 1] <= approx[z].p90_eta <= xs[hi - 1]

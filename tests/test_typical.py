@@ -88,3 +88,12 @@ def test_sketch_percentile_within_rank_bound(spark):
         n = len(xs)
         lo, hi = max(1, int(0.89 * n)), min(n, -(-91 * n // 100))
         assert xs[lo - 1] <= r.p90_eta <= xs[hi - 1]
+
+
+def test_quarter_hour_serving_hashes_parse_back(spark):
+    typical = typical_day_from_archive(archive_frame(spark, ROWS), period_s=900)
+    hashes = serving_hashes(typical, period_s=900).collect()
+    parsed = sorted((int(h.key.split("-")[1]), int(z), int(v.split(",")[0]), float(v.split(",")[1]),
+                     float(v.split(",")[2])) for h in hashes for z, v in h.fields.items())
+    assert all(h.key.startswith("900b-") for h in hashes)
+    assert parsed == sorted(tuple(r) for r in typical.collect())
