@@ -15,7 +15,7 @@ from ridewait.operators.validate import (
 )
 from ridewait.plans import history, profile
 from ridewait.plans.typical import (
-    archive_pickups, bucket_pickups, serving_hashes, typical_day_from_archive,
+    PICKUP_COLUMNS, archive_pickups, bucket_pickups, serving_hashes, typical_day_from_archive, typical_week,
 )
 from ridewait.session import run_dir
 from ridewait.sinks.snapshots import read_latest, write_snapshot
@@ -62,6 +62,11 @@ def typical_day_table(spark: SparkSession, data_dir: str, period_s: int = 60, gr
     return typical_day_from_archive(archive(spark, data_dir), period_s, grid, approx)
 
 
+def typical_day_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typical day per ISO weekday (1 = Monday): rush hours of workdays and weekends apart."""
+    return typical_week(archive_pickups(archive(spark, data_dir), PICKUP_COLUMNS))
+
+
 def typical_day_quarter_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical day in 15-minute buckets (96 per day) instead of minutes."""
     return typical_day_table(spark, data_dir, period_s=900)

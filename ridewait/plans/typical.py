@@ -18,7 +18,7 @@ from ridewait.config import SECONDS_PER_DAY, SERVICE_GRID, GridSpec, check_perio
 from ridewait.functions.encode import encode_stats, serving_key
 from ridewait.functions.grid import grid_zone
 from ridewait.functions.timebuckets import time_bucket
-from ridewait.operators.backfill import backfill_samples, weighted_samples
+from ridewait.operators.backfill import backfill_samples, weighted_samples, whole_periods
 from ridewait.operators.stats import eta_stats
 from ridewait.operators.validate import ARCHIVE_COLUMNS, valid_messages
 
@@ -66,6 +66,35 @@ def typical_day_from_archive(archive: DataFrame, period_s: int = 60, grid: GridS
     return typical_day(bucket_pickups(pickups, period_s, grid), period_s, approx)
 
 
+def iso_weekday(ts: str = "ts"):
+    """ISO weekday of a time in the session zone: 1 = Monday .. 7 = Sunday."""
+    return (F.pmod(F.dayofweek(ts) + 5, F.lit(7)) + 1).cast("int")
+
+
+def typical_week(pickups: DataFrame, period_s: int = 60, grid: GridSpec = SERVICE_GRID) -> DataFrame:
+    """The typical day kept apart per weekday: ``weekday, time_bucket, zone`` cells.
+
+    A sample belongs to the weekday of the bucket it stands for, which is the
+    day before the pickup when the back-fill crosses midnight (or earlier for
+    waits over a day).  Pickups are counted per weekday, bucket, zone and whole
+    periods before the expansion, as for the typical day.
+    """
+    n_buckets = buckets_per_day(period_s)
+    bucketed = bucket_pickups(pickups, period_s, grid, keep=("ts",)) \
+        .withColumn("_w", iso_weekday("ts"))
+    groups = (bucketed.select(F.col("time_bucket").alias("_b"), "zone", "_w",
+                              whole_periods("wait_s", period_s).alias("_k"))
+              .where(F.col("_k") >= 1)
+              .groupBy("_b", "zone", "_w", "_k").agg(F.count(F.lit(1)).alias("weight")))
+    shifted = F.col("_b") - F.col("d")
+    samples = (groups.withColumn("d", F.explode(F.sequence(F.lit(1), F.col("_k"))))
+               .select((F.pmod(F.col("_w") - 1 + F.floor(shifted / F.lit(n_buckets)), F.lit(7)) + 1)
+                       .cast("int").alias("weekday"),
+                       F.pmod(shifted, F.lit(n_buckets)).cast("int").alias("time_bucket"), "zone",
+                       (F.col("d") * F.lit(period_s)).cast("double").alias("eta_s"), "weight"))
+    return eta_stats(samples, ["weekday", *CELL_KEYS], weight="weight")
+
+
 def serving_hashes(typical: DataFrame, period_s: int = 60) -> DataFrame:
     """One ``key, fields`` row per bucket: zone -> ``n,avg,p90``.
 

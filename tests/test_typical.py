@@ -97,3 +97,13 @@ def test_quarter_hour_serving_hashes_parse_back(spark):
                      float(v.split(",")[2])) for h in hashes for z, v in h.fields.items())
     assert all(h.key.startswith("900b-") for h in hashes)
     assert parsed == sorted(tuple(r) for r in typical.collect())
+
+
+def test_weekday_of_samples_crossing_midnight(spark):
+    # 2013-01-07 was a Monday: a pickup at 00:01:05 after 200 s stands for
+    # Monday 00:00 and Sunday 23:59 and 23:58.
+    from ridewait.plans.typical import typical_week
+    rows = [(0, 4, "2013-01-07 00:01:05", -73.98, 40.75, 200.0, "PKP")]
+    got = rows_of(typical_week(archive_frame(spark, rows)).select("weekday", "time_bucket", "n"),
+                  ["weekday", "time_bucket"])
+    assert got == [(1, 0, 1), (7, 1438, 1), (7, 1439, 1)]
