@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from ridewait.operators.backfill import backfill_samples
 from ridewait.plans.typical import (
-    archive_pickups, bucket_pickups, serving_hashes, typical_day, typical_day_from_archive,
+    archive_pickups, bucket_pickups, serving_hashes, typical_day, typical_day_from_archive, typical_week,
 )
 from tests.helpers import archive_frame, rows_of
 
@@ -102,7 +102,6 @@ def test_quarter_hour_serving_hashes_parse_back(spark):
 def test_weekday_of_samples_crossing_midnight(spark):
     # 2013-01-07 was a Monday: a pickup at 00:01:05 after 200 s stands for
     # Monday 00:00 and Sunday 23:59 and 23:58.
-    from ridewait.plans.typical import typical_week
     rows = [(0, 4, "2013-01-07 00:01:05", -73.98, 40.75, 200.0, "PKP")]
     got = rows_of(typical_week(archive_frame(spark, rows)).select("weekday", "time_bucket", "n"),
                   ["weekday", "time_bucket"])
