@@ -177,26 +177,35 @@ def clock(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clock_channel(spark: SparkSession, root: str) -> DataFrame:
-    """Every published clock value with its batch id."""
-    paths = [batch_path(root, "clock", b) for b in batch_ids(spark, root, "clock")]
-    if not paths:
+    """Every published clock value with its batch id.
+
+    The clock folder is read whole (Spark lists it in parallel and turns the
+    ``batch=`` folders into a column), so reading stays cheap on a long stream.
+    """
+    if latest_batch(spark, root, "clock") is None:
         return spark.createDataFrame([], "batch_id bigint, " + CLOCK_DDL)
-    out = spark.read.option("basePath", f"{root}/clock").parquet(*paths)
-    return out.select(F.col("batch").cast("bigint").alias("batch_id"), "max_ts", "time_bucket", "max_bucket")
+    out = spark.read.schema(CLOCK_DDL + ", batch bigint").parquet(f"{root}/clock")
+    return out.select(F.col("batch").alias("batch_id"), "max_ts", "time_bucket", "max_bucket")
 
 
 CHANGES_DDL = "ride_id bigint, zone int, eta_s double, weight bigint"
 
 
 def _net_changes(spark: SparkSession, root: str) -> DataFrame:
-    """The change log summed per ride and state: the newest compaction plus later batches."""
+    """The change log summed per ride and state: the newest compaction plus later batches.
+
+    Later batches are read by pruning the ``batch=`` folders of the change log,
+    so no list of folders is built on the driver.
+    """
     done = batch_ids(spark, root, "compacted")
     upto = done[-1] if done else -1
-    later = [batch_path(root, "changes", b) for b in batch_ids(spark, root, "changes") if b > upto]
-    parts = [spark.read.parquet(batch_path(root, "compacted", upto)).select("ride_id", "zone", "eta_s", "weight")] \
-        if done else []
-    if later:
-        parts.append(spark.read.parquet(*later).where(F.col("weight") != 0)
+    parts = []
+    if done:
+        parts.append(spark.read.schema(CHANGES_DDL).parquet(batch_path(root, "compacted", upto)))
+    if latest_batch(spark, root, "changes") is not None:
+        changes = spark.read.schema("ride_id bigint, zone int, eta_s double, weight int, batch bigint") \
+            .parquet(f"{root}/changes")
+        parts.append(changes.where((F.col("batch") > upto) & (F.col("weight") != 0))
                      .select("ride_id", "zone", "eta_s", F.col("weight").cast("bigint")))
     if not parts:
         return spark.createDataFrame([], CHANGES_DDL)
