@@ -181,6 +181,7 @@ def clock_channel(spark: SparkSession, root: str) -> DataFrame:
 
     The clock folder is read whole (Spark lists it in parallel and turns the
     ``batch=`` folders into a column), so reading stays cheap on a long stream.
+    A batch being committed on a running stream may be missing.
     """
     if latest_batch(spark, root, "clock") is None:
         return spark.createDataFrame([], "batch_id bigint, " + CLOCK_DDL)
@@ -195,7 +196,9 @@ def _net_changes(spark: SparkSession, root: str) -> DataFrame:
     """The change log summed per ride and state: the newest compaction plus later batches.
 
     Later batches are read by pruning the ``batch=`` folders of the change log,
-    so no list of folders is built on the driver.
+    so no list of folders is built on the driver.  On a running stream, a batch
+    that is being committed may be partly visible; read after a stop for an
+    exact answer.
     """
     done = batch_ids(spark, root, "compacted")
     upto = done[-1] if done else -1
