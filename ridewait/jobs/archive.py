@@ -17,7 +17,7 @@ from ridewait.plans import history, profile
 from ridewait.plans.typical import (
     PICKUP_COLUMNS, archive_pickups, bucket_pickups, serving_hashes, typical_day_from_archive, typical_week,
 )
-from ridewait.session import run_dir
+from ridewait.session import table_root
 from ridewait.sinks.snapshots import read_latest, write_snapshot
 
 # The instant and day the archive replays default to (inside the archive's week).
@@ -45,13 +45,13 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def typical_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the typical day, store it and its serving hashes, return the table.
 
-    The table and the hashes are written as new snapshots below the shared
-    folder; the hashes are shaped from the stored table, not recomputed.
+    The table and the hashes become the newest snapshots of their stable
+    tables below the shared folder, replacing the previous ones for readers;
+    the hashes are shaped from the stored table, not recomputed.
     """
-    out = run_dir(spark, "typical_day")
-    table = write_snapshot(typical_day_from_archive(archive(spark, data_dir)), f"{out}/table")
+    table = write_snapshot(typical_day_from_archive(archive(spark, data_dir)), table_root(spark, "typical_day"))
     stored = spark.read.parquet(table)
-    write_snapshot(serving_hashes(stored), f"{out}/serving")
+    write_snapshot(serving_hashes(stored), table_root(spark, "typical_day_serving"))
     return stored
 
 
@@ -143,10 +143,9 @@ def pickup_wait_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_log_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated, de-duplicated messages; the job stores them and their rejects."""
-    out = run_dir(spark, "clean_log")
     rows = archive(spark, data_dir)
-    write_snapshot(rejected_messages(rows), f"{out}/rejects")
-    table = write_snapshot(clean_messages(rows), f"{out}/clean")
+    write_snapshot(rejected_messages(rows), table_root(spark, "archive_rejects"))
+    table = write_snapshot(clean_messages(rows), table_root(spark, "clean_messages"))
     return spark.read.parquet(table)
 
 

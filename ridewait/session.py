@@ -57,3 +57,12 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/ridewait/{job}/{uuid.uuid4().hex}"
+
+
+def table_root(spark: SparkSession, name: str) -> str:
+    """The stable folder of a stored table below the shared folder.
+
+    Runs add snapshots to it (see :mod:`ridewait.sinks.snapshots`); the newest
+    finished snapshot is the current table.
+    """
+    return f"{shared_dir(spark)}/ridewait/tables/{name}"
