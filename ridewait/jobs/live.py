@@ -24,7 +24,7 @@ AVAILABLE_NOW = {"availableNow": True}
 
 def run_live_view(spark: SparkSession, feed_path: str, root: str, order: str = "event",
                   approx: bool = False, max_files_per_trigger: int | None = None,
-                  forget_after_ms: int | None = None) -> str:
+                  forget_after_ms: int | None = None, compact_every: int | None = 100) -> str:
     """Run the live view over the records under ``feed_path`` until caught up.
 
     Running it again with the same ``root`` resumes from the checkpoint and
@@ -36,7 +36,8 @@ def run_live_view(spark: SparkSession, feed_path: str, root: str, order: str = "
         spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
     records = read_feed_stream(spark, feed_path, max_files_per_trigger)
     queries = live.start_live_view(live.feed_messages(records, order), root, AVAILABLE_NOW,
-                                   approx=approx, records=records, forget_after_ms=forget_after_ms)
+                                   approx=approx, records=records, forget_after_ms=forget_after_ms,
+                                   compact_every=compact_every)
     live.run_until_caught_up(queries)
     return root
 

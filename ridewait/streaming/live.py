@@ -90,6 +90,10 @@ class LiveViewSink:
 
     root: str
     approx: bool = False
+    # Fold the change log into one snapshot every this many batches, so
+    # reading the ride state stays bounded by outstanding rides and recent
+    # batches on an endless stream (None: never).
+    compact_every: int | None = 100
 
     def __call__(self, changes: DataFrame, batch_id: int) -> None:
         spark = changes.sparkSession
@@ -121,9 +125,13 @@ class LiveViewSink:
             .select("max_ts", minute_of_day("max_ts").alias("time_bucket"), "max_bucket")
         write_batch(clock, root, "clock", batch_id)
 
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            compact_changes(spark, root)
+
 
 def start_live_view(messages: DataFrame, root: str, trigger: dict | None = None, approx: bool = False,
-                    records: DataFrame | None = None, forget_after_ms: int | None = None) -> list[StreamingQuery]:
+                    records: DataFrame | None = None, forget_after_ms: int | None = None,
+                    compact_every: int | None = 100) -> list[StreamingQuery]:
     """Start the live view over state-function input ``messages``.
 
     ``root`` is a shared folder holding the checkpoints and every output.
@@ -140,7 +148,7 @@ def start_live_view(messages: DataFrame, root: str, trigger: dict | None = None,
                        .option("checkpointLocation", f"{root}/checkpoints/rejects")
                        .trigger(**trigger).start())
     queries.append(track_rides(messages, forget_after_ms).writeStream
-                   .foreachBatch(LiveViewSink(root, approx))
+                   .foreachBatch(LiveViewSink(root, approx, compact_every))
                    .option("checkpointLocation", f"{root}/checkpoints/live")
                    .trigger(**trigger).start())
     return queries

@@ -118,3 +118,12 @@ def test_approximate_percentile_within_rank_bound(spark):
         assert approx[z].n == exact[z].n == n
         assert abs(approx[z].avg_eta - exact[z].avg_eta) < 1e-9
         assert xs[lo - 1] <= approx[z].p90_eta <= xs[hi - 1]
+
+
+def test_automatic_compaction_keeps_ride_state(spark, tmp_path):
+    folder, root = str(tmp_path / "landing"), str(tmp_path / "live")
+    for i in range(len(BATCHES)):
+        land(spark, folder, i)
+    run_live_view(spark, f"{folder}/*/*.parquet", root, max_files_per_trigger=1, compact_every=2)
+    assert batch_ids(spark, root, "compacted") == [2]
+    assert [tuple(r) for r in live.ride_state(spark, root).collect()] == [(4, 267, 20.0)]
