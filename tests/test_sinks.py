@@ -4,9 +4,11 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from ridewait.jobs.archive import typical_day_job
 from ridewait.plans.incremental import build_cell_store, fold_into_typical
 from ridewait.plans.typical import bucket_pickups, typical_day
 from ridewait.sinks.serving import delete_stale, publish_clock, write_hashes
+from ridewait.session import table_root
 from ridewait.sinks.snapshots import latest_snapshot, read_latest, write_snapshot
 from tests.helpers import archive_frame
 
@@ -80,3 +82,12 @@ def test_incremental_equals_rebuild_and_is_idempotent(spark, tmp_path):
     rebuild = typical_day(bucket_pickups(archive_frame(spark, OLD + NEW)))
     as_set = lambda df: sorted(tuple(r) for r in df.select("time_bucket", "zone", "n", "avg_eta", "p90_eta").collect())
     assert as_set(once) == as_set(rebuild) == as_set(twice)
+
+
+def test_typical_day_job_replaces_the_stored_table(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    typical_day_job(spark, folder)
+    second = typical_day_job(spark, folder)
+    current = read_latest(spark, table_root(spark, "typical_day"))
+    assert sorted(map(tuple, current.collect())) == sorted(map(tuple, second.collect()))
+    assert read_latest(spark, table_root(spark, "typical_day_serving")).count() > 0
