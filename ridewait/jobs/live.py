@@ -24,7 +24,8 @@ AVAILABLE_NOW = {"availableNow": True}
 
 def run_live_view(spark: SparkSession, feed_path: str, root: str, order: str = "event",
                   approx: bool = False, max_files_per_trigger: int | None = None,
-                  forget_after_ms: int | None = None, compact_every: int | None = 100) -> str:
+                  forget_after_ms: int | None = None, compact_every: int | None = 100,
+                  state_partitions: int | None = None) -> str:
     """Run the live view over the records under ``feed_path`` until caught up.
 
     Running it again with the same ``root`` resumes from the checkpoint and
@@ -37,14 +38,20 @@ def run_live_view(spark: SparkSession, feed_path: str, root: str, order: str = "
     records = read_feed_stream(spark, feed_path, max_files_per_trigger)
     queries = live.start_live_view(live.feed_messages(records, order), root, AVAILABLE_NOW,
                                    approx=approx, records=records, forget_after_ms=forget_after_ms,
-                                   compact_every=compact_every)
+                                   compact_every=compact_every, state_partitions=state_partitions)
     live.run_until_caught_up(queries)
     return root
 
 
 def _run(spark: SparkSession, data_dir: str, order: str = "event", approx: bool = False) -> str:
     path = one_file_glob(table_path(data_dir, "feed_records"))
-    return run_live_view(spark, path, run_dir(spark, f"live_{order}"), order, approx)
+    return run_live_view(spark, path, run_dir(spark, f"live_{order}"), order, approx,
+                         state_partitions=state_partitions(spark))
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """State partitions of a new live view: one per core of the cluster."""
+    return spark.sparkContext.defaultParallelism
 
 
 def live_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +80,8 @@ def live_view_expiry(spark: SparkSession, data_dir: str, forget_after_ms: int =
     update arriving after the ride was forgotten starts it afresh.
     """
     path = one_file_glob(table_path(data_dir, "feed_records"))
-    root = run_live_view(spark, path, run_dir(spark, "live_expiry"), forget_after_ms=forget_after_ms)
+    root = run_live_view(spark, path, run_dir(spark, "live_expiry"), forget_after_ms=forget_after_ms,
+                         state_partitions=state_partitions(spark))
     return live.live_stats(spark, root)
 
 
@@ -102,7 +110,8 @@ def live_view_over_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     root = run_dir(spark, "live_archive")
     rows = read_archive_stream(spark, one_file_glob(table_path(data_dir, "ride_log")))
-    live.run_until_caught_up(live.start_live_view(live.archive_messages(rows), root, AVAILABLE_NOW))
+    live.run_until_caught_up(live.start_live_view(live.archive_messages(rows), root, AVAILABLE_NOW,
+                                                  state_partitions=state_partitions(spark)))
     return live.live_stats(spark, root)
 
 

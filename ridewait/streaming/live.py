@@ -129,9 +129,26 @@ class LiveViewSink:
             compact_changes(spark, root)
 
 
+def _with_partitions(spark: SparkSession, n: int | None, start):
+    """Run ``start`` with ``n`` shuffle partitions; the session keeps its own setting.
+
+    A streaming query copies the session settings when it starts, and its
+    checkpoint then fixes the number of state partitions for every restart.
+    """
+    if n is None:
+        return start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        return start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def start_live_view(messages: DataFrame, root: str, trigger: dict | None = None, approx: bool = False,
                     records: DataFrame | None = None, forget_after_ms: int | None = None,
-                    compact_every: int | None = 100) -> list[StreamingQuery]:
+                    compact_every: int | None = 100, state_partitions: int | None = None) -> list[StreamingQuery]:
     """Start the live view over state-function input ``messages``.
 
     ``root`` is a shared folder holding the checkpoints and every output.
@@ -139,6 +156,8 @@ def start_live_view(messages: DataFrame, root: str, trigger: dict | None = None,
     one-second processing-time trigger.  With ``records``, rejected lines
     are quarantined by a second query.  ``forget_after_ms`` lets the state of
     picked-up rides expire (see :func:`ridewait.streaming.state.track_rides`).
+    ``state_partitions`` sets the number of state partitions at the first
+    start of ``root``'s checkpoint (the session's shuffle partitions if None).
     """
     trigger = trigger or {"processingTime": "1 second"}
     queries = []
@@ -147,10 +166,11 @@ def start_live_view(messages: DataFrame, root: str, trigger: dict | None = None,
                        .option("path", f"{root}/rejects")
                        .option("checkpointLocation", f"{root}/checkpoints/rejects")
                        .trigger(**trigger).start())
-    queries.append(track_rides(messages, forget_after_ms).writeStream
-                   .foreachBatch(LiveViewSink(root, approx, compact_every))
-                   .option("checkpointLocation", f"{root}/checkpoints/live")
-                   .trigger(**trigger).start())
+    writer = (track_rides(messages, forget_after_ms).writeStream
+              .foreachBatch(LiveViewSink(root, approx, compact_every))
+              .option("checkpointLocation", f"{root}/checkpoints/live")
+              .trigger(**trigger))
+    queries.append(_with_partitions(messages.sparkSession, state_partitions, writer.start))
     return queries
 
 
