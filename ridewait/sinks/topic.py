@@ -14,10 +14,15 @@ def topic_records(messages: DataFrame) -> DataFrame:
     return messages.select(F.col("ride_id").cast("string").alias("record_key"), line.alias("line"))
 
 
+def kafka_rows(records: DataFrame) -> DataFrame:
+    """Records as Kafka's ``key`` and ``value`` columns."""
+    return records.select(F.col("record_key").alias("key"), F.col("line").alias("value"))
+
+
 def publish_to_kafka(records: DataFrame, brokers: str, topic: str) -> None:
     """Write every record once to a Kafka topic (no header record)."""
-    (records.select(F.col("record_key").alias("key"), F.col("line").alias("value"))
-     .write.format("kafka").option("kafka.bootstrap.servers", brokers).option("topic", topic).save())
+    (kafka_rows(records).write.format("kafka")
+     .option("kafka.bootstrap.servers", brokers).option("topic", topic).save())
 
 
 def publish_to_folder(records: DataFrame, path: str) -> None:

@@ -73,6 +73,14 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
+def topic_records(kafka_rows: DataFrame) -> DataFrame:
+    """Kafka records (``partition, offset, timestamp, value``) as feed records."""
+    return kafka_rows.select(F.col("partition").cast("int").alias("topic_partition"),
+                             F.col("offset").alias("record_offset"),
+                             F.col("timestamp").alias("arrival_ts"),
+                             F.col("value").cast("string").alias("line"))
+
+
 def read_topic_stream(spark: SparkSession, brokers: str, topics: str,
                       starting_offsets: str = "earliest") -> DataFrame:
     """Subscribe to Kafka topics; keep the text value with partition and offset.
@@ -80,15 +88,11 @@ def read_topic_stream(spark: SparkSession, brokers: str, topics: str,
     The result has the same columns as :data:`FEED_SCHEMA`, so every job that
     takes landed feed records also takes the live topic.
     """
-    return (spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", brokers)
-            .option("subscribe", topics)
-            .option("startingOffsets", starting_offsets)
-            .load()
-            .select(F.col("partition").cast("int").alias("topic_partition"),
-                    F.col("offset").alias("record_offset"),
-                    F.col("timestamp").alias("arrival_ts"),
-                    F.col("value").cast("string").alias("line")))
+    return topic_records(spark.readStream.format("kafka")
+                         .option("kafka.bootstrap.servers", brokers)
+                         .option("subscribe", topics)
+                         .option("startingOffsets", starting_offsets)
+                         .load())
 
 
 def _trip_projection(df: DataFrame) -> DataFrame:

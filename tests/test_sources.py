@@ -1,8 +1,9 @@
 import os
 from datetime import datetime
 
+from ridewait.sinks.topic import kafka_rows, topic_records as to_topic
 from ridewait.sources.tables import (
-    one_file_glob, read_archive_json, read_events_csv, read_text_log, read_trips_csv,
+    FEED_SCHEMA, one_file_glob, read_archive_json, read_events_csv, read_text_log, read_trips_csv, topic_records,
 )
 
 
@@ -44,3 +45,21 @@ def test_text_log_and_one_file_glob(spark, tmp_path):
     write(str(tmp_path / "log" / "part.csv"), ",ride_id,timestamp\n0,4,2013-01-07 00:01:05\n")
     assert [r.line for r in read_text_log(spark, str(tmp_path / "log")).collect()][1] == "0,4,2013-01-07 00:01:05"
     assert one_file_glob("/a/b/t.parquet") == "/a/b/t.parquet"[:-1] + "[t]"
+
+
+def test_kafka_records_map_to_feed_records(spark):
+    # A record laid out like the Kafka source's rows, made up for the test.
+    kafka = spark.createDataFrame(
+        [(b"1", bytearray(b"0,1,2013-01-07 00:40:21,-73.893,40.885,189,REQ\n"), "rides", 3, 17,
+          datetime(2013, 1, 7, 0, 40, 22), 0)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
+        "timestampType int")
+    feed = topic_records(kafka)
+    assert feed.schema == FEED_SCHEMA
+    assert tuple(feed.first()) == (3, 17, datetime(2013, 1, 7, 0, 40, 22),
+                                   "0,1,2013-01-07 00:40:21,-73.893,40.885,189,REQ\n")
+    archive = spark.createDataFrame([(0, 1, datetime(2013, 1, 7, 0, 40, 21), -73.893, 40.885, 189.0, "REQ")],
+                                    "seq long, ride_id long, ts timestamp, longitude double, latitude double, "
+                                    "value_s double, msg_type string")
+    row = kafka_rows(to_topic(archive)).first()
+    assert row.key == "1" and row.value == "0,1,2013-01-07 00:40:21,-73.893,40.885,189.0,REQ"
