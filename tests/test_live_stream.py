@@ -127,3 +127,19 @@ def test_automatic_compaction_keeps_ride_state(spark, tmp_path):
     run_live_view(spark, f"{folder}/*/*.parquet", root, max_files_per_trigger=1, compact_every=2)
     assert batch_ids(spark, root, "compacted") == [2]
     assert [tuple(r) for r in live.ride_state(spark, root).collect()] == [(4, 267, 20.0)]
+
+
+def test_batch_without_accepted_records_keeps_statistics_and_clock(spark, tmp_path):
+    folder, root = str(tmp_path / "landing"), str(tmp_path / "live")
+    for i in range(len(BATCHES)):
+        land(spark, folder, i)
+    # A fourth batch holding only a broken line, made up for the test.
+    spark.createDataFrame([(0, 99, None, "not a message\n")],
+                          "topic_partition int, record_offset long, arrival_ts timestamp, line string") \
+        .coalesce(1).write.parquet(f"{folder}/b3")
+    run_live_view(spark, f"{folder}/*/*.parquet", root, max_files_per_trigger=1)
+    ids = batch_ids(spark, root, "stats")
+    assert len(ids) == 4
+    assert stats(spark, root, ids[3]) == stats(spark, root, ids[2]) == {267: (1, 20.0, 20.0)}
+    clocks = live.clock_channel(spark, root).orderBy("batch_id").collect()
+    assert [c.time_bucket for c in clocks] == [1438, 1439, 0, 0]
