@@ -91,3 +91,14 @@ def test_typical_day_job_replaces_the_stored_table(spark):
     current = read_latest(spark, table_root(spark, "typical_day"))
     assert sorted(map(tuple, current.collect())) == sorted(map(tuple, second.collect()))
     assert read_latest(spark, table_root(spark, "typical_day_serving")).count() > 0
+
+
+def test_incremental_fold_changes_only_touched_cells(spark, tmp_path):
+    root = str(tmp_path / "store")
+    old = archive_frame(spark, OLD).withColumn("pickup_key", F.col("seq").cast("string"))
+    new = archive_frame(spark, NEW).withColumn("pickup_key", F.col("seq").cast("string"))
+    before = {(r.time_bucket, r.zone): tuple(r) for r in build_cell_store(spark, old, root).collect()}
+    after = {(r.time_bucket, r.zone): tuple(r) for r in fold_into_typical(spark, new, root).collect()}
+    touched = {(r.time_bucket, r.zone) for r in typical_day(bucket_pickups(archive_frame(spark, NEW))).collect()}
+    assert {k: v for k, v in after.items() if k not in touched} == {k: v for k, v in before.items() if k not in touched}
+    assert all(after[k] != before.get(k) for k in touched)
