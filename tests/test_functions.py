@@ -2,6 +2,7 @@ import hashlib
 import math
 
 import pytest
+from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from ridewait.config import SERVICE_GRID, check_period
@@ -93,3 +94,25 @@ def test_encodings(spark):
     row = df.select(encode_stats(F.col("n"), F.col("a"), F.col("p")).alias("v"),
                     serving_key(60, F.col("b")).alias("k"), type_rank(F.col("t")).alias("r")).first()
     assert (row.v, row.k, row.r) == ("3,120.0,168.0", "60b-42", 2)
+
+
+def python_zone(lng, lat, n=20):
+    if lng is None or lat is None:
+        return None
+    sx = (lng - (-74.05)) / ((-73.87) - (-74.05))
+    sy = (40.89 - lat) / (40.89 - 40.68)
+    if not (0 <= sx < 1 and 0 <= sy < 1):
+        return None
+    return math.floor(sy * n) * n + math.floor(sx * n)
+
+
+coordinate = st.one_of(st.none(), st.sampled_from([-74.05, -73.87, 40.68, 40.89, float("nan"), float("inf")]),
+                       st.floats(-74.2, -73.7), st.floats(40.5, 41.0))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(coordinate, coordinate), min_size=1, max_size=50))
+def test_grid_zone_matches_plain_arithmetic(spark, points):
+    df = spark.createDataFrame(points, "lng double, lat double")
+    got = [r.z for r in df.select(grid_zone("lng", "lat").alias("z")).collect()]
+    assert got == [python_zone(x, y) for x, y in points]
