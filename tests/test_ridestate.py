@@ -3,6 +3,7 @@ from datetime import datetime, timedelta
 from hypothesis import given, settings, strategies as st
 
 from ridewait.operators.ridestate import event_order, ride_states, state_partials, merge_partials, resolve_state
+from ridewait.plans.history import outstanding_by_minute
 
 T0 = datetime(2013, 1, 7, 23, 58, 0)
 RANK = {"REQ": 0, "ETA": 1, "PKP": 2}
@@ -69,3 +70,23 @@ def test_late_update_after_pickup_is_ignored_in_event_order(spark):
         {"seq": 7, "ride_id": 3, "ts": T0 + timedelta(seconds=30), "msg_type": "ETA", "zone": 211, "eta_s": 2.0},
     ]
     assert ride_states(frame(spark, msgs), event_order()).count() == 0
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.integers(-120, 600), st.integers(0, 400), st.one_of(st.none(), st.integers(0, 2))),
+                min_size=1, max_size=25))
+def test_outstanding_by_minute_matches_brute_force(spark, rides):
+    start, n = T0, 8
+    rows = []
+    for ride, (r, wait, zone) in enumerate(rides):
+        rows.append((2 * ride, ride, T0 + timedelta(seconds=r), "REQ", zone))
+        rows.append((2 * ride + 1, ride, T0 + timedelta(seconds=r + wait), "PKP", zone))
+    df = spark.createDataFrame(rows, "seq long, ride_id long, ts timestamp, msg_type string, zone int")
+    got = {(r.minute_start, r.zone): r.waiting for r in outstanding_by_minute(df, start, n).collect()}
+    want = {}
+    for r, wait, zone in rides:
+        for i in range(n):
+            t = start + timedelta(minutes=i)
+            if zone is not None and T0 + timedelta(seconds=r) <= t < T0 + timedelta(seconds=r + wait):
+                want[(t, zone)] = want.get((t, zone), 0) + 1
+    assert got == want
