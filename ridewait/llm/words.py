@@ -1,7 +1,7 @@
 """64-bit hashes of the words of Arrow text columns, computed batch-wise with numpy.
 
-A word is a run of bytes other than space and the control characters 9 to 13;
-``A`` to ``Z`` count as ``a`` to ``z``.  Two different words share a hash with
+A word is a run of bytes other than separators, by default space and the
+control characters 9 to 13; ``A`` to ``Z`` count as ``a`` to ``z``.  Two different words share a hash with
 a chance of about 2^-64.
 """
 
@@ -19,8 +19,10 @@ _ROUND = np.uint64(33)
 _MIX = (np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53))
 _BASE = 0x9E3779B97F4A7C15 | 1
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[32, 9, 10, 11, 12, 13]] = True
+WHITE_SPACE = np.zeros(256, bool)
+WHITE_SPACE[[32, 9, 10, 11, 12, 13]] = True
+PUNCTUATION = WHITE_SPACE.copy()  # white space, control characters and all of ASCII but letters and digits
+PUNCTUATION[[i for i in range(128) if not chr(i).isalnum()]] = True
 _BYTE = np.random.default_rng(20250301).integers(1, 2**64, 256, dtype=np.uint64)
 _BYTE[ord("A") : ord("Z") + 1] = _BYTE[ord("a") : ord("z") + 1]
 
@@ -85,6 +87,12 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def with_columns(batch: pa.RecordBatch, **columns) -> pa.RecordBatch:
+    """The batch with columns added, or replaced where the name exists."""
+    named = dict(zip(batch.schema.names, batch.columns)) | {k: pa.array(v) for k, v in columns.items()}
+    return pa.RecordBatch.from_arrays(list(named.values()), names=list(named))
+
+
 def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows with a few megabytes of text each, longer single texts alone."""
     _, bounds = text_buffers(batch.column(column))
@@ -95,10 +103,10 @@ def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
         at = to
 
 
-def hash_words(texts: pa.Array) -> Words:
-    """Hash every word of every text."""
+def hash_words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Words:
+    """Hash every word of every text; ``separators`` tells which bytes end a word."""
     data, bounds = text_buffers(texts)
-    word = ~_SPACE[data]
+    word = ~separators[data]
     begins = word.copy()
     begins[1:] &= ~word[:-1]
     ends = np.zeros(len(data) + 1, bool)
