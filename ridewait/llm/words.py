@@ -28,13 +28,18 @@ _BYTE[ord("A") : ord("Z") + 1] = _BYTE[ord("a") : ord("z") + 1]
 
 
 class Words(NamedTuple):
-    """Words of several texts in order; text i has words ``first[i]`` to ``first[i + 1]``."""
+    """Words of several texts in order.
+
+    Text i has the bytes ``data[bounds[i]:bounds[i + 1]]`` and the words
+    ``first[i]`` to ``first[i + 1]``; ``start`` and ``end`` are places in ``data``.
+    """
 
     hashes: np.ndarray
     first: np.ndarray
     start: np.ndarray
     end: np.ndarray
     data: np.ndarray
+    bounds: np.ndarray
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -116,7 +121,7 @@ def hash_words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Words:
     begins[inner] = word[inner]
     ends[inner] |= word[inner - 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends)
-    return Words(_hash_spans(data, start, end), np.searchsorted(start, bounds), start, end, data)
+    return Words(_hash_spans(data, start, end), np.searchsorted(start, bounds), start, end, data, bounds)
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
