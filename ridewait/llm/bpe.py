@@ -198,7 +198,7 @@ def encode_documents(documents: DataFrame, path: str) -> DataFrame:
                 yield with_columns(part, ids=pa.array(ids, pa.list_(pa.int32())))
 
     kept = documents.select([F.col(f"`{c}`") for c in documents.columns if c != "ids"])
-    return kept.mapInArrow(encode, T.StructType(list(kept.schema)).add("ids", "array<int>"))
+    return kept.mapInArrow(encode, T.StructType(list(kept.schema)).add("ids", T.ArrayType(T.IntegerType())))
 
 
 def check_tokens(documents: DataFrame, path: str) -> DataFrame:
