@@ -5,8 +5,9 @@ at least ``similarity``.  The join never compares all texts of a group:
 
 1. Equal sets collapse to one.
 2. Every set lists its rarest shingles, as many as it takes for two similar
-   sets to have one in common.  Sets on one shingle's list form a class around
-   its first member, the pivot.
+   sets to have one in common.  Sets of like size on one shingle's list form a
+   class around its first member, the pivot.  Profiles, counts of a set's
+   shingles in a few bins, tell which members can't be similar to any other.
 3. A member is then described by its difference from the pivot, a small set.
    Sizes of differences decide its link with the pivot, and the difference of
    two members follows from the overlap of theirs.  Members that link with
@@ -19,6 +20,7 @@ at least ``similarity``.  The join never compares all texts of a group:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +35,8 @@ from ridewait.llm.tables import read_table, stored
 from ridewait.llm.words import hash_words, mix, shingles, slices
 
 _COUNTERS = 1 << 18
+_LEAST_BINS = 64  # of a profile; longer sets have a power of two times as many
+_REFINED = 4096  # members up to which a class is split by profiles; larger ones go on as they are
 _BLOCK_VALUES = 1 << 20  # values of differences in one block of a class
 
 
@@ -68,6 +72,18 @@ def _lists(sets: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds), pa.array(values))
 
 
+def _profile(numbers: np.ndarray) -> bytes:
+    """How many numbers fall in each bin, a byte each."""
+    bins = _LEAST_BINS << max(0, (len(numbers) // (4 * _LEAST_BINS)).bit_length())
+    counts = np.bincount((numbers % np.uint64(bins)).astype(np.int64), minlength=bins)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def _folded(profile: bytes, bins: int) -> np.ndarray:
+    """A profile with fewer bins, each the sum of those that fall together."""
+    return np.frombuffer(profile, np.uint8).reshape(-1, bins).sum(axis=0, dtype=np.int32)
+
+
 def _signatures(sets_of: _ShingleSets, similarity: tuple[int, int]):
     low, high = similarity
 
@@ -80,19 +96,64 @@ def _signatures(sets_of: _ShingleSets, similarity: tuple[int, int]):
                            if len(s) else (0, 0) for s in sets]
                 digests = np.array(digests, np.uint64).reshape(-1, 2).view(np.int64)
                 listed = [s[:len(s) + (-len(s) * low // high) + 1] for s in sets]
+                profiles = [_profile(s) for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(counts), pa.array(digests[:, 0].copy()),
-                     pa.array(digests[:, 1].copy()), _lists(listed)],
-                    names=["doc_id", "n", "digest", "check", "listed"])
+                     pa.array(digests[:, 1].copy()), pa.array(profiles, pa.binary()), _lists(listed)],
+                    names=["doc_id", "n", "digest", "check", "profile", "listed"])
     return sign
 
 
+class _Groups:
+    """Disjoint groups of numbers that can be joined."""
+
+    def __init__(self, size: int):
+        self._above = list(range(size))
+
+    def root(self, i: int) -> int:
+        above = self._above
+        while above[i] != i:
+            above[i] = above[above[i]]
+            i = above[i]
+        return i
+
+    def join(self, i: int, j: int) -> bool:
+        """Join two groups; False if they are one."""
+        i, j = self.root(i), self.root(j)
+        self._above[max(i, j)] = min(i, j)
+        return i != j
+
+
+def _split_class(similarity: tuple[int, int]):
+    """Smaller classes of the members that may be similar by their profiles.
+
+    The bins' differences add up to no more than the difference of the sets.
+    """
+    low, high = similarity
+
+    def split(table: pa.Table) -> pa.Table:
+        table = table.sort_by("doc_id")
+        ids, sizes = table.column("doc_id").to_numpy(), table.column("n").to_numpy()
+        profiles = table.column("profile").to_pylist()
+        bins = min(map(len, profiles))
+        profiles = np.stack([_folded(profile, bins) for profile in profiles])
+        groups = _Groups(len(ids))
+        for i in range(len(ids) - 1):
+            apart = np.abs(profiles[i + 1:] - profiles[i]).sum(axis=1)
+            for j in np.flatnonzero((high + low) * apart <= (high - low) * (sizes[i + 1:] + sizes[i])):
+                groups.join(i, i + 1 + int(j))
+        pivots = ids[[groups.root(i) for i in range(len(ids))]] if len(ids) else ids
+        return pa.table({"pivot": pivots[pivots != ids], "doc_id": ids[pivots != ids]})
+    return split
+
+
 def _whole_sets(sets_of: _ShingleSets):
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), _lists(sets_of(part.column("text")))],
-                                                 names=["doc_id", "shingles"])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), part.column("is_pivot"), _lists(sets_of(part.column("text")))],
+                    names=["doc_id", "is_pivot", "shingles"])
     return whole
 
 
@@ -110,23 +171,14 @@ def _search_blocks(similarity: tuple[int, int]):
         pivot_size = table.column("pivot_n")[0].as_py()
         need = (high + low) * np.diff(first) - (high - low) * sizes
         index = SetIndex(values, first)
-        group = np.arange(len(ids))
-
-        def root(i: int) -> int:
-            while group[i] != i:
-                group[i] = group[group[i]]
-                i = group[i]
-            return i
-
+        groups = _Groups(len(ids))
         links = []
         for i in np.flatnonzero(apart):
             least = -(-(need[i] - (high - low) * pivot_size) // (2 * (high + low)))
             found, shared = index.search(values[first[i]:first[i + 1]], max(1, int(least)))
             similar = 2 * (high + low) * shared >= need[i] + need[found]
             for j in found[similar & ((side[found] != side[i]) | (side[i] == 2))]:
-                a, b = root(i), root(j)
-                if a != b:
-                    group[a] = b
+                if groups.join(int(i), int(j)):
                     links.append((ids[i], ids[j]))
         links = np.array(links, np.int64).reshape(-1, 2)
         return pa.table({"a": links[:, 0], "b": links[:, 1]})
@@ -136,14 +188,25 @@ def _search_blocks(similarity: tuple[int, int]):
 def _links(documents: DataFrame, sets: DataFrame, sets_of: _ShingleSets, similarity: tuple[int, int]) -> DataFrame:
     """Links that connect exactly the groups of similar sets, over one document of each set."""
     low, high = similarity
-    listed = sets.select("doc_id", F.explode("listed").alias("shingle"))
-    classes = listed.groupBy("shingle").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("members"))
-    members = stored(listed.join(classes.where("members > 1"), "shingle").where("doc_id <> pivot")
-                     .select("pivot", "doc_id").distinct(), "near-classes")
-    involved = members.select("doc_id").union(members.select("pivot")).distinct()
-    whole = stored(documents.join(involved, "doc_id", "left_semi")
-                   .mapInArrow(_whole_sets(sets_of), "doc_id long, shingles array<long>"), "near-sets")
-    pivots = whole.select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
+    listed = sets.select("doc_id", "n", F.explode("listed").alias("shingle"))
+    shared = listed.groupBy("shingle").count().where("count > 1").select("shingle")
+    size = F.floor(F.log("n") / math.log(high / low)).cast("int")  # similar sets are at most one step apart
+    lists = stored(listed.join(shared, "shingle")
+                   .select("shingle", "doc_id", F.explode(F.array(size, size + 1)).alias("size")), "near-lists")
+    first = lists.groupBy("shingle", "size").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n")).where("n > 1")
+    classes = stored(lists.join(first.drop("n"), ["shingle", "size"]).select("pivot", "doc_id").distinct(), "near-classes")
+    counts = classes.groupBy("pivot").agg(F.count("*").alias("members"))
+    small = (classes.join(counts.where(F.col("members") <= _REFINED).select("pivot"), "pivot")
+             .join(sets.select("doc_id", "n", "profile"), "doc_id")
+             .groupBy("pivot").applyInArrow(_split_class(similarity), "pivot long, doc_id long"))
+    large = classes.join(counts.where(F.col("members") > _REFINED).select("pivot"), "pivot").where("doc_id <> pivot")
+    members = stored(small.unionByName(large).distinct(), "near-members")
+    involved = (members.select("doc_id", F.lit(False).alias("is_pivot"))
+                .union(members.select("pivot", F.lit(True))).groupBy("doc_id").agg(F.max("is_pivot").alias("is_pivot")))
+    whole = stored(documents.join(involved, "doc_id").mapInArrow(
+        _whole_sets(sets_of), "doc_id long, is_pivot boolean, shingles array<long>"), "near-sets")
+    pivots = whole.where("is_pivot").select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
+    whole = whole.drop("is_pivot")
     n, pivot_n = F.size("shingles"), F.size("pivot_shingles")
     delta = F.concat(F.array_except("shingles", "pivot_shingles"), F.array_except("pivot_shingles", "shingles"))
     described = (members.join(whole, "doc_id").join(pivots, "pivot")
@@ -186,12 +249,11 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5,
     sets_of = _ShingleSets(shingle_words, counts)
     signed = stored(documents.mapInArrow(
         _signatures(sets_of, similarity),
-        "doc_id long, n long, digest long, check long, listed array<long>"), "near-signatures")
-    sets = (signed.where("n > 0").groupBy("digest", "check")
-            .agg(F.min("doc_id").alias("doc_id"), F.first("listed").alias("listed")))
+        "doc_id long, n long, digest long, check long, profile binary, listed array<long>"), "near-signatures")
+    sets = stored(signed.where("n > 0").groupBy("digest", "check")
+                  .agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n", "profile", "listed"))), "near-equal")
     groups = connected_components(_links(documents, sets.where("doc_id IS NOT NULL"), sets_of, similarity))
-    component = (signed.where("n > 0").groupBy("digest", "check").agg(F.min("doc_id").alias("node"))
-                 .join(groups, "node", "left")
+    component = (sets.select("digest", "check", F.col("doc_id").alias("node")).join(groups, "node", "left")
                  .select("digest", "check", F.coalesce("component", "node").alias("component")))
     return (signed.join(component, ["digest", "check"], "left")
             .select("doc_id", F.col("n").alias("n_shingles"),
