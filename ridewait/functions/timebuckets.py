@@ -7,6 +7,8 @@ result does not depend on the session time zone.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, functions as F
 
 from ridewait.config import SECONDS_PER_DAY, check_period
@@ -55,3 +57,15 @@ def parse_ts(text: Column | str, pattern: str = LOG_TS_FORMAT) -> Column:
 def format_ts(ts: Column | str, pattern: str = LOG_TS_FORMAT) -> Column:
     """A time as text in ``pattern`` (the log's format by default)."""
     return F.date_format(_col(ts), pattern)
+
+
+def utc_time(value: str | datetime) -> Column:
+    """A time literal; text and datetimes without a zone are UTC, whatever the driver's time zone.
+
+    The session time zone must be UTC, as all jobs set it.
+    """
+    if isinstance(value, datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(timezone.utc).replace(tzinfo=None)
+        value = value.isoformat(sep=" ")
+    return F.lit(value).cast("timestamp")

@@ -8,6 +8,7 @@ from ridewait.config import SERVICE_GRID
 from ridewait.functions.grid import grid_zone
 from ridewait.functions.timebuckets import second_of_day, time_bucket
 from ridewait.jobs.common import archive
+from ridewait.operators.backfill import uncounted_waits
 from ridewait.operators.backfill import backfill_samples as expand_samples
 from ridewait.operators.stats import eta_stats
 from ridewait.operators.validate import (
@@ -47,11 +48,15 @@ def typical_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The table and the hashes become the newest snapshots of their stable
     tables below the shared folder, replacing the previous ones for readers;
-    the hashes are shaped from the stored table, not recomputed.
+    the hashes are shaped from the stored table, not recomputed.  Pickups
+    whose wait is NaN or infinite give no samples and become the newest
+    snapshot of ``typical_day_rejects``.
     """
     table = write_snapshot(typical_day_from_archive(archive(spark, data_dir)), table_root(spark, "typical_day"))
     stored = spark.read.parquet(table)
     write_snapshot(serving_hashes(stored), table_root(spark, "typical_day_serving"))
+    pickups = bucket_pickups(archive_pickups(archive(spark, data_dir), PICKUP_COLUMNS))
+    write_snapshot(uncounted_waits(pickups), table_root(spark, "typical_day_rejects"))
     return stored
 
 

@@ -24,21 +24,17 @@ AVAILABLE_NOW = {"availableNow": True}
 
 def run_live_view(spark: SparkSession, feed_path: str, root: str, order: str = "event",
                   approx: bool = False, max_files_per_trigger: int | None = None,
-                  forget_after_ms: int | None = None, compact_every: int | None = 100,
+                  compact_every: int | None = 100,
                   state_partitions: int | None = None) -> str:
     """Run the live view over the records under ``feed_path`` until caught up.
 
     Running it again with the same ``root`` resumes from the checkpoint and
-    processes only records that arrived since.  With ``forget_after_ms``,
-    batches without new data are not run, so expiry happens as data arrives.
+    processes only records that arrived since.
     """
     use_utc(spark)
-    if forget_after_ms is not None:
-        spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
     records = read_feed_stream(spark, feed_path, max_files_per_trigger)
     queries = live.start_live_view(live.feed_messages(records, order), root, AVAILABLE_NOW,
-                                   approx=approx, records=records, forget_after_ms=forget_after_ms,
-                                   compact_every=compact_every, state_partitions=state_partitions)
+                                   approx=approx, records=records, compact_every=compact_every, state_partitions=state_partitions)
     live.run_until_caught_up(queries)
     return root
 
@@ -69,22 +65,6 @@ def live_view_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.live_stats(spark, _run(spark, data_dir, approx=True))
 
 
-# Processing time after which a picked-up ride's state may be forgotten.
-FORGET_AFTER_MS = 10 * 60 * 1000
-
-
-def live_view_expiry(spark: SparkSession, data_dir: str, forget_after_ms: int = FORGET_AFTER_MS) -> DataFrame:
-    """Live view whose state forgets picked-up rides after ``forget_after_ms``.
-
-    State stays bounded by outstanding and recently picked-up rides; an
-    update arriving after the ride was forgotten starts it afresh.
-    """
-    path = one_file_glob(table_path(data_dir, "feed_records"))
-    root = run_live_view(spark, path, run_dir(spark, "live_expiry"), forget_after_ms=forget_after_ms,
-                         state_partitions=state_partitions(spark))
-    return live.live_stats(spark, root)
-
-
 def stream_ride_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every outstanding ride the live job keeps after the whole topic, zone possibly null."""
     return live.ride_state(spark, _run(spark, data_dir))

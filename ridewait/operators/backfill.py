@@ -14,12 +14,30 @@ from ridewait.config import SECONDS_PER_DAY, check_period
 
 
 def whole_periods(wait: str, period_s: int):
-    """``floor(wait / period)`` as an int; null for NaN or beyond 2^31 periods."""
+    """``floor(wait / period)``; null for waits that are NaN or infinite (see :func:`uncounted_waits`)."""
     w = F.col(wait)
-    whole = F.floor(w / F.lit(float(period_s)))
-    # A NaN wait, or one beyond 2^31 periods, names no countable number of
-    # samples; it yields none rather than failing the whole job.
-    return F.when(~F.isnan(w) & (whole <= F.lit(2**31 - 1)), whole.cast("int"))
+    return F.when(F.abs(w) < F.lit(float("inf")), F.floor(w / F.lit(float(period_s))))
+
+
+def uncounted_waits(pickups: DataFrame, wait: str = "wait_s") -> DataFrame:
+    """Pickups whose wait names no number of samples, with the ``reason``."""
+    w = F.col(wait)
+    reason = F.when(F.isnan(w), F.lit("nan_wait")).when(F.abs(w) == F.lit(float("inf")), F.lit("infinite_wait"))
+    return pickups.withColumn("reason", reason).where(F.col("reason").isNotNull())
+
+
+def steps_back(rows: DataFrame, periods: str, n_buckets: int) -> DataFrame:
+    """A row for each ``d`` from 1 to the column ``periods``; none where it is below 1 or null.
+
+    Rows are expanded by days, then within a day, so a wait of any length
+    needs no array of more than a day's buckets.
+    """
+    k = F.col(periods)
+    days = F.when(k >= 1, F.sequence(F.lit(0).cast("bigint"), F.expr(f"({periods} - 1) div {n_buckets}")))
+    left = F.least(F.lit(n_buckets).cast("bigint"), k - F.col("_day") * n_buckets)
+    return (rows.withColumn("_day", F.explode(days))
+            .withColumn("d", F.explode(F.sequence(F.lit(1).cast("bigint"), left)))
+            .withColumn("d", F.col("d") + F.col("_day") * n_buckets).drop("_day"))
 
 
 def weighted_samples(pickups: DataFrame, period_s: int = 60, bucket: str = "time_bucket",
@@ -37,8 +55,7 @@ def weighted_samples(pickups: DataFrame, period_s: int = 60, bucket: str = "time
     groups = (pickups.select(F.col(bucket).alias("_b"), *keys, whole_periods(wait, period_s).alias("_k"))
               .where(F.col("_k") >= 1)
               .groupBy("_b", *keys, "_k").agg(F.count(F.lit(1)).alias("weight")))
-    return (groups
-            .withColumn("d", F.explode(F.sequence(F.lit(1), F.col("_k"))))
+    return (steps_back(groups, "_k", n_buckets)
             .select(F.pmod(F.col("_b") - F.col("d"), F.lit(n_buckets)).cast("int").alias(bucket), *keys,
                     (F.col("d") * F.lit(period_s)).cast("double").alias("eta_s"), "weight"))
 
@@ -47,15 +64,12 @@ def backfill_samples(pickups: DataFrame, period_s: int = 60, bucket: str = "time
                      wait: str = "wait_s") -> DataFrame:
     """One row per pickup and ``d = 1..k``: ``d``, ``time_bucket`` and ``eta_s``.
 
-    The sequence is guarded so that ``k < 1`` yields an empty expansion rather
-    than ``sequence(1, 0) = [1, 0]``.  A NaN wait gives no samples.  Other
+    Waits below one period, NaN and infinite ones give no samples.  Other
     columns of ``pickups`` are kept.
     """
     check_period(period_s)
     n_buckets = SECONDS_PER_DAY // period_s
-    k = whole_periods(wait, period_s)
-    steps = F.when(k >= 1, F.sequence(F.lit(1), k))
-    return (pickups
-            .withColumn("d", F.explode(steps))
+    return (steps_back(pickups.withColumn("_k", whole_periods(wait, period_s)), "_k", n_buckets).drop("_k")
+            .withColumn("d", F.col("d").cast("int"))
             .withColumn(bucket, F.pmod(F.col(bucket) - F.col("d"), F.lit(n_buckets)).cast("int"))
             .withColumn("eta_s", (F.col("d") * F.lit(period_s)).cast("double")))

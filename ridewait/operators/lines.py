@@ -27,6 +27,8 @@ REJECT_REASONS = ("too_few_fields", "bad_ride_id", "bad_time", "bad_number", "ba
 MESSAGE_COLUMNS = ("seq", "ride_id", "ts", "longitude", "latitude", "value_s", "msg_type")
 
 _INTEGER = r"^[+-]?[0-9]+$"
+# The cast to double also takes type suffixes (12d) and hexadecimal floats, which are no numbers in a log.
+_NUMBER = r"(?i)^\s*[+-]?([0-9]+\.?[0-9]*(e[+-]?[0-9]+)?|\.[0-9]+(e[+-]?[0-9]+)?|nan|inf|infinity)\s*$"
 
 
 def strip_line_end(line: Column) -> Column:
@@ -38,13 +40,18 @@ def _integer(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 
 
+def _double(text: Column) -> Column:
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+
+
 def classify_lines(df: DataFrame, line: str = "line") -> DataFrame:
     """Add the typed fields, ``is_header`` and the reject ``reason`` to every row.
 
     ``reason`` is null for accepted lines and for headers.
     """
     text = strip_line_end(F.col(line))
-    fields = F.split(text, ",", -1)
+    # A generator keeps the optimiser from repeating the split in every check below.
+    fields = F.explode(F.array(F.split(text, ",", -1)))
 
     def field(i: int) -> Column:
         return F.get(F.col("_fields"), i)
@@ -52,7 +59,7 @@ def classify_lines(df: DataFrame, line: str = "line") -> DataFrame:
     out = df.withColumn("_text", text).withColumn("_fields", fields)
     ride_id = _integer(field(1))
     ts = parse_ts(field(2))
-    lng, lat, val = (field(i).try_cast("double") for i in (3, 4, 5))
+    lng, lat, val = (_double(field(i)) for i in (3, 4, 5))
     reason = (
         F.when(F.size("_fields") < 7, F.lit("too_few_fields"))
         .when(ride_id.isNull(), F.lit("bad_ride_id"))

@@ -21,11 +21,7 @@ from ridewait.operators.ridestate import (
     STATE_COLUMNS, event_order, outstanding_col, resolve_state, state_partials, zone_col,
 )
 from ridewait.operators.stats import eta_stats
-from ridewait.functions.timebuckets import minute_of_day
-
-
-def _ts(value: str | datetime) -> Column:
-    return F.lit(value).cast("timestamp") if isinstance(value, str) else F.lit(value)
+from ridewait.functions.timebuckets import minute_of_day, utc_time
 
 
 def with_eta(messages: DataFrame) -> DataFrame:
@@ -40,7 +36,7 @@ def ride_state_at(messages: DataFrame, as_of: str | datetime, order: Column | No
     landed twice need no removal, as the fold keeps maxima.
     """
     order = order if order is not None else event_order()
-    upto = with_eta(messages.where(F.col("ts") <= _ts(as_of)))
+    upto = with_eta(messages.where(F.col("ts") <= utc_time(as_of)))
     return resolve_state(state_partials(upto, order))
 
 
@@ -89,7 +85,7 @@ def zone_stats_by_minute(messages: DataFrame, day_start: str | datetime, n_minut
     ``ts <= t + 59 s``, the whole history before the range included.
     """
     order = order if order is not None else event_order()
-    start = _ts(day_start)
+    start = utc_time(day_start)
     # The last cut-off is start + 60 n - 1 s; saying so lets the scan skip later rows.
     last_cut = F.timestamp_add("SECOND", F.lit(60 * n_minutes - 1), start)
     index = minute_index(F.col("ts"), start, 59)
@@ -109,7 +105,7 @@ def outstanding_by_minute(messages: DataFrame, range_start: str | datetime, n_mi
     with no zone or ``p < r`` are left out.  A ride waits at ``t`` when
     ``r <= t < p``.
     """
-    start = _ts(range_start)
+    start = utc_time(range_start)
     rides = messages.groupBy("ride_id").agg(
         F.min(F.when(F.col("msg_type") == "REQ", F.struct("ts", "seq", "zone"))).alias("r"),
         F.min(F.when(F.col("msg_type") == "PKP", F.col("ts"))).alias("p"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from ridewait.functions.encode import type_rank
 from ridewait.functions.grid import grid_zone
-from ridewait.functions.timebuckets import LOG_TS_FORMAT
+from ridewait.functions.timebuckets import LOG_TS_FORMAT, utc_time
 from ridewait.functions.waits import MEAN_WAIT_S, exponential_wait
 from ridewait.operators.numbering import number_rows
 
@@ -29,13 +29,9 @@ LOG_DDL = ("seq BIGINT, ride_id BIGINT, ts TIMESTAMP, longitude DOUBLE, latitude
 ETA_STEP_S = 2
 
 
-def _ts(value: str | datetime) -> Column:
-    return F.lit(value).cast("timestamp") if isinstance(value, str) else F.lit(value)
-
-
 def trips_in_day(trips: DataFrame, start: str | datetime, end: str | datetime) -> DataFrame:
     """Trips with a pickup strictly between ``start`` and ``end`` (both excluded)."""
-    kept = trips.where((F.col("pickup_datetime") > _ts(start)) & (F.col("pickup_datetime") < _ts(end)))
+    kept = trips.where((F.col("pickup_datetime") > utc_time(start)) & (F.col("pickup_datetime") < utc_time(end)))
     return kept.select("medallion", "hack_license", F.col("pickup_datetime").alias("pickup_ts"),
                        F.col("pickup_longitude").alias("longitude"),
                        F.col("pickup_latitude").alias("latitude"))
@@ -105,7 +101,7 @@ def replay_state_at(rides: DataFrame, as_of: str | datetime, step_s: int = ETA_S
     request.  This equals folding the log's messages up to ``as_of`` by
     ``seq`` without materialising the updates.
     """
-    t = _ts(as_of)
+    t = utc_time(as_of)
     elapsed = F.unix_seconds(t) - F.unix_seconds("request_ts")
     last_i = F.least(F.floor(elapsed / step_s) * step_s,
                      F.floor((F.col("wait_s") - 1) / step_s) * step_s)

@@ -18,7 +18,7 @@ from ridewait.config import SECONDS_PER_DAY, SERVICE_GRID, GridSpec, check_perio
 from ridewait.functions.encode import encode_stats, serving_key
 from ridewait.functions.grid import grid_zone
 from ridewait.functions.timebuckets import time_bucket
-from ridewait.operators.backfill import backfill_samples, weighted_samples, whole_periods
+from ridewait.operators.backfill import backfill_samples, steps_back, weighted_samples, whole_periods
 from ridewait.operators.stats import eta_stats
 from ridewait.operators.validate import ARCHIVE_COLUMNS, valid_messages
 
@@ -87,7 +87,7 @@ def typical_week(pickups: DataFrame, period_s: int = 60, grid: GridSpec = SERVIC
               .where(F.col("_k") >= 1)
               .groupBy("_b", "zone", "_w", "_k").agg(F.count(F.lit(1)).alias("weight")))
     shifted = F.col("_b") - F.col("d")
-    samples = (groups.withColumn("d", F.explode(F.sequence(F.lit(1), F.col("_k"))))
+    samples = (steps_back(groups, "_k", n_buckets)
                .select((F.pmod(F.col("_w") - 1 + F.floor(shifted / F.lit(n_buckets)), F.lit(7)) + 1)
                        .cast("int").alias("weekday"),
                        F.pmod(shifted, F.lit(n_buckets)).cast("int").alias("time_bucket"), "zone",

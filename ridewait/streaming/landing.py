@@ -23,10 +23,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ridewait.functions.timebuckets import utc_time
 from ridewait.operators.lines import MESSAGE_COLUMNS, classify_lines
 from ridewait.sinks.snapshots import fs_path
 
 HOUR_COLUMNS = ("year", "month", "day", "hour")
+# Read with a schema, so an archive without files yet is an empty one.
+STORED_DDL = ("seq BIGINT, ride_id BIGINT, ts TIMESTAMP, longitude DOUBLE, latitude DOUBLE, value_s DOUBLE, "
+              "msg_type STRING, line_key STRING, year INT, month INT, day INT, hour INT, batch_id BIGINT")
 
 
 def landed_rows(records: DataFrame) -> DataFrame:
@@ -59,7 +63,7 @@ class HourlyArchiveWriter:
         if fs.exists(jpath):
             in_hours = reduce(lambda a, b: a | b, [
                 reduce(lambda x, y: x & y, [F.col(c) == v for c, v in zip(HOUR_COLUMNS, h)]) for h in hours])
-            stored = (spark.read.parquet(self.messages)
+            stored = (spark.read.schema(STORED_DDL).parquet(self.messages)
                       .where(in_hours & (F.col("batch_id") != batch_id)).select("line_key"))
             rows = rows.join(stored, on="line_key", how="left_anti")
         # Range partitioning on (hour, time) splits a busy hour over several
@@ -82,7 +86,11 @@ def start_hourly_archive(records: DataFrame, root: str, trigger: dict | None = N
 
 def read_hourly_archive(spark: SparkSession, root: str) -> DataFrame:
     """The landed archive; filters on year, month, day and hour prune folders."""
-    return (spark.read.parquet(f"{root}/messages")
+    messages = f"{root}/messages"
+    jpath, fs = fs_path(spark, messages)
+    landed = (spark.read.schema(STORED_DDL).parquet(messages) if fs.exists(jpath)
+              else spark.createDataFrame([], STORED_DDL))
+    return (landed
             .select(*MESSAGE_COLUMNS, *[F.col(c).cast("int").alias(c) for c in HOUR_COLUMNS]))
 
 
@@ -97,4 +105,4 @@ def hour_slice(archive: DataFrame, start: datetime, end: datetime) -> DataFrame:
     keep = reduce(lambda a, b: a | b, [
         (F.col("year") == h.year) & (F.col("month") == h.month) & (F.col("day") == h.day)
         & (F.col("hour") == h.hour) for h in hours])
-    return archive.where(keep & (F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
+    return archive.where(keep & (F.col("ts") >= utc_time(start)) & (F.col("ts") < utc_time(end)))

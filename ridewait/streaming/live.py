@@ -147,15 +147,14 @@ def _with_partitions(spark: SparkSession, n: int | None, start):
 
 
 def start_live_view(messages: DataFrame, root: str, trigger: dict | None = None, approx: bool = False,
-                    records: DataFrame | None = None, forget_after_ms: int | None = None,
+                    records: DataFrame | None = None,
                     compact_every: int | None = 100, state_partitions: int | None = None) -> list[StreamingQuery]:
     """Start the live view over state-function input ``messages``.
 
     ``root`` is a shared folder holding the checkpoints and every output.
     ``trigger`` is passed to ``DataStreamWriter.trigger``; the default is a
     one-second processing-time trigger.  With ``records``, rejected lines
-    are quarantined by a second query.  ``forget_after_ms`` lets the state of
-    picked-up rides expire (see :func:`ridewait.streaming.state.track_rides`).
+    are quarantined by a second query.
     ``state_partitions`` sets the number of state partitions at the first
     start of ``root``'s checkpoint (the session's shuffle partitions if None).
     """
@@ -166,7 +165,7 @@ def start_live_view(messages: DataFrame, root: str, trigger: dict | None = None,
                        .option("path", f"{root}/rejects")
                        .option("checkpointLocation", f"{root}/checkpoints/rejects")
                        .trigger(**trigger).start())
-    writer = (track_rides(messages, forget_after_ms).writeStream
+    writer = (track_rides(messages).writeStream
               .foreachBatch(LiveViewSink(root, approx, compact_every))
               .option("checkpointLocation", f"{root}/checkpoints/live")
               .trigger(**trigger))

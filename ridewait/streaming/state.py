@@ -17,11 +17,11 @@ and minute of day it saw, from which the clock is kept in the same batch.
 from __future__ import annotations
 
 import warnings
-from functools import partial
 from typing import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 from pyspark.sql import DataFrame, functions as F, types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -118,26 +118,11 @@ def resolve(state: tuple) -> tuple | None:
     return zone, state[8]
 
 
-def fold_rides(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
-               forget_after_ms: int | None = None) -> Iterator[pd.DataFrame]:
-    """Fold one ride's new messages into its state and emit the changes.
-
-    With ``forget_after_ms``, the state of a picked-up ride is dropped once it
-    has seen no message for that long (processing time); an update arriving
-    later starts the ride afresh.  Outstanding rides never expire.
-    """
-    if state.hasTimedOut:
-        if state.exists and resolve(tuple(state.get)) is None:
-            state.remove()
-        return
+def fold_rides(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Fold one ride's new messages into its state and emit the changes."""
     ride_id = int(key[0])
     old = tuple(state.get) if state.exists else EMPTY
     new = old
-    if forget_after_ms is not None:
-        now = int(state.getCurrentProcessingTimeMs())
-        if old[0] and resolve(old) is None and now - old[14] > forget_after_ms:
-            new = EMPTY
-        new = (*new[:14], now)
     max_ts, max_minute = None, None
     for batch in batches:
         new = merge(new, batch)
@@ -148,8 +133,6 @@ def fold_rides(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
         max_minute = top_minute if max_minute is None else max(max_minute, top_minute)
     if new != old:
         state.update(new)
-    if forget_after_ms is not None and new[0] and resolve(new) is None:
-        state.setTimeoutDuration(max(1, forget_after_ms))
     before, after = resolve(old), resolve(new)
     rows = []
     if before != after:
@@ -166,18 +149,39 @@ def fold_rides(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
     yield out
 
 
-def track_rides(messages: DataFrame, forget_after_ms: int | None = None) -> DataFrame:
+def newest_messages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of each input batch only the messages that can change a ride's state or the clock.
+
+    Per ride these are the newest pickup, the newest update and the newest
+    update with a zone; for the clock the rows with the latest time and the
+    latest minute of day.  A ride that sends most messages thus reaches the
+    state function as a few rows for each input batch.
+    """
+    for batch in batches:
+        if not len(batch):
+            continue
+        def numbers(name: str) -> np.ndarray:
+            return batch.column(name).to_numpy(zero_copy_only=False)
+
+        rides, ts = numbers("ride_id"), numbers("ts_us")
+        order = np.lexsort((numbers("o_s"), numbers("o_r"), numbers("o_t"), rides))
+        picked_up = numbers("is_pkp").astype(bool)
+        zoned = batch.column("zone").is_valid().to_numpy(zero_copy_only=False)
+        kept = {int(ts.argmax()), int((ts // MICROS_PER_MINUTE % MINUTES_PER_DAY).argmax())}
+        for kind in (picked_up, ~picked_up, ~picked_up & zoned):
+            rows = order[kind[order]]
+            last = np.append(rides[rows][1:] != rides[rows][:-1], True)[:len(rows)]
+            kept.update(rows[last].tolist())
+        yield batch.take(pa.array(sorted(kept), pa.int64()))
+
+
+def track_rides(messages: DataFrame) -> DataFrame:
     """Stateful fold per ride; one change stream for statistics, state and clock.
 
-    By default every ride is remembered, so a late update can never revive a
-    picked-up ride.  ``forget_after_ms`` bounds the state to outstanding and
-    recently picked-up rides.
+    Every ride is remembered, so a late update can never revive a picked-up
+    ride.
     """
-    if forget_after_ms is None:
-        fold, timeout = fold_rides, GroupStateTimeout.NoTimeout
-    else:
-        fold = partial(fold_rides, forget_after_ms=int(forget_after_ms))
-        timeout = GroupStateTimeout.ProcessingTimeTimeout
-    return (messages.select(*INPUT_COLUMNS)
+    rows = messages.select(*INPUT_COLUMNS)
+    return (rows.mapInArrow(newest_messages, rows.schema)
             .groupBy("ride_id")
-            .applyInPandasWithState(fold, CHANGE_SCHEMA, STATE_SCHEMA, "append", timeout))
+            .applyInPandasWithState(fold_rides, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout))

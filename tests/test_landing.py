@@ -1,3 +1,4 @@
+import time
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -46,3 +47,25 @@ def test_retried_batch_overwrites(spark, tmp_path):
     writer(batch, 0)
     writer(batch, 0)
     assert read_hourly_archive(spark, root).count() == 1
+
+
+def test_archive_without_messages_is_empty_and_can_start(spark, tmp_path):
+    root = tmp_path / "archive"
+    assert read_hourly_archive(spark, str(root)).count() == 0
+    (root / "messages").mkdir(parents=True)  # as a first batch leaves it that stopped while writing
+    records = spark.createDataFrame([(0, 0, datetime(2025, 3, 10, 9), LINES_A[0])],
+                                    "topic_partition int, record_offset long, arrival_ts timestamp, line string")
+    HourlyArchiveWriter(str(root))(landed_rows(records), 0)
+    assert read_hourly_archive(spark, str(root)).count() == 1
+
+
+def test_hour_slice_is_utc_whatever_the_local_zone(spark, tmp_path, monkeypatch):
+    records = spark.createDataFrame([(0, 0, None, LINES_A[0])],
+                                    "topic_partition int, record_offset long, arrival_ts timestamp, line string")
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        assert hour_slice(landed_rows(records), datetime(2025, 3, 10, 7), datetime(2025, 3, 10, 8)).count() == 1
+    finally:
+        monkeypatch.undo()
+        time.tzset()

@@ -56,3 +56,11 @@ def test_strict_mode_fails_on_first_reject(records):
 def test_strict_mode_passes_clean_input(spark):
     clean = spark.createDataFrame([("1,1,2013-01-07 00:40:21,-73.893,40.885,189,REQ\n",)], "line string")
     assert accepted_messages(classify_lines(clean), strict=True).count() == 1
+
+
+def test_numbers_with_suffixes_are_rejected_and_the_line_is_split_once(spark):
+    lines = [f"0,1,2025-03-10 07:00:00,-73.98,40.75,{value},ETA" for value in ("12d", "12f", "0x1p3", "12", "1e3", "NaN")]
+    df = classify_lines(spark.createDataFrame([(line,) for line in lines], "line string"))
+    assert [r.reason for r in df.collect()] == ["bad_number"] * 3 + [None] * 3
+    accepted = accepted_messages(df)
+    assert accepted._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1

@@ -1,6 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+import pyarrow as pa
+
+from ridewait.streaming.state import newest_messages
 from ridewait.jobs.live import run_live_view
 from ridewait.sinks.batches import batch_ids, batch_path
 from ridewait.streaming import live
@@ -86,14 +89,15 @@ def test_empty_snapshot_when_last_ride_is_picked_up(spark, tmp_path):
     assert live.serving_current(spark, root).first().fields == {}
 
 
-def test_expired_pickup_lets_a_late_update_revive_the_ride(spark, tmp_path):
-    folder, root = str(tmp_path / "landing"), str(tmp_path / "live")
-    for i in range(len(BATCHES)):
-        land(spark, folder, i)
-    run_live_view(spark, f"{folder}/*/*.parquet", root, max_files_per_trigger=1, forget_after_ms=1)
-    final = {r.zone: (r.n, r.avg_eta, r.p90_eta) for r in live.live_stats(spark, root).collect()}
-    # Ride 3's pickup (batch 2) was forgotten before its late ETA (batch 3) arrived.
-    assert final == {211: (1, 2.0, 2.0), 267: (1, 20.0, 20.0)}
+def test_a_hot_ride_reaches_the_state_as_a_few_rows():
+    n = 1000
+    ts = [1_000_000 * i for i in range(n)]
+    batch = pa.RecordBatch.from_pydict({
+        "ride_id": [7] * n + [8], "is_pkp": [False] * n + [True], "zone": [5] * (n - 1) + [None, 5],
+        "eta_s": [1.0] * (n + 1), "o_t": [*ts, 3], "o_r": [1] * n + [2], "o_s": [*range(n), 0], "ts_us": [*ts, 3]})
+    rows = next(newest_messages(iter([batch]))).to_pylist()
+    # The newest update with a zone, the newest update, and the first row of the latest minute.
+    assert [(r["ride_id"], r["o_s"]) for r in rows] == [(7, 960), (7, n - 2), (7, n - 1), (8, 0)]
 
 
 def test_serving_values_parse_back_to_statistics(spark, tmp_path):

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from ridewait.operators.backfill import backfill_samples
+from ridewait.operators.backfill import backfill_samples, uncounted_waits
 from ridewait.plans.typical import (
     archive_pickups, bucket_pickups, serving_hashes, typical_day, typical_day_from_archive, typical_week,
 )
@@ -106,3 +106,11 @@ def test_weekday_of_samples_crossing_midnight(spark):
     got = rows_of(typical_week(archive_frame(spark, rows)).select("weekday", "time_bucket", "n"),
                   ["weekday", "time_bucket"])
     assert got == [(1, 0, 1), (7, 1438, 1), (7, 1439, 1)]
+
+
+def test_long_waits_give_every_sample_and_odd_ones_are_reported(spark):
+    rows = [(1, 10, 3 * 86400.0 + 5), (2, 10, float("nan")), (3, 10, float("inf")), (4, 10, 59.0)]
+    pickups = spark.createDataFrame(rows, "id int, time_bucket int, wait_s double")
+    samples = backfill_samples(pickups, period_s=60)
+    assert samples.agg({"d": "max"}).first()[0] == samples.count() == 3 * 1440
+    assert {(r.id, r.reason) for r in uncounted_waits(pickups).collect()} == {(2, "nan_wait"), (3, "infinite_wait")}
