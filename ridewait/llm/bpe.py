@@ -28,7 +28,7 @@ from ridewait.llm.words import slices, with_columns
 #: How byte-level vocabularies split a text before merging; merges never cross these pieces.
 _PIECE = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
           r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-_CACHED = 500_000  # words whose ids a task remembers, twice
+_CACHED = 200_000  # words whose ids a Python process remembers, twice
 
 
 def _byte_letters() -> dict[str, int]:

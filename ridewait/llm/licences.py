@@ -36,7 +36,7 @@ def canonical_lines(text: str) -> Column:
     column = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, "")
     for spelling, common in SPELLINGS.items():
         column = F.replace(column, F.lit(spelling), F.lit(common))
-    return F.transform(F.split(F.regexp_replace(column, r"[^\p{L}\p{N}\n]+", " "), "\n"), F.trim)
+    return F.transform(F.split(F.regexp_replace(column, r"[^\p{L}\p{N}\n]+", " "), "\n"), lambda line: F.trim(line))
 
 
 def _whole(lines: str) -> Column:

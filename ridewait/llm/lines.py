@@ -118,10 +118,11 @@ def drop_repeated_lines(documents: DataFrame, repeated_words: int = 50) -> DataF
     text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get(every, i)), "\n"))
     cleaned = documents.join(dropped, (documents["doc_id"] == F.col("gone_id")) & (version == F.col("gone_version")), "left")
-    columns = [text.alias("text") if c == "text" else
-               F.length(text).cast(documents.schema[c].dataType).alias(c) if c == "n_chars" else documents[f"`{c}`"]
-               for c in documents.columns if c != "dropped_lines"]
-    return cleaned.select(*columns, F.coalesce(F.size("gone"), F.lit(0)).alias("dropped_lines"))
+    columns = [text.alias("text") if c == "text" else documents[f"`{c}`"] for c in documents.columns if c != "dropped_lines"]
+    result = cleaned.select(*columns, F.coalesce(F.size("gone"), F.lit(0)).alias("dropped_lines"))
+    if "n_chars" in documents.columns:
+        result = result.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
+    return result
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

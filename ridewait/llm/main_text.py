@@ -156,10 +156,8 @@ def main_text(page: str, weights: Weights) -> str:
             scores.append((1.0 if weight is None else weight) * len(piece.text.split()))
     start, end = best_region(scores)
     held = {piece.container for piece in found[start:end] if piece.container and piece.text and piece.text.strip()}
-    while start and found[start - 1].container in held:
-        start -= 1
-    while end < len(found) and found[end].container in held:
-        end += 1
+    inside = [i for i, piece in enumerate(found) if piece.container in held]
+    start, end = min([start, *inside[:1]]), max([end, *(i + 1 for i in inside[-1:])])
     blocks, block = [], []
     for piece in found[start:end]:
         if piece.breaks:

@@ -30,7 +30,7 @@ from ridewait.llm.words import slices
 from ridewait.session import run_dir
 
 CHUNK = 1 << 16
-_CACHED = 400_000  # words whose ids a task remembers
+_CACHED = 1_000_000  # words whose ids a Python process remembers
 
 
 class TokenWriter:
@@ -138,6 +138,16 @@ class WordEncoder:
         return np.frombuffer(b"".join(encoded), "<u4"), np.array([len(e) // 4 for e in encoded], np.int64)
 
 
+_encoders: dict[str, WordEncoder] = {}
+
+
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a tokenizer file, kept with its words for later tasks of a Python process."""
+    if path not in _encoders:
+        _encoders[path] = WordEncoder(path)
+    return _encoders[path]
+
+
 def write_token_files(documents: DataFrame, path: str, folder: str, end: int = 1) -> DataFrame:
     """Encode ``documents`` in ascending doc_id order into files below ``folder``.
 
@@ -149,7 +159,7 @@ def write_token_files(documents: DataFrame, path: str, folder: str, end: int = 1
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         name = f"{folder}/tokens-{part:06d}.bin"
-        encoder, doc_ids = WordEncoder(path), []
+        encoder, doc_ids = word_encoder(path), []
         with new_file(name) as file:
             writer = TokenWriter(file)
             for batch in batches:
