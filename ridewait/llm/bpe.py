@@ -107,6 +107,10 @@ class BytePairEncoder:
             known = self._fits[left, right] = self._may_follow(left, right)
         return known
 
+    def forget(self) -> None:
+        """Free the memory of remembered words."""
+        self._known, self._older, self._fits = {}, {}, {}
+
     def encode_piece(self, piece: bytes) -> tuple[int, ...]:
         """Ids of a text that the vocabulary does not split further before merging."""
         whole = self._ids.get(piece)
@@ -196,6 +200,7 @@ def encode_documents(documents: DataFrame, path: str) -> DataFrame:
             for part in slices(batch, "text"):
                 ids = [encoder(path).encode(text or "") for text in part.column("text").to_pylist()]
                 yield with_columns(part, ids=pa.array(ids, pa.list_(pa.int32())))
+        encoder(path).forget()
 
     kept = documents.select([F.col(f"`{c}`") for c in documents.columns if c != "ids"])
     return kept.mapInArrow(encode, T.StructType(list(kept.schema)).add("ids", T.ArrayType(T.IntegerType())))
@@ -223,6 +228,7 @@ def check_tokens(documents: DataFrame, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(encoded), pa.array(decoded)],
                     names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        bpe.forget()
 
     return documents.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
         check, T.StructType([documents.schema["doc_id"]])

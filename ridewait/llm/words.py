@@ -12,9 +12,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _BLOCK = 1 << 20  # bytes hashed at once
-_SLICE = 4 << 20  # bytes of text handed out at once, but for single longer texts
+_SLICE = 2 << 20  # bytes of text handed out at once, but for single longer texts
 _ROUND = np.uint64(33)
 _MIX = (np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53))
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -100,7 +101,8 @@ def with_columns(batch: pa.RecordBatch, **columns) -> pa.RecordBatch:
 
 def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows with a few megabytes of text each, longer single texts alone."""
-    _, bounds = text_buffers(batch.column(column))
+    lengths = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
+    bounds = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
     at = 0
     while at < len(batch):
         to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + _SLICE, "right")) - 1)
