@@ -242,9 +242,14 @@ def zone_stats_at(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> Dat
     return history.zone_stats(ride_state_at(spark, data_dir, as_of))
 
 
+def outstanding_statistics(spark: SparkSession, data_dir: str, start: str, n_minutes: int) -> DataFrame:
+    """Per-zone statistics of outstanding rides at the end of each of ``n_minutes`` minutes."""
+    return history.zone_stats_by_minute(_messages(spark, data_dir), start, n_minutes)
+
+
 def zone_stats_by_minute(spark: SparkSession, data_dir: str, day: str = REPLAY_DAY) -> DataFrame:
     """Per-zone statistics of outstanding rides at the end of every minute of ``day``."""
-    return history.zone_stats_by_minute(_messages(spark, data_dir), day)
+    return outstanding_statistics(spark, data_dir, day, 1440)
 
 
 def outstanding_rides_by_minute(spark: SparkSession, data_dir: str, start: str = WEEK_START,

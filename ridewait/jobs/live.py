@@ -8,6 +8,8 @@ published last.  The others replay the topic in batch form.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ridewait.jobs.common import feed, table_path
@@ -16,6 +18,7 @@ from ridewait.plans import feed as feed_plan
 from ridewait.plans import topic_replay
 from ridewait.plans.history import compare_to_typical
 from ridewait.session import run_dir, use_utc
+from ridewait.sinks.serving import KeyValueClient
 from ridewait.sources.tables import one_file_glob, read_archive_stream, read_feed_stream
 from ridewait.streaming import live
 
@@ -25,7 +28,8 @@ AVAILABLE_NOW = {"availableNow": True}
 def run_live_view(spark: SparkSession, feed_path: str, root: str, order: str = "event",
                   approx: bool = False, max_files_per_trigger: int | None = None,
                   compact_every: int | None = 100,
-                  state_partitions: int | None = None) -> str:
+                  state_partitions: int | None = None,
+                  client_factory: Callable[[], KeyValueClient] | None = None) -> str:
     """Run the live view over the records under ``feed_path`` until caught up.
 
     Running it again with the same ``root`` resumes from the checkpoint and
@@ -34,7 +38,8 @@ def run_live_view(spark: SparkSession, feed_path: str, root: str, order: str = "
     use_utc(spark)
     records = read_feed_stream(spark, feed_path, max_files_per_trigger)
     queries = live.start_live_view(live.feed_messages(records, order), root, AVAILABLE_NOW,
-                                   approx=approx, records=records, compact_every=compact_every, state_partitions=state_partitions)
+                                   approx=approx, records=records, compact_every=compact_every, state_partitions=state_partitions,
+                                   client_factory=client_factory)
     live.run_until_caught_up(queries)
     return root
 

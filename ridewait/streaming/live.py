@@ -20,6 +20,7 @@ with its own checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -32,6 +33,7 @@ from ridewait.operators.lines import accepted_messages, classify_lines
 from ridewait.operators.stats import P90, eta_stat_columns
 from ridewait.operators.validate import is_valid
 from ridewait.sinks.batches import batch_ids, batch_path, latest_batch, previous_batch, write_batch
+from ridewait.sinks.serving import KeyValueClient, publish_clock, write_hashes
 from ridewait.streaming.state import CHANGE_SCHEMA, order_columns, track_rides
 
 STATS_DDL = "zone int, n bigint, avg_eta double, p90_eta double"
@@ -84,6 +86,11 @@ def current_record(stats: DataFrame) -> DataFrame:
         .select(F.lit("current").alias("key"), "fields")
 
 
+def _with_nan(changes: DataFrame) -> DataFrame:
+    """Restore ETAs that are no number: the state function hands them back as null, and every counted ride has an ETA."""
+    return changes.withColumn("eta_s", F.coalesce("eta_s", F.lit(float("nan"))))
+
+
 @dataclass
 class LiveViewSink:
     """``foreachBatch`` writer of the live view; every output is per batch id."""
@@ -94,6 +101,9 @@ class LiveViewSink:
     # reading the ride state stays bounded by outstanding rides and recent
     # batches on an endless stream (None: never).
     compact_every: int | None = 100
+    # Makes the client that gets the serving record and the clock of every
+    # batch (None: they are only written to files).
+    client_factory: Callable[[], KeyValueClient] | None = None
 
     def __call__(self, changes: DataFrame, batch_id: int) -> None:
         spark = changes.sparkSession
@@ -101,7 +111,7 @@ class LiveViewSink:
         # The batch is computed once: every later step reads the written rows,
         # so the stateful fold never runs twice for one batch.
         written = spark.read.schema(CHANGE_SCHEMA).parquet(write_batch(changes, root, "changes", batch_id))
-        deltas = written.where(F.col("weight") != 0)
+        deltas = _with_nan(written.where(F.col("weight") != 0))
 
         prev = previous_batch(spark, root, "histogram", batch_id)
         parts = deltas.groupBy("zone", "eta_s").agg(F.sum("weight").cast("bigint").alias("weight"))
@@ -113,7 +123,8 @@ class LiveViewSink:
 
         stats_path = write_batch(zone_histogram_stats(spark.read.schema(HISTOGRAM_DDL).parquet(hist_path),
                                                       self.approx), root, "stats", batch_id)
-        write_batch(current_record(spark.read.schema(STATS_DDL).parquet(stats_path)), root, "serving", batch_id)
+        serving_path = write_batch(current_record(spark.read.schema(STATS_DDL).parquet(stats_path)),
+                                   root, "serving", batch_id)
 
         seen = written.agg(F.timestamp_micros(F.max("max_ts_us")).alias("max_ts"),
                            F.max("max_bucket").alias("max_bucket"))
@@ -123,7 +134,11 @@ class LiveViewSink:
         clock = seen.agg(F.max("max_ts").alias("max_ts"), F.max("max_bucket").alias("max_bucket")) \
             .where(F.col("max_ts").isNotNull()) \
             .select("max_ts", minute_of_day("max_ts").alias("time_bucket"), "max_bucket")
-        write_batch(clock, root, "clock", batch_id)
+        clock_path = write_batch(clock, root, "clock", batch_id)
+
+        if self.client_factory:
+            write_hashes(spark.read.schema("key string, fields map<string,string>").parquet(serving_path), self.client_factory)
+            publish_clock(spark.read.schema(CLOCK_DDL).parquet(clock_path), self.client_factory)
 
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
             compact_changes(spark, root)
@@ -148,7 +163,8 @@ def _with_partitions(spark: SparkSession, n: int | None, start):
 
 def start_live_view(messages: DataFrame, root: str, trigger: dict | None = None, approx: bool = False,
                     records: DataFrame | None = None,
-                    compact_every: int | None = 100, state_partitions: int | None = None) -> list[StreamingQuery]:
+                    compact_every: int | None = 100, state_partitions: int | None = None,
+                    client_factory: Callable[[], KeyValueClient] | None = None) -> list[StreamingQuery]:
     """Start the live view over state-function input ``messages``.
 
     ``root`` is a shared folder holding the checkpoints and every output.
@@ -157,6 +173,8 @@ def start_live_view(messages: DataFrame, root: str, trigger: dict | None = None,
     are quarantined by a second query.
     ``state_partitions`` sets the number of state partitions at the first
     start of ``root``'s checkpoint (the session's shuffle partitions if None).
+    ``client_factory`` makes clients of a key-value store: every batch replaces
+    its key ``current`` and publishes the clock's minute on the channel ``time``.
     """
     trigger = trigger or {"processingTime": "1 second"}
     queries = []
@@ -166,7 +184,7 @@ def start_live_view(messages: DataFrame, root: str, trigger: dict | None = None,
                        .option("checkpointLocation", f"{root}/checkpoints/rejects")
                        .trigger(**trigger).start())
     writer = (track_rides(messages).writeStream
-              .foreachBatch(LiveViewSink(root, approx, compact_every))
+              .foreachBatch(LiveViewSink(root, approx, compact_every, client_factory))
               .option("checkpointLocation", f"{root}/checkpoints/live")
               .trigger(**trigger))
     queries.append(_with_partitions(messages.sparkSession, state_partitions, writer.start))
@@ -235,7 +253,7 @@ def _net_changes(spark: SparkSession, root: str) -> DataFrame:
     if latest_batch(spark, root, "changes") is not None:
         changes = spark.read.schema("ride_id bigint, zone int, eta_s double, weight int, batch bigint") \
             .parquet(f"{root}/changes")
-        parts.append(changes.where((F.col("batch") > upto) & (F.col("weight") != 0))
+        parts.append(_with_nan(changes.where((F.col("batch") > upto) & (F.col("weight") != 0)))
                      .select("ride_id", "zone", "eta_s", F.col("weight").cast("bigint")))
     if not parts:
         return spark.createDataFrame([], CHANGES_DDL)
