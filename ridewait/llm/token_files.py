@@ -12,13 +12,16 @@ Layout of a file, all numbers little-endian:
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,6 +34,8 @@ from ridewait.session import run_dir
 
 CHUNK = 1 << 16
 _CACHED = 1_000_000  # words whose ids a Python process remembers
+# Characters that composing leaves as they are and that have one lower-case letter.
+_PLAIN = re.compile(r"[\t-\r!-~\u00c0-\u012f\u0131-\u017f]*").fullmatch
 
 
 class TokenWriter:
@@ -108,31 +113,55 @@ class TokenReader:
 
 
 class WordEncoder:
-    """Encodes with the tokenizers library, each distinct word once.
+    """Encodes with the tokenizers library, each distinct word and each distinct piece of a word once.
 
-    For tokenizers that split texts at spaces and drop them; texts are cut at
-    spaces only, so everything else is the library's.
+    For tokenizers that lower-case a text, cut it into pieces by one pattern
+    and drop the rest, white space included.  Words of ASCII characters and
+    composed Latin letters are cut here, by the pattern in the tokenizer's file,
+    and the library encodes the pieces; all other words it gets whole.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
+        self._pieces_only = Tokenizer(self._tokenizer.model)
+        self._pieces_only.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        cut = json.loads(self._tokenizer.pre_tokenizer.__getstate__())["pretokenizers"][0]
+        self._pattern = regex.compile(cut["pattern"]["Regex"])
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._known: dict[str, bytes] = {}
+        self._pieces: dict[str, bytes] = {}
+
+    @staticmethod
+    def _look_up(tokenizer, texts: list[str], known: dict[str, bytes]) -> None:
+        for at in range(0, len(texts), 10_000):
+            part = texts[at:at + 10_000]
+            for text, found in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                known[text] = np.array(found.ids, "<u4").tobytes()
+
+    def _learn(self, words: set[str]) -> None:
+        """Find the ids of words not met before."""
+        together = " ".join(words)
+        added = [token for token in self._added if token in together]
+        cut = {word: self._pattern.findall(word.lower()) for word in words
+               if _PLAIN(word) and not (added and any(token in word for token in added))}
+        if len(self._pieces) > _CACHED:
+            self._pieces = {}
+        self._look_up(self._pieces_only, list(set(chain.from_iterable(cut.values())).difference(self._pieces)), self._pieces)
+        for word, pieces in cut.items():
+            self._known[word] = b"".join(map(self._pieces.__getitem__, pieces))
+        self._look_up(self._tokenizer, [word for word in words if word not in cut], self._known)
 
     def encode(self, texts: list[str], end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by ``end``, and their number by text."""
         words = [text.split(" ") for text in texts]
         if len(self._known) > _CACHED:
             self._known = {}
-        missing = list(set(chain.from_iterable(words)).difference(self._known))
-        for at in range(0, len(missing), 10_000):
-            part = missing[at:at + 10_000]
-            for word, found in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self._known[word] = np.array(found.ids, "<u4").tobytes()
+        self._learn(set(chain.from_iterable(words)).difference(self._known))
         last = end.to_bytes(4, "little")
         encoded = [b"".join(map(self._known.__getitem__, text)) + last for text in words]
         return np.frombuffer(b"".join(encoded), "<u4"), np.array([len(e) // 4 for e in encoded], np.int64)

@@ -17,7 +17,7 @@ from ridewait.llm.token_files import TokenReader, TokenWriter, read_token_files,
 from ridewait.llm.warc import normalise_archives, read_archives, write_archives
 
 PARTS = ["a", "é", "the", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "1", "٣", "!", "'s", "'ll", "ß", "漢字", "😀", "́",
-         "<|endoftext|>", "Ⅷ", "\x00", "​", "ing", "tion", "=="]
+         "<|endoftext|>", "Ⅷ", "É", "İ", "Ÿ", "×", "Word't", "\x00", "​", "ing", "tion", "=="]
 
 
 def odd_texts(n=400):
