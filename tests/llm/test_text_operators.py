@@ -133,6 +133,21 @@ def test_edited_benchmark_passages_are_found(spark):
     assert set(found) == {(1, 5), (2, 5)} and found[1, 5] == 1.0 > found[2, 5]
 
 
+def test_leaks_equal_aligning_every_document_with_every_item(spark):
+    texts = {i: prose(500 + i, 12 + 7 * i) for i in range(5)}
+    rows = [(99, prose(99, 500))]
+    for i, text in texts.items():
+        for every in (3, 4, 5, 6):
+            replaced = [WORDS[n % 50] if n % every == every - 1 else w for n, w in enumerate(text.split())]
+            added = [w for n, word in enumerate(text.split()) for w in ([word, "and"] if n % every == 1 else [word])]
+            rows += [(100 * i + 1000 + every, " ".join([prose(every), *replaced, prose(i)])), (100 * i + 1010 + every, " ".join(added))]
+    items = spark.createDataFrame(list(texts.items()), "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.similarity for r in find_leaks(documents(spark, rows), items).collect()}
+    scores = {(d, i): align(np.array(text.split()), np.array(row.split())) for d, row in rows for i, text in texts.items()}
+    assert found == {pair: score for pair, score in scores.items() if score >= 0.5}
+    assert {(100 * i + 1000 + every, i) for i in texts for every in (4, 5, 6)} <= set(found)
+
+
 def test_alignment_equals_the_plain_recurrence():
     chosen = np.random.default_rng(1)
     for _ in range(50):
