@@ -5,6 +5,10 @@ target) and in the whole corpus (the raw text).  A document's weight is how
 much likelier the target model makes its words than the raw model, and a
 Gumbel top-k draws documents in proportion to their weights without
 replacement: the k largest sums of log weight and Gumbel noise.
+
+A few insults hardly change what a long text reads like, so toxic documents are
+told by their most telling word instead: the one that labelled toxic documents
+hold most often compared to the others.  They are never drawn.
 """
 
 from __future__ import annotations
@@ -19,13 +23,14 @@ from pyspark.sql import types as T
 
 from ridewait.llm.counters import count_hashes
 from ridewait.llm.tables import read_table, stored
-from ridewait.llm.words import hash_words, shingles, slices, with_columns
+from ridewait.llm.words import PUNCTUATION, hash_words, shingles, slices, with_columns
 
 _COUNTERS = 1 << 18
 _SMOOTHING = 0.1  # raw counts mixed into the target model, per counter
 _PASSAGE = 1000  # features that every document stands for
 _SHORT = 50  # features by which short texts are drawn towards weight 0
 _BINS = 4096
+_HOLDERS = 1 << 20  # counters of documents that hold a word, two for each word
 
 
 def _features(texts: pa.Array) -> np.ndarray:
@@ -62,6 +67,28 @@ def weigh(documents: DataFrame, ratio: np.ndarray) -> DataFrame:
     return ordered.mapInArrow(score, schema)
 
 
+def _places(hashes: np.ndarray) -> np.ndarray:
+    """Two counters of each word; hardly any two words share both."""
+    half = np.uint64(_HOLDERS // 2)
+    return np.stack([hashes % half, half + (hashes >> np.uint64(40)) % half])
+
+
+def _held(texts: pa.Array) -> np.ndarray:
+    words = hash_words(texts, PUNCTUATION)
+    owners = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(words.first))
+    return np.unique(owners * np.uint64(_HOLDERS) + _places(words.hashes))
+
+
+def _toxicity(texts: pa.Array, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    """Log odds of each text's most telling word, 0 at least, by how many toxic and clean documents hold it."""
+    words = hash_words(texts, PUNCTUATION)
+    places = _places(words.hashes).astype(np.int64)
+    odds = np.log((toxic[places].min(axis=0) + 0.5) / (clean[places].min(axis=0) + 0.5))
+    highest = np.zeros(len(texts))
+    np.maximum.at(highest, np.repeat(np.arange(len(texts)), np.diff(words.first)), odds)
+    return highest
+
+
 def _cut(weights: np.ndarray, good: np.ndarray, care: float) -> float:
     """The weight above which documents count as good, by labelled ones."""
     if good.all() or not good.any():
@@ -70,7 +97,8 @@ def _cut(weights: np.ndarray, good: np.ndarray, care: float) -> float:
     weights, good = weights[order], good[order]
     lost = np.cumsum(good) / good.sum()
     caught = np.cumsum(~good) / (~good).sum()
-    best = int(np.argmax(caught - care * lost))
+    between = np.append(weights[1:] > weights[:-1], True)
+    best = int(np.argmax(np.where(between, caught - care * lost, -np.inf)))
     if caught[best] <= care * lost[best]:
         return -np.inf
     return (weights[best] + weights[min(best + 1, len(weights) - 1)]) / 2
@@ -97,6 +125,36 @@ def kth_largest(values: DataFrame, column: str, k: int) -> float:
             k -= row["count"]
 
 
+def without_toxic(documents: DataFrame, known: DataFrame, care: float) -> DataFrame:
+    """``documents`` without those that hold a word as telling as the labelled toxic ones do."""
+    def labelled(condition: str) -> DataFrame:
+        chosen = known.where(condition).select("labelled").distinct()
+        return documents.join(F.broadcast(chosen), documents["doc_id"] == F.col("labelled"), "left_semi")
+
+    toxic, clean = (count_hashes(labelled(f"{label} AND place % 2 = 0"), "text", _HOLDERS, _held).astype(np.int32)
+                    for label in ("NOT polite", "polite"))
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(_toxicity(part.column("text"), toxic, clean))], names=["doc_id", "toxicity"])
+
+    tested = (labelled("place % 2 != 0").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+              .mapInArrow(rate, "doc_id long, toxicity double")
+              .join(F.broadcast(known), F.col("doc_id") == F.col("labelled")).select("toxicity", "polite").toPandas())
+    limit = -_cut(-tested["toxicity"].to_numpy(float), tested["polite"].to_numpy(bool), care)
+    if limit == np.inf:
+        return documents
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                yield part.filter(pa.array(_toxicity(part.column("text"), toxic, clean) <= limit))
+
+    return documents.mapInArrow(select, documents.schema)
+
+
 def resample(documents: DataFrame, labels: DataFrame, k: int | None = None, sample: int = 40_000,
              care: float = 5.0, seed: int = 17) -> DataFrame:
     """Draw ``k`` documents by how much they read like the good ones.
@@ -108,11 +166,16 @@ def resample(documents: DataFrame, labels: DataFrame, k: int | None = None, samp
     where losing a share of the good counts ``care`` times as much as keeping
     that share of the bad.
 
+    Toxic documents are left out.  Which words tell them is learned from half
+    the labelled documents, and how telling a word must be is set by the other
+    half, with the same ``care`` for losing clean ones.
+
     Returns the columns of ``documents`` with ``log_weight`` and ``draw``, the
     noisy weight.  The noise depends on ``doc_id`` and ``seed`` only, so a
     repeated task draws the same rows; rows that share a doc_id or tie at the
     edge stay together.  Null or empty texts have weight 0 and are kept unless
-    ``k`` excludes them.  Without labelled good or bad documents all rows stay.
+    ``k`` excludes them.  Without labelled good or bad documents all rows stay,
+    but for toxic ones if some are labelled.
     """
     known = (labels.where("doc_id IS NOT NULL AND quality IS NOT NULL")
              .select(F.col("doc_id").alias("labelled"),
@@ -127,12 +190,13 @@ def resample(documents: DataFrame, labels: DataFrame, k: int | None = None, samp
                        count_hashes(documents, "text", _COUNTERS, _features))
 
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed + 1)), 11) + 0.5) / float(1 << 53)
-    weighed = weigh(documents, ratio).withColumn("draw", F.col("log_weight") - F.log(-F.log(uniform)))
+    weighed = weigh(without_toxic(documents, known, care), ratio).withColumn(
+        "draw", F.col("log_weight") - F.log(-F.log(uniform)))
     weights = stored(weighed.select("doc_id", "log_weight", "draw"), "quality-weights")
     if k is None:
         checked = (weights.join(F.broadcast(known.where("NOT (good AND polite AND place % 2 = 0)")),
                                 F.col("doc_id") == F.col("labelled"))
-                   .select("log_weight", "good").limit(2 * sample).toPandas())
+                   .select("log_weight", (F.col("good") & F.col("polite")).alias("good")).limit(2 * sample).toPandas())
         cut = _cut(checked["log_weight"].to_numpy(float), checked["good"].to_numpy(bool), care)
         k = weights.where(F.col("log_weight") >= float(cut)).count()
     return weighed.where(F.col("draw") >= float(kth_largest(weights, "draw", k)))

@@ -116,6 +116,19 @@ def test_good_documents_are_drawn(spark):
     assert resample(docs, labels, k=50).count() == 50
 
 
+def test_long_documents_with_a_single_insult_are_left_out(spark):
+    # The insults are put into made-up prose for this test.
+    rows = []
+    for i in range(400):
+        words = prose(i, 400).split()
+        if i % 4 == 0:
+            words[i % 390] = ("idiot,", "Moron!", "scum")[i // 4 % 3]
+        rows.append((i, " ".join(words)))
+    labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(300)], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id for r in resample(documents(spark, rows), labels).collect()}
+    assert kept == {i for i in range(400) if i % 4}
+
+
 def test_kth_largest_with_ties(spark):
     values = [float(v) for v in [*range(10_000), *[77.5] * 9_000]]
     df = spark.createDataFrame([(v,) for v in values], "v double")
