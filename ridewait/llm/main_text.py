@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from ridewait.llm.tables import read_table
 from ridewait.llm.words import slices
 
-#: Elements whose words are never content.
+#: Elements whose words are never content.  An svg may be empty and end with its own tag.
 _SILENT = "script|style|title|noscript|template|select|textarea|button|svg|iframe|object"
-_MARKUP = re.compile(rf"""<!--.*?(?:-->|\Z)|<({_SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)"""
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<svg\b(?:[^<>"']|"[^"]*"|'[^']*')*/>"""
+                     rf"""|<({_SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)"""
                      r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements that hold parts of a page; each of their words is judged by the nearest that is known.
