@@ -5,6 +5,8 @@ words, then by its leading words.  Words with a digit are variable from the
 start.  The rest of the line is cut into a few stretches; besides the template
 with all of them fixed, the line fits one template for each stretch left open.
 Lines that differ in one field thus meet in the template that leaves it open.
+Where a template would fix too few words to tell a notice from rows of data,
+the line itself takes its place, so only equal lines meet there.
 
 A template is only a hash, so counting templates is one aggregation with sums
 per task, whatever line a third of the corpus repeats.
@@ -24,6 +26,7 @@ from ridewait.llm.words import hash_words, mix, slices
 
 _LEADING = 2  # words that select the branch
 _STRETCHES = 4
+_LEAST_FIXED = 3  # words that a template fixes at least, and half of the line's
 _DIGIT = np.zeros(256, np.int32)
 _DIGIT[ord("0"):ord("9") + 1] = 1
 _VARIABLE = np.uint64(0x7A3D5F0B19C2E847)
@@ -37,7 +40,9 @@ def _templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     if not n:
         return (np.empty(0, np.int64),) * 3 + (np.empty((0, _STRETCHES + 1), np.uint64),)
     digits = np.concatenate([[0], np.cumsum(_DIGIT[words.data])])
-    hashes = np.where(digits[words.end] > digits[words.start], _VARIABLE, words.hashes)
+    variable = digits[words.end] > digits[words.start]
+    hashes = np.where(variable, _VARIABLE, words.hashes)
+    fixed = np.concatenate([[0], np.cumsum(~variable)])
     breaks = np.concatenate([[0], np.cumsum(words.data == 10)])
     owner = np.repeat(np.arange(len(texts)), np.diff(words.first))
     line = breaks[words.start] - breaks[words.bounds][owner]
@@ -45,18 +50,22 @@ def _templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     last = np.append(first[1:], n)
     count = last - first
     place = np.arange(n) - np.repeat(first, count)
+    steps = (place.astype(np.uint64) + np.uint64(1)) * _STEPS[1]
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(mix(hashes + (place.astype(np.uint64) + np.uint64(1)) * _STEPS[1]), dtype=np.uint64, out=sums[1:])
+    np.cumsum(mix(hashes + steps), dtype=np.uint64, out=sums[1:])
     whole = sums[last] - sums[first]
+    itself = mix(np.add.reduceat(mix(words.hashes + steps), first) ^ ~count.astype(np.uint64))
+    least, held = np.maximum(_LEAST_FIXED, (count + 1) // 2), fixed[last] - fixed[first]
     templates = np.empty((len(first), _STRETCHES + 1), np.uint64)
-    templates[:, 0] = mix(whole ^ count.astype(np.uint64))
+    templates[:, 0] = np.where(held >= least, mix(whole ^ count.astype(np.uint64)), itself)
     rest = np.maximum(count - _LEADING, 0)
     for k in range(_STRETCHES):
         low = last - rest + rest * k // _STRETCHES
         high = last - rest + rest * (k + 1) // _STRETCHES
         open_stretch = whole - (sums[high] - sums[low])
         hashed = mix(open_stretch ^ (count.astype(np.uint64) + _STEPS[k + 1]))
-        templates[:, k + 1] = np.where(rest >= _STRETCHES, hashed, templates[:, 0])
+        enough = held - (fixed[high] - fixed[low]) >= least
+        templates[:, k + 1] = np.where((rest >= _STRETCHES) & enough, hashed, templates[:, 0])
     return owner[first], line[first], count, templates
 
 

@@ -105,6 +105,13 @@ def test_repeated_lines_stay_in_the_first_document(spark):
     assert found[8].n_chars == len(found[8].text) and found[900].text is None and found[901].text == ""
 
 
+def test_rows_of_numbers_only_go_when_equal(spark):
+    same = " ".join(str(n) for n in range(60))
+    rows = [(i, f"{i} {i * 7} {i * i} {i + 3} 5\nNew York {i}\n{same}") for i in range(1, 61)]
+    found = {r.doc_id: r.text for r in drop_repeated_lines(documents(spark, rows)).collect()}
+    assert found == {i: text if i == 1 else text.removesuffix(f"\n{same}") for i, text in rows}
+
+
 def test_good_documents_are_drawn(spark):
     good = [(i, prose(i, 200)) for i in range(300)]
     bad = [(1000 + i, " ".join(w.upper() + "!!" for w in prose(i, 200).split())) for i in range(60)]
