@@ -47,8 +47,10 @@ def known_licences(spark: SparkSession) -> DataFrame:
     """``digest`` and ``licence`` of the licence texts and notices that come with the library."""
     texts = [(file.name.removesuffix(".txt"), file.read_text())
              for file in resources.files("ridewait.llm").joinpath("licences").iterdir() if file.name.endswith(".txt")]
-    # Licences are often given without the title in their first line.
-    texts += [(name, text.partition("\n")[2]) for name, text in texts]
+    # Licences are often given without the advice on their use that follows the terms, or the title in their first line.
+    end = "END OF TERMS AND CONDITIONS"
+    texts += [(name, text.partition(end)[0] + last) for name, text in texts if end in text for last in ("", end)]
+    texts += [(name, text.lstrip().partition("\n")[2]) for name, text in texts]
     texts += [(name, notice) for name, notices in NOTICES.items() for notice in notices]
     return (spark.createDataFrame(sorted(texts), "licence string, text string")
             .withColumn("lines", canonical_lines("text"))

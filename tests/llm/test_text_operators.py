@@ -187,3 +187,14 @@ def test_licences_in_other_spelling(spark):
     rows = [(1, text), (2, other), (3, f"{prose(1)}\nlicensed under CC-BY-NC 4.0!"), (4, prose(2)), (900, None), (901, "")]
     found = {r.doc_id: (r.licence, r.notices) for r in find_licences(documents(spark, rows), known_licences(spark)).collect()}
     assert mit and found == {1: ("MIT", []), 2: ("MIT", []), 3: (None, ["CC-BY-NC-4.0"]), 4: (None, []), 900: (None, []), 901: (None, [])}
+
+
+def test_long_licence_texts_are_known(spark):
+    from importlib import resources
+    names = ["Apache-2.0", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "GPL-1.0", "GPL-2.0", "GPL-3.0",
+             "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0"]
+    folder = resources.files("ridewait.llm").joinpath("licences")
+    rows = [(i, folder.joinpath(f"{name}.txt").read_text()) for i, name in enumerate(names)]
+    rows.append((99, rows[0][1].partition("   APPENDIX")[0]))
+    found = {r.doc_id: r.licence for r in find_licences(documents(spark, rows), known_licences(spark)).collect()}
+    assert found == {**dict(enumerate(names)), 99: "Apache-2.0"}
