@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import math
+import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -142,6 +143,19 @@ def best_region(scores: list[float]) -> tuple[int, int]:
     return region
 
 
+def _whole_container(found: list[Piece], start: int, end: int) -> tuple[int, int]:
+    """The region widened to the innermost content container that holds all of its text, if there is one."""
+    paths = {piece.names for piece in found[start:end] if piece.text and piece.text.strip()}
+    common = os.path.commonprefix(list(paths)) if paths else ()
+    depth = max((i + 1 for i, name in enumerate(common) if set(name.split()) & _CONTENT), default=0)
+    if depth:
+        while start and found[start - 1].names[:depth] == common[:depth]:
+            start -= 1
+        while end < len(found) and found[end].names[:depth] == common[:depth]:
+            end += 1
+    return start, end
+
+
 def main_text(page: str, weights: Weights) -> str:
     """The blocks of the page's content, joined by empty lines."""
     found = list(pieces(page))
@@ -159,6 +173,7 @@ def main_text(page: str, weights: Weights) -> str:
     held = {piece.container for piece in found[start:end] if piece.container and piece.text and piece.text.strip()}
     inside = [i for i, piece in enumerate(found) if piece.container in held]
     start, end = min([start, *inside[:1]]), max([end, *(i + 1 for i in inside[-1:])])
+    start, end = _whole_container(found, start, end)
     blocks, block = [], []
     for piece in found[start:end]:
         if piece.breaks:
