@@ -12,10 +12,12 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import sys
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +30,8 @@ from ridewait.llm.words import slices, with_columns
 #: How byte-level vocabularies split a text before merging; merges never cross these pieces.
 _PIECE = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
           r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-_CACHED = 200_000  # words whose ids a Python process remembers, twice
+_WORDS = 100_000  # words whose ids a Python process remembers, twice: up to 40 MB
+_PAIRS = 250_000  # pairs of tokens that it remembers: up to 30 MB
 
 
 def _byte_letters() -> dict[str, int]:
@@ -56,9 +59,8 @@ class BytePairEncoder:
         merges = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
         pairs = [tuple(self._ids[bytes(letters[c] for c in part)] for part in pair) for pair in merges]
         self._ranks = {pair: rank for rank, pair in enumerate(pairs)}
-        made = {self._ids[self._bytes[a] + self._bytes[b]]: (a, b, rank) for rank, (a, b) in reversed([*enumerate(pairs)])}
-        self._right_edge = {i: self._edge(made, i, 1) for i in self._bytes}
-        self._left_edge = {i: self._edge(made, i, 0) for i in self._bytes}
+        self._made = {self._ids[self._bytes[a] + self._bytes[b]]: (a, b, rank)
+                      for rank, (a, b) in reversed([*enumerate(pairs)])}
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._special = special
         self._bytes |= {i: text.encode() for text, i in special.items()}
@@ -68,24 +70,20 @@ class BytePairEncoder:
         for token, i in self._ids.items():
             self._endings.add_word(token.decode("latin-1"), (len(token), i))
         self._endings.make_automaton()
-        self._fits: dict[tuple[int, int], bool] = {}
-        self._known: dict[str, list[int]] = {}
-        self._older: dict[str, list[int]] = {}
-        self._numbers = {i: str(i) for i in self._bytes}
+        self.forget()
 
-    @staticmethod
-    def _edge(made: dict[int, tuple[int, int, int]], token: int, side: int) -> list[tuple[int, float]]:
+    def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """Parts that end (side 1) or begin (side 0) a token, from its single byte up, with the rank that ends each."""
         edge, rank = [], float("inf")
         while True:
             edge.append((token, rank))
-            if token not in made:
+            if token not in self._made:
                 return edge[::-1]
-            token, rank = made[token][side], made[token][2]
+            token, rank = self._made[token][side], self._made[token][2]
 
     def _may_follow(self, left: int, right: int) -> bool:
         """Whether no merge joins the two tokens' bytes while they are built."""
-        a, b = self._right_edge[left], self._left_edge[right]
+        a, b = self._edge(left, 1), self._edge(right, 0)
         i = j = 0
         while True:
             (x, x_ends), (y, y_ends) = a[i], b[j]
@@ -99,65 +97,70 @@ class BytePairEncoder:
             else:
                 j += 1
 
-    def _follows(self, left: int, right: int) -> bool:
-        known = self._fits.get((left, right))
-        if known is None:
-            if len(self._fits) >= _CACHED:
-                self._fits.clear()
-            known = self._fits[left, right] = self._may_follow(left, right)
-        return known
+    def _follows(self, pair: int) -> bool:
+        """Whether the right token of a pair not yet remembered may follow the left one."""
+        if len(self._fits) >= _PAIRS:
+            self._fits.clear()
+        fits = self._fits[pair] = self._may_follow(pair >> 32, pair & 0xFFFFFFFF)
+        return fits
 
     def forget(self) -> None:
         """Free the memory of remembered words."""
-        self._known, self._older, self._fits = {}, {}, {}
+        self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+        self._fits: dict[int, bool] = {}
 
-    def encode_piece(self, piece: bytes) -> tuple[int, ...]:
-        """Ids of a text that the vocabulary does not split further before merging."""
+    def _encode_piece(self, piece: bytes) -> bytes:
+        """Ids of a text that the vocabulary does not split further before merging, four bytes each."""
         whole = self._ids.get(piece)
         if whole is not None:
-            return (whole,)
+            return whole.to_bytes(4, sys.byteorder)
         last = [-1] * (len(piece) + 1)
+        known = self._fits.get
         for end, (length, token) in self._endings.iter(piece.decode("latin-1")):
             end += 1
-            start = end - length
-            if last[end] < 0 and (not start or last[start] >= 0 and self._follows(last[start], token)):
-                last[end] = token
+            if last[end] < 0:
+                start = end - length
+                before = last[start]
+                if not start or before >= 0 and (
+                        self._follows(pair) if (fits := known(pair := before << 32 | token)) is None else fits):
+                    last[end] = token
         ids, end = [], len(piece)
         while end:
             ids.append(last[end])
             end -= len(self._bytes[last[end]])
-        return tuple(reversed(ids))
+        return array("I", reversed(ids)).tobytes()
 
-    def _remember(self, word: str, ids: list[int]) -> None:
-        if len(self._known) >= _CACHED:
+    def _remember(self, word: str, ids: bytes) -> None:
+        if len(self._known) >= _WORDS:
             self._known, self._older = {}, self._known
         self._known[word] = ids
 
-    def _encode_word(self, word: str) -> list[int]:
+    def _encode_word(self, word: str) -> bytes:
         """Ids of a text that starts where a piece does, mostly a space and a word."""
         ids = self._older.get(word)
         if ids is None:
-            ids = []
+            ids = b""
             for piece in self._pieces.findall(word):
                 found = self._known.get(piece)
                 if found is None:
-                    found = self.encode_piece(piece.encode())
+                    found = self._encode_piece(piece.encode())
                     if len(piece) < 32:
                         self._remember(piece, found)
                 ids += found
         return ids
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Ids of a text."""
-        ids: list[int] = []
+        ids = []
         for k, part in enumerate(self._split.split(text) if self._split else [text]):
             if k % 2:
-                ids.append(self._special[part])
+                ids.append(self._special[part].to_bytes(4, sys.byteorder))
             elif part:
-                ids += self._encode_words(part)
-        return ids
+                ids.append(self._encode_words(part))
+        return np.frombuffer(b"".join(ids), np.uint32)
 
-    def _encode_words(self, text: str) -> list[int]:
+    def _encode_words(self, text: str) -> bytes:
         """Look words up with the space before them: a piece always ends where a space follows other text."""
         words = [text] if "\0" in text else text.replace(" ", "\0 ").split("\0")
         found = list(map(self._known.get, words))
@@ -166,11 +169,11 @@ class BytePairEncoder:
             try:
                 at = end = found.index(None, at + 1)
             except ValueError:
-                return list(chain.from_iterable(found))
+                return b"".join(found)
             while end + 1 < len(words) and (not words[end] or words[end][-1].isspace()):
                 end += 1
             word = "".join(words[at:end + 1])
-            found[at:end + 1] = [self._encode_word(word)] + [[]] * (end - at)
+            found[at:end + 1] = [self._encode_word(word)] + [b""] * (end - at)
             if end == at and len(word) < 32 and not word[-1:].isspace():
                 self._remember(word, found[at])
 
@@ -178,10 +181,6 @@ class BytePairEncoder:
         """The text of ids, special tokens included."""
         return b"".join(map(self._bytes.__getitem__, ids)).decode("utf-8", "replace")
 
-    def number_text(self, ids: list[int]) -> str:
-        """The ids in decimal, joined by commas."""
-        return ",".join(map(self._numbers.__getitem__, ids))
-
 
 _encoders: dict[str, BytePairEncoder] = {}
 
@@ -199,7 +198,9 @@ def encode_documents(documents: DataFrame, path: str) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text"):
                 ids = [encoder(path).encode(text or "") for text in part.column("text").to_pylist()]
-                yield with_columns(part, ids=pa.array(ids, pa.list_(pa.int32())))
+                bounds = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                flat = np.concatenate(ids).astype(np.int32)
+                yield with_columns(part, ids=pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat)))
         encoder(path).forget()
 
     kept = documents.select([F.col(f"`{c}`") for c in documents.columns if c != "ids"])
@@ -222,8 +223,8 @@ def check_tokens(documents: DataFrame, path: str) -> DataFrame:
             for part in slices(batch, "text"):
                 rows = []
                 for text in part.column("text").to_pylist():
-                    ids = bpe.encode(text or "")
-                    rows.append((len(ids), digest(bpe.number_text(ids)), digest(bpe.decode(ids))))
+                    ids = bpe.encode(text or "").tolist()
+                    rows.append((len(ids), digest(",".join(map(str, ids))), digest(bpe.decode(ids))))
                 counts, encoded, decoded = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(encoded), pa.array(decoded)],

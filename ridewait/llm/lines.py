@@ -109,8 +109,7 @@ def drop_repeated_lines(documents: DataFrame, repeated_words: int = 50) -> DataF
     ``n_chars`` is set to the new length.  Null and empty texts stay as they
     are, and so do rows with a null doc_id.
     """
-    version = F.xxhash64("text")
-    numbered = documents.select(F.col("doc_id").cast("long").alias("doc_id"), version.alias("version"), "text")
+    numbered = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"), "text")
     lines = stored(numbered.where("doc_id IS NOT NULL").mapInArrow(
         _sort_lines, "doc_id long, version long, line int, words long, templates array<long>, fresh array<long>"),
         "line-templates")
@@ -122,13 +121,13 @@ def drop_repeated_lines(documents: DataFrame, repeated_words: int = 50) -> DataF
                .join(recurring, "template").where("home < doc_id")
                .groupBy("doc_id", "version").agg(F.collect_set("line").alias("gone"))
                .select(F.col("doc_id").alias("gone_id"), F.col("version").alias("gone_version"), "gone"))
-    every = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(every) - 1), "gone")
-    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(
+    every = F.split(documents["text"], "\n")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(every) - 1), dropped["gone"])
+    text = F.when(dropped["gone"].isNull(), documents["text"]).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get(every, i)), "\n"))
-    cleaned = documents.join(dropped, (documents["doc_id"] == F.col("gone_id")) & (version == F.col("gone_version")), "left")
+    cleaned = documents.join(dropped, (documents["doc_id"] == dropped["gone_id"]) & (F.xxhash64(documents["text"]) == dropped["gone_version"]), "left")
     columns = [text.alias("text") if c == "text" else documents[f"`{c}`"] for c in documents.columns if c != "dropped_lines"]
-    result = cleaned.select(*columns, F.coalesce(F.size("gone"), F.lit(0)).alias("dropped_lines"))
+    result = cleaned.select(*columns, F.coalesce(F.size(dropped["gone"]), F.lit(0)).alias("dropped_lines"))
     if "n_chars" in documents.columns:
         result = result.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return result

@@ -27,7 +27,7 @@ from ridewait.llm.words import PUNCTUATION, hash_words, shingles, slices, with_c
 
 _COUNTERS = 1 << 18
 _SMOOTHING = 0.1  # raw counts mixed into the target model, per counter
-_PASSAGE = 1000  # features that every document stands for
+_PASSAGE = 30  # features that every document stands for; more would leave no chance to texts just below the others
 _SHORT = 50  # features by which short texts are drawn towards weight 0
 _BINS = 4096
 _HOLDERS = 1 << 20  # counters of documents that hold a word, two for each word
@@ -129,7 +129,7 @@ def without_toxic(documents: DataFrame, known: DataFrame, care: float) -> DataFr
     """``documents`` without those that hold a word as telling as the labelled toxic ones do."""
     def labelled(condition: str) -> DataFrame:
         chosen = known.where(condition).select("labelled").distinct()
-        return documents.join(F.broadcast(chosen), documents["doc_id"] == F.col("labelled"), "left_semi")
+        return documents.join(F.broadcast(chosen), documents["doc_id"] == chosen["labelled"], "left_semi")
 
     toxic, clean = (count_hashes(labelled(f"{label} AND place % 2 = 0"), "text", _HOLDERS, _held).astype(np.int32)
                     for label in ("NOT polite", "polite"))
@@ -185,7 +185,7 @@ def resample(documents: DataFrame, labels: DataFrame, k: int | None = None, samp
              .orderBy("place", "labelled").limit(sample))
     known = stored(known, "quality-labels")
     target = known.where("good AND polite AND place % 2 = 0").select("labelled").distinct()
-    texts = documents.join(F.broadcast(target), documents["doc_id"] == F.col("labelled"), "left_semi")
+    texts = documents.join(F.broadcast(target), documents["doc_id"] == target["labelled"], "left_semi")
     ratio = _log_ratio(count_hashes(texts, "text", _COUNTERS, _features),
                        count_hashes(documents, "text", _COUNTERS, _features))
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from ridewait.llm import bpe
 from ridewait.llm.bpe import check_tokens, encode_documents, encoder
 from ridewait.llm.hamming import nearest_codes
 from ridewait.llm.main_text import best_region, learn_weights, main_text
@@ -44,6 +45,16 @@ def test_bpe_equals_the_tokenizers_library(spark):
         assert found[i].decoded_sha256 == hashlib.sha256(decoded.encode()).hexdigest()
 
 
+def test_bpe_remembers_a_bounded_number_of_words(monkeypatch):
+    path = tokenizer_file("byte_bpe_50k.json")
+    monkeypatch.setattr(bpe, "_WORDS", 50)
+    monkeypatch.setattr(bpe, "_PAIRS", 40)
+    one, library = bpe.BytePairEncoder(path), Tokenizer.from_file(path)
+    for text in odd_texts()[1:]:
+        assert one.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+        assert max(len(one._known), len(one._older)) <= 50 and len(one._fits) <= 40
+
+
 def test_token_files_equal_the_tokenizers_library(spark, tmp_path):
     path, texts = tokenizer_file("word_bpe_49k.json"), odd_texts()
     library = Tokenizer.from_file(path)

@@ -123,6 +123,29 @@ def test_good_documents_are_drawn(spark):
     assert resample(docs, labels, k=50).count() == 50
 
 
+def test_draws_follow_weights_and_chance(spark):
+    # Made-up texts of which a growing share of words is out of place.
+    texts = [(i, " ".join(w[::-1] if n % 40 < i // 10 else w for n, w in enumerate(prose(i, 200).split()))) for i in range(400)]
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i, int(i < 200), 0) for i in range(0, 400, 3)], "doc_id long, quality int, toxic int")
+    every = {r.doc_id: r for r in resample(docs, labels, k=400).collect()}
+    drawn = {r.doc_id for r in resample(docs, labels, k=150).collect()}
+    assert len(every) == 400 and drawn == set(sorted(every, key=lambda i: -every[i].draw)[:150])
+    assert drawn != set(sorted(every, key=lambda i: -every[i].log_weight)[:150])
+    assert drawn != {r.doc_id for r in resample(docs, labels, k=150, seed=3).collect()}
+    assert sum(i < 200 for i in drawn) > 120
+
+
+def test_columns_with_names_used_inside(spark):
+    extra = ["gone", "gone_id", "gone_version", "labelled", "good", "place", "draw", "home", "version", "line", "n", "ids"]
+    docs = documents(spark, [(i, f"{prose(i)}\n{prose(7, 60)}") for i in range(20)] + odd_rows())
+    wide = docs.select("*", *(F.lit(name).alias(name) for name in extra))
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(20)], "doc_id long, quality int, toxic int")
+    cleaned = drop_repeated_lines(wide)
+    assert cleaned.columns[:-1] == wide.columns and cleaned.agg(F.sum("dropped_lines")).first()[0] == 19
+    assert resample(wide, labels, k=5).select("labelled", "good").distinct().collect() == [("labelled", "good")]
+
+
 def test_long_documents_with_a_single_insult_are_left_out(spark):
     # The insults are put into made-up prose for this test.
     rows = []
