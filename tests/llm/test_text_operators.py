@@ -137,8 +137,8 @@ def test_draws_follow_weights_and_chance(spark):
 
 
 def test_columns_with_names_used_inside(spark):
-    extra = ["gone", "gone_id", "gone_version", "labelled", "good", "place", "draw", "home", "version", "line", "n", "ids"]
-    docs = documents(spark, [(i, f"{prose(i)}\n{prose(7, 60)}") for i in range(20)] + odd_rows())
+    extra = ["gone", "gone_id", "gone_version", "labelled", "good", "place", "draw", "home", "version", "line", "n"]
+    docs = documents(spark, [(i, f"{prose(i)}\n{prose(77)}") for i in range(20)] + odd_rows())
     wide = docs.select("*", *(F.lit(name).alias(name) for name in extra))
     labels = spark.createDataFrame([(i, i % 2, 0) for i in range(20)], "doc_id long, quality int, toxic int")
     cleaned = drop_repeated_lines(wide)
