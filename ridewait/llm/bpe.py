@@ -70,20 +70,22 @@ class BytePairEncoder:
         for token, i in self._ids.items():
             self._endings.add_word(token.decode("latin-1"), (len(token), i))
         self._endings.make_automaton()
+        self._numbers = {i: str(i) for i in self._bytes}
         self.forget()
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """Parts that end (side 1) or begin (side 0) a token, from its single byte up, with the rank that ends each."""
-        edge, rank = [], float("inf")
+        at, edge, rank = (token, side), [], float("inf")
         while True:
             edge.append((token, rank))
             if token not in self._made:
-                return edge[::-1]
+                self._edges[at] = edge[::-1]
+                return self._edges[at]
             token, rank = self._made[token][side], self._made[token][2]
 
     def _may_follow(self, left: int, right: int) -> bool:
         """Whether no merge joins the two tokens' bytes while they are built."""
-        a, b = self._edge(left, 1), self._edge(right, 0)
+        a, b = (self._edges.get(part) or self._edge(*part) for part in ((left, 1), (right, 0)))
         i = j = 0
         while True:
             (x, x_ends), (y, y_ends) = a[i], b[j]
@@ -109,6 +111,7 @@ class BytePairEncoder:
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
         self._fits: dict[int, bool] = {}
+        self._edges: dict[tuple[int, int], list[tuple[int, float]]] = {}
 
     def _encode_piece(self, piece: bytes) -> bytes:
         """Ids of a text that the vocabulary does not split further before merging, four bytes each."""
@@ -136,20 +139,6 @@ class BytePairEncoder:
             self._known, self._older = {}, self._known
         self._known[word] = ids
 
-    def _encode_word(self, word: str) -> bytes:
-        """Ids of a text that starts where a piece does, mostly a space and a word."""
-        ids = self._older.get(word)
-        if ids is None:
-            ids = b""
-            for piece in self._pieces.findall(word):
-                found = self._known.get(piece)
-                if found is None:
-                    found = self._encode_piece(piece.encode())
-                    if len(piece) < 32:
-                        self._remember(piece, found)
-                ids += found
-        return ids
-
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text."""
         ids = []
@@ -157,30 +146,32 @@ class BytePairEncoder:
             if k % 2:
                 ids.append(self._special[part].to_bytes(4, sys.byteorder))
             elif part:
-                ids.append(self._encode_words(part))
+                ids.append(self._encode_pieces(part))
         return np.frombuffer(b"".join(ids), np.uint32)
 
-    def _encode_words(self, text: str) -> bytes:
-        """Look words up with the space before them: a piece always ends where a space follows other text."""
-        words = [text] if "\0" in text else text.replace(" ", "\0 ").split("\0")
-        found = list(map(self._known.get, words))
+    def _encode_pieces(self, text: str) -> bytes:
+        """Ids of a text without special tokens: each piece that isn't remembered is encoded once."""
+        pieces = self._pieces.findall(text)
+        found = list(map(self._known.get, pieces))
         at = -1
         while True:
             try:
-                at = end = found.index(None, at + 1)
+                at = found.index(None, at + 1)
             except ValueError:
                 return b"".join(found)
-            while end + 1 < len(words) and (not words[end] or words[end][-1].isspace()):
-                end += 1
-            word = "".join(words[at:end + 1])
-            found[at:end + 1] = [self._encode_word(word)] + [b""] * (end - at)
-            if end == at and len(word) < 32 and not word[-1:].isspace():
-                self._remember(word, found[at])
+            piece = pieces[at]
+            found[at] = self._known.get(piece) or self._older.get(piece) or self._encode_piece(piece.encode())
+            if len(piece) < 32:
+                self._remember(piece, found[at])
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids, special tokens included."""
         return b"".join(map(self._bytes.__getitem__, ids)).decode("utf-8", "replace")
 
+    def number_text(self, ids: list[int]) -> str:
+        """The ids in decimal, joined by commas."""
+        return ",".join(map(self._numbers.__getitem__, ids))
+
 
 _encoders: dict[str, BytePairEncoder] = {}
 
@@ -224,7 +215,7 @@ def check_tokens(documents: DataFrame, path: str) -> DataFrame:
                 rows = []
                 for text in part.column("text").to_pylist():
                     ids = bpe.encode(text or "").tolist()
-                    rows.append((len(ids), digest(",".join(map(str, ids))), digest(bpe.decode(ids))))
+                    rows.append((len(ids), digest(bpe.number_text(ids)), digest(bpe.decode(ids))))
                 counts, encoded, decoded = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(encoded), pa.array(decoded)],

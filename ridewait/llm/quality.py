@@ -13,7 +13,7 @@ hold most often compared to the others.  They are never drawn.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -44,8 +44,8 @@ def _log_ratio(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
     return np.log((target + smoothing * raw_share) / (target.sum() + smoothing) / raw_share)
 
 
-def weigh(documents: DataFrame, ratio: np.ndarray) -> DataFrame:
-    """``documents`` with a column ``log_weight``; texts without words weigh 0.
+def weigh(documents: DataFrame, ratio: np.ndarray, allowed: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """``documents`` whose texts are ``allowed``, with a column ``log_weight``; texts without words weigh 0.
 
     The weight is the mean log ratio of a text's words and word pairs, as of a
     passage of fixed length, so neither long nor short texts are favoured.
@@ -53,6 +53,9 @@ def weigh(documents: DataFrame, ratio: np.ndarray) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
+                part = part.filter(pa.array(allowed(part.column("text"))))
+                if not len(part):
+                    continue
                 words = hash_words(part.column("text"))
                 pairs, owners = shingles(words, 2)
                 counts = np.diff(words.first)
@@ -125,8 +128,8 @@ def kth_largest(values: DataFrame, column: str, k: int) -> float:
             k -= row["count"]
 
 
-def without_toxic(documents: DataFrame, known: DataFrame, care: float) -> DataFrame:
-    """``documents`` without those that hold a word as telling as the labelled toxic ones do."""
+def polite_texts(documents: DataFrame, known: DataFrame, care: float) -> Callable[[pa.Array], np.ndarray]:
+    """A test whether texts hold no word as telling as the labelled toxic ``documents`` do."""
     def labelled(condition: str) -> DataFrame:
         chosen = known.where(condition).select("labelled").distinct()
         return documents.join(F.broadcast(chosen), documents["doc_id"] == chosen["labelled"], "left_semi")
@@ -144,15 +147,7 @@ def without_toxic(documents: DataFrame, known: DataFrame, care: float) -> DataFr
               .mapInArrow(rate, "doc_id long, toxicity double")
               .join(F.broadcast(known), F.col("doc_id") == F.col("labelled")).select("toxicity", "polite").toPandas())
     limit = -_cut(-tested["toxicity"].to_numpy(float), tested["polite"].to_numpy(bool), care)
-    if limit == np.inf:
-        return documents
-
-    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                yield part.filter(pa.array(_toxicity(part.column("text"), toxic, clean) <= limit))
-
-    return documents.mapInArrow(select, documents.schema)
+    return lambda texts: _toxicity(texts, toxic, clean) <= limit
 
 
 def resample(documents: DataFrame, labels: DataFrame, k: int | None = None, sample: int = 40_000,
@@ -190,7 +185,7 @@ def resample(documents: DataFrame, labels: DataFrame, k: int | None = None, samp
                        count_hashes(documents, "text", _COUNTERS, _features))
 
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed + 1)), 11) + 0.5) / float(1 << 53)
-    weighed = weigh(without_toxic(documents, known, care), ratio).withColumn(
+    weighed = weigh(documents, ratio, polite_texts(documents, known, care)).withColumn(
         "draw", F.col("log_weight") - F.log(-F.log(uniform)))
     weights = stored(weighed.select("doc_id", "log_weight", "draw"), "quality-weights")
     if k is None:
