@@ -8,18 +8,18 @@ from ridewait.config import SERVICE_GRID
 from ridewait.functions.grid import grid_zone
 from ridewait.functions.timebuckets import second_of_day, time_bucket
 from ridewait.jobs.common import archive
-from ridewait.operators.backfill import uncounted_waits
 from ridewait.operators.backfill import backfill_samples as expand_samples
 from ridewait.operators.stats import eta_stats
 from ridewait.operators.validate import (
     clean_messages, rejected_messages, repeated_rows, valid_messages,
 )
 from ridewait.plans import history, profile
+from ridewait.plans.incremental import build_typical_day, read_uncounted_pickups
 from ridewait.plans.typical import (
     PICKUP_COLUMNS, archive_pickups, bucket_pickups, serving_hashes, typical_day_from_archive, typical_week,
 )
 from ridewait.session import table_root
-from ridewait.sinks.snapshots import read_latest, write_snapshot
+from ridewait.sinks.snapshots import write_snapshot
 
 # The instant and day the archive replays default to (inside the archive's week).
 AS_OF = "2025-03-05 12:00:00"
@@ -46,17 +46,16 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def typical_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the typical day, store it and its serving hashes, return the table.
 
-    The table and the hashes become the newest snapshots of their stable
-    tables below the shared folder, replacing the previous ones for readers;
-    the hashes are shaped from the stored table, not recomputed.  Pickups
-    whose wait is NaN or infinite give no samples and become the newest
-    snapshot of ``typical_day_rejects``.
+    The pickups are read and de-duplicated once and stored with the typical day
+    (see :mod:`ridewait.plans.incremental`), so later days can be folded in.
+    Pickups whose wait gives no number of samples become the newest snapshot of
+    ``typical_day_rejects``, the hashes that of ``typical_day_serving``.
     """
-    table = write_snapshot(typical_day_from_archive(archive(spark, data_dir)), table_root(spark, "typical_day"))
-    stored = spark.read.parquet(table)
+    root = table_root(spark, "typical_day")
+    pickups = archive_pickups(archive(spark, data_dir), PICKUP_COLUMNS)
+    stored = build_typical_day(spark, pickups.withColumn("pickup_key", F.col("seq").cast("string")), root)
     write_snapshot(serving_hashes(stored), table_root(spark, "typical_day_serving"))
-    pickups = bucket_pickups(archive_pickups(archive(spark, data_dir), PICKUP_COLUMNS))
-    write_snapshot(uncounted_waits(pickups), table_root(spark, "typical_day_rejects"))
+    write_snapshot(read_uncounted_pickups(spark, root), table_root(spark, "typical_day_rejects"))
     return stored
 
 
@@ -262,8 +261,3 @@ def service_deviation_by_minute(spark: SparkSession, data_dir: str, day: str = R
     """Each minute of ``day`` per zone against the typical day: differences and a better/worse label."""
     return history.service_deviation_by_minute(zone_stats_by_minute(spark, data_dir, day),
                                                typical_day_table(spark, data_dir))
-
-
-def stored_typical_day(spark: SparkSession, root: str) -> DataFrame:
-    """The newest stored typical day under a table root."""
-    return read_latest(spark, root)

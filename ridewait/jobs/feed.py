@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from ridewait.jobs.common import archive, feed
+from ridewait.jobs.archive import typical_day_job
+from ridewait.jobs.common import feed
 from ridewait.operators.lines import classify_lines, rejected_lines
 from ridewait.plans import feed as plan
-from ridewait.plans.incremental import fold_into_typical, build_cell_store
-from ridewait.plans.typical import archive_pickups, bucket_pickups, typical_day
-from ridewait.session import run_dir
+from ridewait.plans.incremental import fold_into_typical
+from ridewait.plans.typical import bucket_pickups, typical_day
+from ridewait.session import run_dir, table_root
 from ridewait.sinks.snapshots import write_snapshot
 
 JSON_SCHEMA = T.StructType([T.StructField(n, T.StringType())
@@ -60,8 +61,6 @@ def typical_day_from_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def typical_day_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the archive's typical day, then fold the topic's day of pickups in."""
-    root = run_dir(spark, "typical_incremental")
-    stored = archive_pickups(archive(spark, data_dir)).withColumn("pickup_key", F.col("seq").cast("string"))
-    build_cell_store(spark, stored, root)
-    return fold_into_typical(spark, plan.feed_pickups(feed(spark, data_dir)), root)
+    """Fold the topic's day of pickups into the typical day that the archive job stored."""
+    typical_day_job(spark, data_dir)
+    return fold_into_typical(spark, plan.feed_pickups(feed(spark, data_dir)), table_root(spark, "typical_day"))

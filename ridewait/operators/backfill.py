@@ -13,16 +13,21 @@ from pyspark.sql import DataFrame, functions as F
 from ridewait.config import SECONDS_PER_DAY, check_period
 
 
+# Nobody waits a century; a longer wait is a broken value, and its samples could not be counted out.
+LONGEST_WAIT_S = 36_525.0 * SECONDS_PER_DAY
+
+
 def whole_periods(wait: str, period_s: int):
-    """``floor(wait / period)``; null for waits that are NaN or infinite (see :func:`uncounted_waits`)."""
+    """``floor(wait / period)``; null for waits that give no number of samples (see :func:`uncounted_waits`)."""
     w = F.col(wait)
-    return F.when(F.abs(w) < F.lit(float("inf")), F.floor(w / F.lit(float(period_s))))
+    return F.when(F.abs(w) <= F.lit(LONGEST_WAIT_S), F.floor(w / F.lit(float(period_s))))
 
 
 def uncounted_waits(pickups: DataFrame, wait: str = "wait_s") -> DataFrame:
     """Pickups whose wait names no number of samples, with the ``reason``."""
     w = F.col(wait)
-    reason = F.when(F.isnan(w), F.lit("nan_wait")).when(F.abs(w) == F.lit(float("inf")), F.lit("infinite_wait"))
+    reason = F.when(F.isnan(w), F.lit("nan_wait")).when(F.abs(w) == F.lit(float("inf")), F.lit("infinite_wait")) \
+        .when(w > F.lit(LONGEST_WAIT_S), F.lit("wait_over_a_century"))
     return pickups.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 

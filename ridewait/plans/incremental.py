@@ -1,30 +1,38 @@
-"""Keep the typical day up to date by folding in new pickups.
-
-The stored state is mergeable: besides the statistics, the store keeps the
-per-cell histogram of remaining waits (``time_bucket, zone, eta_s, samples``;
-ETAs are whole periods, so a cell has few distinct values) and the keys of
-the pickups already folded in.  Adding pickups:
-
-1. drops pickups whose key was folded in before, so adding the same day
-   twice changes nothing;
-2. turns the rest into a histogram delta and finds the cells it touches;
-3. merges the delta into the histograms of those cells only and
-   recomputes their statistics (exact weighted percentile);
-4. carries every untouched cell over unchanged, and writes the new store as
-   a snapshot.
-
-The result equals a full rebuild over all pickups ever folded in.
+"""A stored typical day that new pickups can be folded into.
+
+The store is a set of tables that grow by changes:
+
+* ``pickups`` – every pickup inside the grid that was folded in, with its key, by day;
+* ``histogram`` – per cell and remaining wait (whole periods, so few values) the
+  number of samples that a change added;
+* ``cells`` – the statistics of the cells that a change touched.
+
+A fold writes only the new pickups, their samples and the cells that gain some;
+rows of all other cells stay in the files they are in.  The tables of one fold
+become current together: the last thing written is a new *version*, the list of
+the folders that make up every table.  A fold that breaks off before that leaves
+folders that no version names, so running it again gives what it would have
+given at first.  Pickups that are in the store already are left out, so folding
+a day in twice changes nothing, and the result equals a rebuild over all pickups.
+
+One writer at a time may extend a store; readers may read at any time.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ridewait.operators.backfill import weighted_samples
+from ridewait.operators.backfill import uncounted_waits, weighted_samples
 from ridewait.operators.stats import eta_stats
 from ridewait.plans.typical import CELL_KEYS, bucket_pickups
 from ridewait.sinks.snapshots import read_latest, write_snapshot
 
+# Changes after which a fold writes the histogram and the cells whole again, so
+# that reading a store does not slow down with its age.
+MERGE_AFTER = 30
+
+STATS = ["n", "avg_eta", "p90_eta"]
+
 
 def cell_histogram(bucketed: DataFrame, period_s: int = 60) -> DataFrame:
     """Per cell, the number of samples of each ETA value."""
@@ -37,42 +45,82 @@ def stats_from_histogram(hist: DataFrame) -> DataFrame:
     return eta_stats(hist, CELL_KEYS, weight="samples")
 
 
-def build_cell_store(spark: SparkSession, pickups: DataFrame, root: str, period_s: int = 60,
-                     source: str = "log") -> DataFrame:
-    """Store histograms, statistics and folded keys of archive-shaped ``pickups``.
+def _version(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    """The folders of every table in the current version, oldest first."""
+    folders: dict[str, list[str]] = {}
+    for row in read_latest(spark, f"{root}/versions").orderBy("place").collect():
+        folders.setdefault(row.table, []).append(row.folder)
+    return folders
+
+
+def _publish(spark: SparkSession, root: str, folders: dict[str, list[str]]) -> None:
+    """Make ``folders`` the current version of all tables at once."""
+    rows = [(table, place, folder) for table, paths in folders.items() for place, folder in enumerate(paths)]
+    write_snapshot(spark.createDataFrame(rows, "table string, place int, folder string").coalesce(1), f"{root}/versions")
+
+
+def _newest_cells(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """Of each cell the row of its last change."""
+    rows = spark.read.parquet(*folders)
+    newest = F.max_by(F.struct(*STATS), "change").alias("stats")
+    return rows.groupBy(*CELL_KEYS).agg(newest).select(*CELL_KEYS, "stats.*")
+
+
+def read_typical_day(spark: SparkSession, root: str) -> DataFrame:
+    """The typical day in the current version of the store at ``root``."""
+    folders = _version(spark, root)["cells"]
+    return spark.read.parquet(*folders).drop("change") if len(folders) == 1 else _newest_cells(spark, folders)
+
+
+def read_uncounted_pickups(spark: SparkSession, root: str) -> DataFrame:
+    """Stored pickups whose wait names no number of samples, with the ``reason``."""
+    return uncounted_waits(spark.read.parquet(*_version(spark, root)["pickups"]))
+
+
+def _keyed(pickups: DataFrame, period_s: int, source: str) -> DataFrame:
+    """Pickups inside the grid, once for each key, with their day."""
+    keyed = pickups.withColumn("pickup_key", F.concat(F.lit(f"{source}:"), F.col("pickup_key")))
+    return (bucket_pickups(keyed, period_s, keep=("pickup_key", "ts")).dropDuplicates(["pickup_key"])
+            .withColumn("day", F.to_date("ts")).drop("ts"))
+
+
+def build_typical_day(spark: SparkSession, pickups: DataFrame, root: str, period_s: int = 60,
+                      source: str = "log") -> DataFrame:
+    """Replace the store at ``root`` by the typical day of archive-shaped ``pickups``.
 
     ``pickups`` carry a ``pickup_key`` that names each pickup uniquely within
-    ``source``.  Returns the stored statistics.
+    ``source``.  They are read once: statistics and rejects come from the
+    stored rows.  Returns the typical day.
     """
-    keyed = pickups.withColumn("pickup_key", F.concat(F.lit(f"{source}:"), F.col("pickup_key")))
-    bucketed = bucket_pickups(keyed, period_s, keep=("pickup_key",)).dropDuplicates(["pickup_key"])
-    hist_path = write_snapshot(cell_histogram(bucketed, period_s), f"{root}/hist")
-    stats_path = write_snapshot(stats_from_histogram(spark.read.parquet(hist_path)), f"{root}/stats")
-    write_snapshot(bucketed.select("pickup_key").distinct(), f"{root}/keys")
-    return spark.read.parquet(stats_path)
+    stored = write_snapshot(_keyed(pickups, period_s, source), f"{root}/pickups")
+    histogram = write_snapshot(cell_histogram(spark.read.parquet(stored), period_s), f"{root}/histogram")
+    cells = stats_from_histogram(spark.read.parquet(histogram)).withColumn("change", F.lit(0))
+    _publish(spark, root, {"pickups": [stored], "histogram": [histogram], "cells": [write_snapshot(cells, f"{root}/cells")]})
+    return read_typical_day(spark, root)
 
 
 def fold_into_typical(spark: SparkSession, pickups: DataFrame, root: str, period_s: int = 60,
-                      source: str = "feed") -> DataFrame:
-    """Fold archive-shaped ``pickups`` with a ``pickup_key`` into the store at ``root``."""
-    keys = read_latest(spark, f"{root}/keys")
-    keyed = pickups.withColumn("pickup_key", F.concat(F.lit(f"{source}:"), F.col("pickup_key")))
-    # Stage the new pickups once; the delta, the touched cells and the key
-    # list all read the staged rows instead of recomputing the input.
-    staged = write_snapshot(bucket_pickups(keyed, period_s, keep=("pickup_key",))
-                            .dropDuplicates(["pickup_key"])
-                            .join(keys, on="pickup_key", how="left_anti"), f"{root}/staged")
-    fresh = spark.read.parquet(staged)
-    delta = cell_histogram(fresh, period_s)
-    touched = delta.select(*CELL_KEYS).distinct()
-    old_hist = read_latest(spark, f"{root}/hist")
-    old_stats = read_latest(spark, f"{root}/stats")
-    merged = (old_hist.join(touched, on=CELL_KEYS, how="left_semi").unionByName(delta)
-              .groupBy(*CELL_KEYS, "eta_s").agg(F.sum("samples").cast("bigint").alias("samples")))
-    hist = old_hist.join(touched, on=CELL_KEYS, how="left_anti").unionByName(merged)
-    stats = (old_stats.join(touched, on=CELL_KEYS, how="left_anti")
-             .unionByName(stats_from_histogram(merged)))
-    write_snapshot(hist, f"{root}/hist")
-    stats_path = write_snapshot(stats, f"{root}/stats")
-    write_snapshot(keys.unionByName(fresh.select("pickup_key")).distinct(), f"{root}/keys")
-    return spark.read.parquet(stats_path)
+                      source: str = "feed", merge_after: int = MERGE_AFTER) -> DataFrame:
+    """Fold archive-shaped ``pickups`` with a ``pickup_key`` into the store at ``root``; return the typical day."""
+    folders = _version(spark, root)
+    incoming = spark.read.parquet(write_snapshot(_keyed(pickups, period_s, source), f"{root}/incoming"))
+    first, last = incoming.agg(F.min("day"), F.max("day")).first()
+    # A pickup's key names its time, so only stored pickups of the same days can be the same.
+    known = spark.read.parquet(*folders["pickups"]).where(F.col("day").between(F.lit(first), F.lit(last)))
+    fresh = write_snapshot(incoming.join(known.select("pickup_key"), "pickup_key", "left_anti"), f"{root}/pickups")
+
+    added = write_snapshot(cell_histogram(spark.read.parquet(fresh), period_s), f"{root}/histogram")
+    histogram = spark.read.parquet(*folders["histogram"], added)
+    touched = spark.read.parquet(added).select(*CELL_KEYS).distinct()
+    merged = (histogram.join(touched, CELL_KEYS, "left_semi")
+              .groupBy(*CELL_KEYS, "eta_s").agg(F.sum("samples").alias("samples")))
+    change = len(folders["cells"])
+    cells = write_snapshot(stats_from_histogram(merged).withColumn("change", F.lit(change)), f"{root}/cells")
+    new = {"pickups": [*folders["pickups"], fresh], "histogram": [*folders["histogram"], added],
+           "cells": [*folders["cells"], cells]}
+    if change >= merge_after:
+        whole = histogram.groupBy(*CELL_KEYS, "eta_s").agg(F.sum("samples").alias("samples"))
+        newest = _newest_cells(spark, new["cells"]).withColumn("change", F.lit(0))
+        new |= {"histogram": [write_snapshot(whole, f"{root}/histogram")], "cells": [write_snapshot(newest, f"{root}/cells")]}
+    _publish(spark, root, new)
+    return read_typical_day(spark, root)

@@ -109,8 +109,9 @@ def test_weekday_of_samples_crossing_midnight(spark):
 
 
 def test_long_waits_give_every_sample_and_odd_ones_are_reported(spark):
-    rows = [(1, 10, 3 * 86400.0 + 5), (2, 10, float("nan")), (3, 10, float("inf")), (4, 10, 59.0)]
+    rows = [(1, 10, 3 * 86400.0 + 5), (2, 10, float("nan")), (3, 10, float("inf")), (4, 10, 59.0), (5, 10, 1e15)]
     pickups = spark.createDataFrame(rows, "id int, time_bucket int, wait_s double")
     samples = backfill_samples(pickups, period_s=60)
     assert samples.agg({"d": "max"}).first()[0] == samples.count() == 3 * 1440
-    assert {(r.id, r.reason) for r in uncounted_waits(pickups).collect()} == {(2, "nan_wait"), (3, "infinite_wait")}
+    assert {(r.id, r.reason) for r in uncounted_waits(pickups).collect()} == {
+        (2, "nan_wait"), (3, "infinite_wait"), (5, "wait_over_a_century")}
