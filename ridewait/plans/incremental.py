@@ -32,6 +32,11 @@ from ridewait.sinks.snapshots import read_latest, write_snapshot
 MERGE_AFTER = 30
 
 STATS = ["n", "avg_eta", "p90_eta"]
+SCHEMAS = {
+    "pickups": "pickup_key string, time_bucket int, zone int, wait_s double, day date",
+    "histogram": "time_bucket int, zone int, eta_s double, samples bigint",
+    "cells": "time_bucket int, zone int, n bigint, avg_eta double, p90_eta double, change int",
+}
 
 
 def cell_histogram(bucketed: DataFrame, period_s: int = 60) -> DataFrame:
@@ -45,23 +50,28 @@ def stats_from_histogram(hist: DataFrame) -> DataFrame:
     return eta_stats(hist, CELL_KEYS, weight="samples")
 
 
+def _read(spark: SparkSession, table: str, *folders: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[table]).parquet(*folders)
+
+
 def _version(spark: SparkSession, root: str) -> dict[str, list[str]]:
     """The folders of every table in the current version, oldest first."""
     folders: dict[str, list[str]] = {}
-    for row in read_latest(spark, f"{root}/versions").orderBy("place").collect():
+    for row in sorted(read_latest(spark, f"{root}/versions").collect(), key=lambda row: row.place):
         folders.setdefault(row.table, []).append(row.folder)
     return folders
 
 
 def _publish(spark: SparkSession, root: str, folders: dict[str, list[str]]) -> None:
     """Make ``folders`` the current version of all tables at once."""
-    rows = [(table, place, folder) for table, paths in folders.items() for place, folder in enumerate(paths)]
-    write_snapshot(spark.createDataFrame(rows, "table string, place int, folder string").coalesce(1), f"{root}/versions")
+    rows = [F.struct(F.lit(table).alias("table"), F.lit(place).alias("place"), F.lit(folder).alias("folder"))
+            for table, paths in folders.items() for place, folder in enumerate(paths)]
+    write_snapshot(spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*rows))), f"{root}/versions")
 
 
 def _newest_cells(spark: SparkSession, folders: list[str]) -> DataFrame:
     """Of each cell the row of its last change."""
-    rows = spark.read.parquet(*folders)
+    rows = _read(spark, "cells", *folders)
     newest = F.max_by(F.struct(*STATS), "change").alias("stats")
     return rows.groupBy(*CELL_KEYS).agg(newest).select(*CELL_KEYS, "stats.*")
 
@@ -69,12 +79,12 @@ def _newest_cells(spark: SparkSession, folders: list[str]) -> DataFrame:
 def read_typical_day(spark: SparkSession, root: str) -> DataFrame:
     """The typical day in the current version of the store at ``root``."""
     folders = _version(spark, root)["cells"]
-    return spark.read.parquet(*folders).drop("change") if len(folders) == 1 else _newest_cells(spark, folders)
+    return _read(spark, "cells", *folders).drop("change") if len(folders) == 1 else _newest_cells(spark, folders)
 
 
 def read_uncounted_pickups(spark: SparkSession, root: str) -> DataFrame:
     """Stored pickups whose wait names no number of samples, with the ``reason``."""
-    return uncounted_waits(spark.read.parquet(*_version(spark, root)["pickups"]))
+    return uncounted_waits(_read(spark, "pickups", *_version(spark, root)["pickups"]))
 
 
 def _keyed(pickups: DataFrame, period_s: int, source: str) -> DataFrame:
@@ -93,8 +103,8 @@ def build_typical_day(spark: SparkSession, pickups: DataFrame, root: str, period
     stored rows.  Returns the typical day.
     """
     stored = write_snapshot(_keyed(pickups, period_s, source), f"{root}/pickups")
-    histogram = write_snapshot(cell_histogram(spark.read.parquet(stored), period_s), f"{root}/histogram")
-    cells = stats_from_histogram(spark.read.parquet(histogram)).withColumn("change", F.lit(0))
+    histogram = write_snapshot(cell_histogram(_read(spark, "pickups", stored), period_s), f"{root}/histogram")
+    cells = stats_from_histogram(_read(spark, "histogram", histogram)).withColumn("change", F.lit(0))
     _publish(spark, root, {"pickups": [stored], "histogram": [histogram], "cells": [write_snapshot(cells, f"{root}/cells")]})
     return read_typical_day(spark, root)
 
@@ -103,15 +113,15 @@ def fold_into_typical(spark: SparkSession, pickups: DataFrame, root: str, period
                       source: str = "feed", merge_after: int = MERGE_AFTER) -> DataFrame:
     """Fold archive-shaped ``pickups`` with a ``pickup_key`` into the store at ``root``; return the typical day."""
     folders = _version(spark, root)
-    incoming = spark.read.parquet(write_snapshot(_keyed(pickups, period_s, source), f"{root}/incoming"))
+    incoming = _read(spark, "pickups", write_snapshot(_keyed(pickups, period_s, source), f"{root}/incoming"))
     first, last = incoming.agg(F.min("day"), F.max("day")).first()
     # A pickup's key names its time, so only stored pickups of the same days can be the same.
-    known = spark.read.parquet(*folders["pickups"]).where(F.col("day").between(F.lit(first), F.lit(last)))
+    known = _read(spark, "pickups", *folders["pickups"]).where(F.col("day").between(F.lit(first), F.lit(last)))
     fresh = write_snapshot(incoming.join(known.select("pickup_key"), "pickup_key", "left_anti"), f"{root}/pickups")
 
-    added = write_snapshot(cell_histogram(spark.read.parquet(fresh), period_s), f"{root}/histogram")
-    histogram = spark.read.parquet(*folders["histogram"], added)
-    touched = spark.read.parquet(added).select(*CELL_KEYS).distinct()
+    added = write_snapshot(cell_histogram(_read(spark, "pickups", fresh), period_s), f"{root}/histogram")
+    histogram = _read(spark, "histogram", *folders["histogram"], added)
+    touched = _read(spark, "histogram", added).select(*CELL_KEYS).distinct()
     merged = (histogram.join(touched, CELL_KEYS, "left_semi")
               .groupBy(*CELL_KEYS, "eta_s").agg(F.sum("samples").alias("samples")))
     change = len(folders["cells"])
