@@ -9,18 +9,20 @@ published last.  The others replay the topic in batch form.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from ridewait.jobs.common import feed, table_path
+from ridewait.jobs.common import archive, feed, table_path
 from ridewait.jobs.archive import typical_day_table
 from ridewait.plans import feed as feed_plan
 from ridewait.plans import topic_replay
 from ridewait.plans.history import compare_to_typical
+from ridewait.plans.typical import typical_day_from_archive
 from ridewait.session import run_dir, use_utc
 from ridewait.sinks.serving import KeyValueClient
 from ridewait.sources.tables import one_file_glob, read_archive_stream, read_feed_stream
-from ridewait.streaming import live
+from ridewait.streaming import comparison, live
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -121,6 +123,24 @@ def service_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _comparison(spark, data_dir)
 
 
+def live_comparison_job(spark: SparkSession, data_dir: str, known_until: datetime = datetime(2025, 3, 9),
+                        rebuilt_at: datetime = datetime(2025, 3, 10, 12)) -> DataFrame:
+    """Every zone against the typical day after each minute of the topic.
+
+    The stream starts with the typical day of the archive before ``known_until``;
+    the one of the whole archive takes its place at ``rebuilt_at``.
+    """
+    root, rows = run_dir(spark, "live_comparison"), archive(spark, data_dir)
+    earlier = rows.where(F.col("ts") < F.lit(known_until.isoformat(" ")).cast("timestamp"))
+    comparison.publish_typical_day(typical_day_from_archive(earlier), root, datetime(1970, 1, 1))
+    comparison.publish_typical_day(typical_day_from_archive(rows), root, rebuilt_at)
+    records = read_feed_stream(spark, one_file_glob(table_path(data_dir, "feed_records")))
+    query = live.with_partitions(spark, state_partitions(spark),
+                                 lambda: comparison.start_comparison(records, root, AVAILABLE_NOW))
+    live.run_until_caught_up([query])
+    return comparison.service_labels(spark, root)
+
+
 def underserved_zones_now(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` zones where live waits most exceed the typical day now."""
     order = [F.desc("avg_diff"), F.asc("zone")]

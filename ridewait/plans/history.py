@@ -122,18 +122,20 @@ def outstanding_by_minute(messages: DataFrame, range_start: str | datetime, n_mi
             .select(F.timestamp_add("MINUTE", F.col("i"), start).alias("minute_start"), "zone", "waiting"))
 
 
-def compare_to_typical(current: DataFrame, typical: DataFrame, keys: list[str]) -> DataFrame:
+def compare_to_typical(current: DataFrame, typical: DataFrame, keys: list[str],
+                       on: tuple[str, ...] = ("time_bucket", "zone")) -> DataFrame:
     """Current minus typical per zone, labelled better, worse, same or no_baseline.
 
     ``current`` has ``keys`` (including ``time_bucket`` and ``zone``) and
     ``n, avg_eta, p90_eta``; the typical day is at most one row per bucket
-    and zone, so its size is bounded by the grid.
+    and zone, so its size is bounded by the grid.  ``on`` names the columns
+    that find a zone's typical cell.
     """
     cur = current.select(*keys, F.col("n").alias("cur_n"), F.col("avg_eta").alias("cur_avg"),
                          F.col("p90_eta").alias("cur_p90"))
-    typ = typical.select("time_bucket", "zone", F.col("n").alias("typ_n"),
+    typ = typical.select(*on, F.col("n").alias("typ_n"),
                          F.col("avg_eta").alias("typ_avg"), F.col("p90_eta").alias("typ_p90"))
-    joined = cur.join(typ, on=["time_bucket", "zone"], how="left")
+    joined = cur.join(typ, on=list(on), how="left")
     diff = F.col("cur_avg") - F.col("typ_avg")
     label = (F.when(F.col("typ_n").isNull(), F.lit("no_baseline"))
              .when(diff < 0, F.lit("better")).when(diff > 0, F.lit("worse")).otherwise(F.lit("same")))

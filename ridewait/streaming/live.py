@@ -144,7 +144,7 @@ class LiveViewSink:
             compact_changes(spark, root)
 
 
-def _with_partitions(spark: SparkSession, n: int | None, start):
+def with_partitions(spark: SparkSession, n: int | None, start):
     """Run ``start`` with ``n`` shuffle partitions; the session keeps its own setting.
 
     A streaming query copies the session settings when it starts, and its
@@ -187,7 +187,7 @@ def start_live_view(messages: DataFrame, root: str, trigger: dict | None = None,
               .foreachBatch(LiveViewSink(root, approx, compact_every, client_factory))
               .option("checkpointLocation", f"{root}/checkpoints/live")
               .trigger(**trigger))
-    queries.append(_with_partitions(messages.sparkSession, state_partitions, writer.start))
+    queries.append(with_partitions(messages.sparkSession, state_partitions, writer.start))
     return queries
 
 

@@ -152,8 +152,8 @@ def fold_rides(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -
 def newest_messages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of each input batch only the messages that can change a ride's state or the clock.
 
-    Per ride these are the newest pickup, the newest update and the newest
-    update with a zone; for the clock the rows with the latest time and the
+    Per ride (and per ``minute`` where the messages have one) these are the
+    newest pickup, the newest update and the newest update with a zone; for the clock the rows with the latest time and the
     latest minute of day.  A ride that sends most messages thus reaches the
     state function as a few rows for each input batch.
     """
@@ -164,13 +164,15 @@ def newest_messages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             return batch.column(name).to_numpy(zero_copy_only=False)
 
         rides, ts = numbers("ride_id"), numbers("ts_us")
-        order = np.lexsort((numbers("o_s"), numbers("o_r"), numbers("o_t"), rides))
+        minutes = numbers("minute") if "minute" in batch.schema.names else np.zeros(len(batch), np.int64)
+        order = np.lexsort((numbers("o_s"), numbers("o_r"), numbers("o_t"), minutes, rides))
         picked_up = numbers("is_pkp").astype(bool)
         zoned = batch.column("zone").is_valid().to_numpy(zero_copy_only=False)
         kept = {int(ts.argmax()), int((ts // MICROS_PER_MINUTE % MINUTES_PER_DAY).argmax())}
         for kind in (picked_up, ~picked_up, ~picked_up & zoned):
             rows = order[kind[order]]
-            last = np.append(rides[rows][1:] != rides[rows][:-1], True)[:len(rows)]
+            other = (rides[rows][1:] != rides[rows][:-1]) | (minutes[rows][1:] != minutes[rows][:-1])
+            last = np.append(other, True)[:len(rows)]
             kept.update(rows[last].tolist())
         yield batch.take(pa.array(sorted(kept), pa.int64()))
 
