@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from ridewait.jobs.common import archive, feed, table_path
 from ridewait.jobs.feed import typical_day_from_feed_lines
 from ridewait.jobs.live import run_live_view, state_partitions
 from ridewait.operators.validate import clean_messages
-from ridewait.plans import service
+from ridewait.plans import daily, service
 from ridewait.plans.typical import PICKUP_COLUMNS, archive_pickups, serving_hashes
 from ridewait.session import run_dir, use_utc
 from ridewait.sinks.folder_store import FolderStore, stored_statistics
@@ -30,6 +31,14 @@ def typical_day_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.typical_day_backtest(archive_pickups(archive(spark, data_dir), PICKUP_COLUMNS))
 
 
+def rolling_typical_day_job(spark: SparkSession, data_dir: str, first: date = date(2025, 3, 4),
+                            last: date = date(2025, 3, 10), days: int = 3) -> DataFrame:
+    """For each day the typical day of the ``days`` dates before it, merged from stored summaries of single dates."""
+    root = run_dir(spark, "daily_summaries")
+    daily.store_days(archive_pickups(archive(spark, data_dir), PICKUP_COLUMNS), root)
+    return daily.rolling_typical_day(daily.read_days(spark, root), first, last, days)
+
+
 def eta_accuracy_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far ETA updates were from the wait that remained, per zone and hour."""
     use_utc(spark)

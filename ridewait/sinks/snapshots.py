@@ -33,19 +33,29 @@ def write_snapshot(df: DataFrame, root: str, fmt: str = "parquet") -> str:
     return path
 
 
-def latest_snapshot(spark: SparkSession, root: str) -> str | None:
-    """Path of the newest snapshot that finished writing, or None."""
+def _snapshots(spark: SparkSession, root: str) -> list[str]:
+    """Paths of all snapshots under ``root``, finished or not, oldest first."""
     jpath, fs = fs_path(spark, root)
     if not fs.exists(jpath):
-        return None
+        return []
     names = sorted(st.getPath().getName() for st in fs.listStatus(jpath)
                    if st.isDirectory() and st.getPath().getName().startswith("snapshot="))
-    for name in reversed(names):
-        candidate = f"{root.rstrip('/')}/{name}"
-        success, _ = fs_path(spark, f"{candidate}/_SUCCESS")
-        if fs.exists(success):
-            return candidate
-    return None
+    return [f"{root.rstrip('/')}/{name}" for name in names]
+
+
+def _finished(spark: SparkSession, path: str) -> bool:
+    success, fs = fs_path(spark, f"{path}/_SUCCESS")
+    return fs.exists(success)
+
+
+def finished_snapshots(spark: SparkSession, root: str) -> list[str]:
+    """Paths of all snapshots that finished writing, oldest first."""
+    return [path for path in _snapshots(spark, root) if _finished(spark, path)]
+
+
+def latest_snapshot(spark: SparkSession, root: str) -> str | None:
+    """Path of the newest snapshot that finished writing, or None."""
+    return next((path for path in reversed(_snapshots(spark, root)) if _finished(spark, path)), None)
 
 
 def read_latest(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
