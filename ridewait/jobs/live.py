@@ -18,11 +18,13 @@ from ridewait.jobs.archive import typical_day_table
 from ridewait.plans import feed as feed_plan
 from ridewait.plans import topic_replay
 from ridewait.plans.history import compare_to_typical
+from ridewait.functions.timebuckets import utc_time
 from ridewait.plans.typical import typical_day_from_archive
 from ridewait.session import run_dir, use_utc
 from ridewait.sinks.serving import KeyValueClient
-from ridewait.sources.tables import one_file_glob, read_archive_stream, read_feed_stream
+from ridewait.sources.tables import one_file_glob, read_archive_stream, read_feed, read_feed_stream
 from ridewait.streaming import comparison, live
+from ridewait.streaming.known import after_known_rides, known_rides, ranked_by_source
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -102,6 +104,33 @@ def live_view_over_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.live_stats(spark, root)
 
 
+def start_from_archive(spark: SparkSession, archive_rows: DataFrame, feed_path: str, start: datetime, root: str,
+                       max_files_per_trigger: int | None = None) -> str:
+    """Run a live view over the records that arrived from ``start`` on, with all rides known before.
+
+    Rides are known from the archive and from earlier records.  Running it
+    again with the same ``root`` goes on from the checkpoint.
+    """
+    use_utc(spark)
+    arrived = F.col("arrival_ts") >= utc_time(start)
+    earlier = live.feed_messages(read_feed(spark, feed_path).where(~arrived))
+    known = known_rides(ranked_by_source(live.archive_messages(archive_rows), 0)
+                        .unionByName(ranked_by_source(earlier, 1)))
+    later = live.feed_messages(read_feed_stream(spark, feed_path, max_files_per_trigger).where(arrived))
+    messages = after_known_rides(ranked_by_source(later, 1), known, root)
+    live.run_until_caught_up(live.start_live_view(messages, root, AVAILABLE_NOW,
+                                                  state_partitions=state_partitions(spark)))
+    return root
+
+
+def live_view_from_archive_job(spark: SparkSession, data_dir: str,
+                               start: datetime = datetime(2025, 3, 10, 12)) -> DataFrame:
+    """The live view started at noon with the rides that wait according to the archive."""
+    path = one_file_glob(table_path(data_dir, "feed_records"))
+    root = start_from_archive(spark, archive(spark, data_dir), path, start, run_dir(spark, "live_from_archive"))
+    return live.live_stats(spark, root)
+
+
 # --- the live view against the typical day ------------------------------------
 
 def _comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("ride_log", "feed_records", "taxi_trips")
+TABLES = ("ride_log", "feed_records", "taxi_trips", "bookings")
 
 
 def data_dir(scale: str = "sf0.01") -> str:
