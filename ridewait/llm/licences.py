@@ -28,12 +28,16 @@ SPELLINGS = {
     "merchantibility": "merchantability",
     "&": "and",
 }
-_COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright (?:\(c\)|©|\d)|\(c\)|©|all rights reserved)[^\n]*$"
+# A copyright line names a year or an owner; lines of running text go on with one of the words left out here.
+_COPYRIGHT_LINE = (r"(?m)^[^\p{L}\p{N}\n]*(?:(?i:copyright (?:\(c\)|©|\d)|\(c\)|©|all rights reserved)"
+                   r"|(?i:copyright) (?!(?i:holder|owner|notice|licen[sc]e|law|statement|interest|act|and|or|in|on|to|of|is)s?\b)"
+                   r"(?:\p{Lu}|<|\[))[^\n]*$")
+_TITLE_WORDS = 10  # a longer first line is no title
 
 
 def canonical_lines(text: str) -> Column:
     """A text in lower case without copyright lines and punctuation, one spelling for each word, line by line."""
-    column = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, "")
+    column = F.lower(F.regexp_replace(text, _COPYRIGHT_LINE, ""))
     for spelling, common in SPELLINGS.items():
         column = F.replace(column, F.lit(spelling), F.lit(common))
     return F.transform(F.split(F.regexp_replace(column, r"[^\p{L}\p{N}\n]+", " "), "\n"), lambda line: F.trim(line))
@@ -43,6 +47,14 @@ def _whole(lines: str) -> Column:
     return F.array_join(F.filter(lines, lambda line: line != ""), " ")
 
 
+def _untitled(lines: str) -> Column:
+    """The text after a first line such as "The MIT License (MIT)"; null without such a title."""
+    filled = F.filter(lines, lambda line: line != "")
+    title = F.get(filled, 0)
+    titled = title.contains("license") & (F.size(F.split(title, " ")) <= _TITLE_WORDS) & (F.size(filled) > 1)
+    return F.when(titled, F.array_join(F.slice(filled, 2, F.greatest(F.size(filled) - 1, F.lit(1))), " "))
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
     """``digest`` and ``licence`` of the licence texts and notices that come with the library."""
     texts = [(file.name.removesuffix(".txt"), file.read_text())
@@ -61,11 +73,12 @@ def find_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
     """Per ``doc_id`` the ``licence`` that its whole text is, and ``notices``, those that single lines are.
 
     ``known`` has ``digest`` and ``licence`` of few enough texts to be sent to
-    every task.  ``licence`` is null and ``notices`` empty for documents without
+    every task.  A title above the text may be any that names a license.  ``licence`` is null and ``notices`` empty for documents without
     known texts, null texts included.  Rows that share a doc_id give one row.
     """
     lines = documents.select("doc_id", F.coalesce(canonical_lines("text"), F.array()).alias("lines"))
-    texts = F.concat(F.array(F.struct(F.lit(True).alias("whole"), F.sha2(_whole("lines"), 256).alias("digest"))),
+    texts = F.concat(F.array(*[F.struct(F.lit(True).alias("whole"), F.sha2(text, 256).alias("digest"))
+                             for text in (_whole("lines"), _untitled("lines"))]),
                      F.transform(F.filter("lines", lambda line: line != ""),
                                  lambda line: F.struct(F.lit(False).alias("whole"), F.sha2(line, 256).alias("digest"))))
     return (lines.select("doc_id", F.explode(texts).alias("text")).select("doc_id", "text.*")

@@ -112,6 +112,26 @@ def test_rows_of_numbers_only_go_when_equal(spark):
     assert found == {i: text if i == 1 else text.removesuffix(f"\n{same}") for i, text in rows}
 
 
+def test_passages_broken_into_lines_go_from_later_documents(spark):
+    passage = [prose(100 + i, 20) for i in range(10)]
+    rows = [(i, "\n".join([prose(i, 20), *passage[:6], "", *passage[6:], prose(20 + i, 20)])) for i in range(2)]
+    found = sorted((r.doc_id, r.text, r.dropped_lines) for r in drop_repeated_lines(documents(spark, rows + rows[1:])).collect())
+    assert found[0] == (*rows[0], 0) and found[1] == found[2] == (1, f"{prose(1, 20)}\n\n{prose(21, 20)}", 10)
+
+
+def test_few_repeated_words_stay(spark):
+    passage = [prose(100 + i, 20) for i in range(4)]
+    others = [passage[:2], [passage[3], passage[2]]]
+    rows = [(0, "\n".join(passage))] + [(i, "\n".join([*lines, prose(i, 20)])) for i, lines in enumerate(others, 1)]
+    assert [r.dropped_lines for r in drop_repeated_lines(documents(spark, rows)).collect()] == [0, 0, 0]
+
+
+def test_long_lines_with_words_of_their_own_stay(spark):
+    words = prose(1, 100).split()
+    rows = [(0, " ".join(words)), (1, " ".join(words[:40] + prose(2, 25).split() + words[65:]))]
+    assert [r.dropped_lines for r in drop_repeated_lines(documents(spark, rows)).collect()] == [0, 0]
+
+
 def test_good_documents_are_drawn(spark):
     good = [(i, prose(i, 200)) for i in range(300)]
     bad = [(1000 + i, " ".join(w.upper() + "!!" for w in prose(i, 200).split())) for i in range(60)]
@@ -212,6 +232,19 @@ def test_licences_in_other_spelling(spark):
     assert mit and found == {1: ("MIT", []), 2: ("MIT", []), 3: (None, ["CC-BY-NC-4.0"]), 4: (None, []), 900: (None, []), 901: (None, [])}
 
 
+def test_licences_under_common_headers(spark):
+    from importlib import resources
+    folder = resources.files("ridewait.llm").joinpath("licences")
+    terms = {name: folder.joinpath(f"{name}.txt").read_text() for name in ("MIT", "BSD-3-Clause", "Zlib", "BSL-1.0", "Unlicense")}
+    mit, bsd = (terms[name].partition("\n")[2] for name in ("MIT", "BSD-3-Clause"))
+    rows = [(1, f"The MIT License (MIT)\n\nCopyright (c) 2014 A. Person\n{mit}"), (2, f"Copyright The Foo Authors\n{mit}"),
+            (3, f"MIT License\n\nCopyright Foo, Inc. and its affiliates.\n{mit}"), (4, f"BSD 3-Clause License\n\nCopyright <OWNER>\n{bsd}"),
+            (5, terms["Zlib"]), (6, terms["BSL-1.0"]), (7, terms["Unlicense"]), (8, f"The MIT License (MIT)\n{mit}\nNo use at night."),
+            (9, "MIT License"), (2, f"Copyright The Foo Authors\n{mit}")]
+    found = {r.doc_id: r.licence for r in find_licences(documents(spark, rows), known_licences(spark)).collect()}
+    assert found == {1: "MIT", 2: "MIT", 3: "MIT", 4: "BSD-3-Clause", 5: "Zlib", 6: "BSL-1.0", 7: "Unlicense", 8: None, 9: None}
+
+
 def test_long_licence_texts_are_known(spark):
     from importlib import resources
     names = ["Apache-2.0", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "GPL-1.0", "GPL-2.0", "GPL-3.0",
