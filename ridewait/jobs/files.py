@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ridewait.functions.encode import type_rank
 from ridewait.jobs.common import archive
 from ridewait.jobs.trips import read_log_csv
-from ridewait.operators.numbering import number_rows
+from ridewait.operators.numbering import number_in_order
 from ridewait.operators.validate import ARCHIVE_COLUMNS, valid_messages
 from ridewait.plans.replay import LOG_COLUMNS, LOG_CSV_HEADER, log_lines
 from ridewait.plans.typical import typical_day_from_archive
 from ridewait.session import run_dir
-from ridewait.sinks.text import write_single_header_text
+from ridewait.sinks.text import write_ordered_text
 from ridewait.sources.tables import read_archive_json
 
 _EVENT_COLUMNS = "ride_id bigint, ts timestamp, longitude double, latitude double, value_s double"
@@ -38,17 +38,19 @@ def json_archive_typical_day_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def merge_event_files(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered message log of headerless event files in the folders ``msg_type=REQ``, ``ETA`` and ``PKP``."""
+    """The message log of headerless event files in the folders ``msg_type=REQ``, ``ETA`` and ``PKP``, numbered and in order."""
     events = (spark.read.schema(f"{_EVENT_COLUMNS}, msg_type string").option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
-              .csv(path).withColumn("rank", type_rank(F.col("msg_type"))))
-    rest = [F.col(name) for name in ("ride_id", "value_s", "longitude", "latitude")]
-    return number_rows(events, "seq", ["ts", "rank"], rest).select(*LOG_COLUMNS)
+              .csv(path))
+    order = [F.col("ts"), type_rank(F.col("msg_type")),
+             *[F.col(name) for name in ("ride_id", "value_s", "longitude", "latitude")]]
+    return number_in_order(events, "seq", F.date_trunc("minute", "ts"), order).select(*LOG_COLUMNS)
 
 
 def merge_event_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the archive's messages into event files by type, merge those into one log and read its CSV back."""
     path = run_dir(spark, "event_files")
     (valid_messages(archive(spark, data_dir)).select("ride_id", "ts", "longitude", "latitude", "value_s", "msg_type")
-     .write.partitionBy("msg_type").option("timestampFormat", "yyyy-MM-dd HH:mm:ss").csv(f"{path}/events"))
-    write_single_header_text(log_lines(merge_event_files(spark, f"{path}/events")), LOG_CSV_HEADER, f"{path}/log")
+     .write.partitionBy("msg_type").option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
+     .csv(f"{path}/events", compression="gzip"))
+    write_ordered_text(log_lines(merge_event_files(spark, f"{path}/events")), LOG_CSV_HEADER, f"{path}/log")
     return read_log_csv(spark, f"{path}/log")

@@ -31,3 +31,21 @@ def number_rows(df: DataFrame, name: str, block: list[str], rest: list[Column])
     return (numbered.join(offsets, on=block, how="inner")
             .withColumn(name, (F.col("_offset") + F.col("_pos")).cast("bigint"))
             .drop("_offset", "_pos"))
+
+
+def number_in_order(df: DataFrame, name: str, block: Column, order: list[Column]) -> DataFrame:
+    """Add ``name`` = position (from 0) in ``order``; the rows also come out in that order.
+
+    Rows are shuffled once, by ranges of ``block``, so a writer needs no further sort.
+    ``block`` is a coarse, non-null form of the first sort column, such as its
+    minute: every task gets the sizes of all blocks.
+    """
+    rows = df.withColumn("_block", block)
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("_block").agg(F.count(F.lit(1)).alias("_rows")) \
+        .select("_block", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_block").orderBy(*order)
+    return (rows.repartitionByRange("_block").withColumn("_pos", F.row_number().over(within) - 1)
+            .join(F.broadcast(offsets), on="_block", how="inner")
+            .withColumn(name, (F.col("_offset") + F.col("_pos")).cast("bigint"))
+            .drop("_block", "_offset", "_pos"))

@@ -16,3 +16,9 @@ def write_single_header_text(lines: DataFrame, header: str, path: str, order: st
     (lines.select(order, "line").unionByName(head)
      .orderBy(F.col(order).asc_nulls_first())
      .select("line").write.text(path))
+
+
+def write_ordered_text(lines: DataFrame, header: str, path: str) -> None:
+    """Write ``line`` texts that already come in order, compressed, after a first file with the ``header``."""
+    head = lines.sparkSession.createDataFrame([(header,)], "line string").coalesce(1)
+    head.unionByName(lines.select("line")).write.text(path, compression="gzip")
