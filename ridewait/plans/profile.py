@@ -92,22 +92,30 @@ def sequence_gaps(archive: DataFrame, block_size: int = 1 << 20) -> DataFrame:
             .withColumn("missing", F.col("gap_end") - F.col("gap_start") + 1))
 
 
-def late_messages(messages: DataFrame) -> DataFrame:
+def late_messages(messages: DataFrame, shares: int = 16) -> DataFrame:
     """Requests and updates that landed after a pickup of their ride they precede.
 
     For message m and pickup p of the same ride: ``p.seq < m.seq`` and
     ``p.ts >= m.ts``; report the smallest such ``p.seq`` and the lag to it.
+
+    Only a pickup later than all that landed before it can be that one, and only
+    for messages sent since the latest of those, so each message meets one pickup
+    at most.  The messages of a ride are dealt to ``shares`` groups: a car stuck
+    sending updates doesn't fill one task.
     """
-    upd = messages.where(F.col("msg_type").isin("REQ", "ETA")) \
-        .select("seq", "ride_id", "ts", "msg_type")
-    pkp = messages.where(F.col("msg_type") == "PKP") \
-        .select("ride_id", F.col("seq").alias("p_seq"), F.col("ts").alias("p_ts"))
-    pairs = upd.join(pkp, on="ride_id", how="inner") \
-        .where((F.col("p_seq") < F.col("seq")) & (F.col("p_ts") >= F.col("ts")))
-    first = pairs.groupBy("seq", "ride_id", "ts", "msg_type") \
-        .agg(F.min(F.struct("p_seq", "p_ts")).alias("p"))
-    return first.select("seq", "ride_id", "ts", "msg_type", F.col("p.p_seq").alias("pkp_seq"),
-                        (F.unix_seconds(F.col("p.p_ts")) - F.unix_seconds("ts")).alias("lag_s"))
+    before = Window.partitionBy("ride_id").orderBy("pkp_seq", "pkp_ts").rowsBetween(Window.unboundedPreceding, -1)
+    pickups = (messages.where(F.col("msg_type") == "PKP")
+               .select("ride_id", F.col("seq").alias("pkp_seq"), F.col("ts").alias("pkp_ts"))
+               .withColumn("_since", F.max("pkp_ts").over(before))
+               .where(F.col("_since").isNull() | (F.col("pkp_ts") > F.col("_since")))
+               .withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1)))))
+    updates = (messages.where(F.col("msg_type").isin("REQ", "ETA")).select("seq", "ride_id", "ts", "msg_type")
+               .withColumn("_share", F.pmod("seq", F.lit(shares)).cast("int")))
+    late = updates.join(pickups, on=["ride_id", "_share"], how="inner").where(
+        (F.col("pkp_seq") < F.col("seq")) & (F.col("pkp_ts") >= F.col("ts"))
+        & (F.col("_since").isNull() | (F.col("ts") > F.col("_since"))))
+    return late.select("seq", "ride_id", "ts", "msg_type", "pkp_seq",
+                       (F.unix_seconds("pkp_ts") - F.unix_seconds("ts")).alias("lag_s")).distinct()
 
 
 def runaway_rides(messages: DataFrame, min_messages: int = 900) -> DataFrame:

@@ -1,6 +1,7 @@
 from hypothesis import given, settings, strategies as st
 
-from ridewait.plans.profile import sequence_gaps
+from ridewait.plans.profile import late_messages, sequence_gaps
+from tests.helpers import archive_frame, rows_of
 
 
 def brute_gaps(values):
@@ -21,3 +22,22 @@ def test_sequence_gaps_match_brute_force(spark, values, parts):
     df = spark.createDataFrame([(v,) for v in values] + [(None,)], "seq long").repartition(parts)
     got = sorted(tuple(r) for r in sequence_gaps(df, block_size=8).collect())
     assert got == brute_gaps(values)
+
+
+def test_late_messages_of_a_ride_that_sends_most(spark):
+    rows = [(seq, 7 if seq % 10 else seq, f"2025-03-05 00:00:{seq * 37 % 60:02d}", -73.98, 40.75, 60.0,
+             "PKP" if seq % 9 == 4 else ("REQ", "ETA")[seq % 2]) for seq in range(200)]
+    rows += rows[30:60]
+    messages = archive_frame(spark, rows)
+    late = late_messages(messages)
+    expected = set()
+    for seq, ride, at, *_, kind in rows:
+        second = int(at[-2:])
+        pickups = [(s, int(t[-2:]) - second) for s, r, t, *_, k in rows
+                   if k == "PKP" and r == ride and s < seq and int(t[-2:]) >= second]
+        if kind != "PKP" and pickups:
+            expected.add((seq, ride, kind, *min(pickups)))
+    got = rows_of(late.select("seq", "ride_id", "msg_type", "pkp_seq", "lag_s"))
+    assert sorted(got) == sorted(expected) and len(got) > 50
+    # The ride's messages are dealt to several groups, so they needn't fit in one task.
+    assert "_share" in late._jdf.queryExecution().optimizedPlan().toString()
