@@ -23,11 +23,13 @@ def write_hourly_json(messages: DataFrame, path: str) -> None:
     """Messages with a time as JSON lines in a folder for each hour, each file sorted by time.
 
     Rows are dealt by ranges of time, so a busy hour becomes several files.
+    They are compressed: the member names alone take most of a plain line.
     """
     parts = {part: getattr(F, part)("ts") for part in ("year", "month", "hour")} | {"day": F.dayofmonth("ts")}
     (messages.where("ts IS NOT NULL").select(*ARCHIVE_COLUMNS).withColumns(parts)
      .repartitionByRange("ts", "seq").sortWithinPartitions(*_HOUR, "ts")
-     .write.partitionBy(*_HOUR).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path))
+     .write.partitionBy(*_HOUR).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+     .json(path, compression="gzip"))
 
 
 def json_archive_typical_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
