@@ -10,7 +10,7 @@ When a ride's resolved state changes, the function emits a retraction of
 the old state (weight -1) and the new state (weight +1).  Summed over all
 batches, these changes give the current set of outstanding rides, and
 summed per (zone, ETA) they give the histogram the live statistics come
-from.  Each group also emits one weight-0 row with the newest message time
+from.  Each block of rides also emits one weight-0 row with the newest message time
 and minute of day it saw, from which the clock is kept in the same batch.
 """
 
@@ -45,6 +45,12 @@ STATE_SCHEMA = T.StructType([
     ]
 ])
 
+# Rides are kept in blocks of 64 neighbouring ids: calling the state function costs
+# far more than folding a ride, and a block never outgrows its 64 rides.
+BLOCK_BITS = 6
+BLOCK_SCHEMA = T.StructType([T.StructField("rides", T.ArrayType(
+    T.StructType([T.StructField("ride_id", T.LongType()), *STATE_SCHEMA.fields])))])
+
 CHANGE_SCHEMA = T.StructType([
     T.StructField("ride_id", T.LongType()),
     T.StructField("zone", T.IntegerType()),
@@ -75,38 +81,31 @@ def order_columns(order: str) -> list:
             F.coalesce(parts[2], F.lit(NULL_KEY)).alias("o_s")]
 
 
-def merge(state: tuple, batch: pd.DataFrame) -> tuple:
-    """Fold a batch of one ride's messages into its state.
+def _messages(batch: pd.DataFrame) -> Iterator[tuple]:
+    """``ride_id``, order key, pickup or not, zone (None: unknown) and ETA of each message."""
+    zones = batch["zone"].to_numpy(dtype=np.float64, na_value=np.nan).tolist()
+    etas = batch["eta_s"].to_numpy(dtype=np.float64, na_value=np.nan).tolist()
+    keys = zip(batch["o_t"].tolist(), batch["o_r"].tolist(), batch["o_s"].tolist())
+    for ride, key, is_pkp, zone, eta in zip(batch["ride_id"].tolist(), keys, batch["is_pkp"].tolist(), zones, etas):
+        yield ride, key, is_pkp, None if zone != zone else int(zone), eta
 
-    One sort of the batch by order key serves all three maxima: the newest
-    row of each kind is the last one of that kind in sorted order.
-    """
-    t = batch["o_t"].to_numpy(dtype=np.int64)
-    r = batch["o_r"].to_numpy(dtype=np.int64)
-    q = batch["o_s"].to_numpy(dtype=np.int64)
-    is_pkp = batch["is_pkp"].to_numpy(dtype=bool)
-    zone = batch["zone"].to_numpy(dtype=np.float64, na_value=np.nan)
-    eta = batch["eta_s"].to_numpy(dtype=np.float64, na_value=np.nan)
-    order = np.lexsort((q, r, t))
-    s = list(state)
-
-    def newest(mask: np.ndarray):
-        hits = order[mask[order]]
-        if not len(hits):
-            return None
-        i = int(hits[-1])
-        return (int(t[i]), int(r[i]), int(q[i])), i
-
-    found = newest(is_pkp)
-    if found and (not s[0] or found[0] > tuple(s[1:4])):
-        s[0:4] = [True, *found[0]]
-    found = newest(~is_pkp)
-    if found and (not s[4] or found[0] > tuple(s[5:8])):
-        s[4:9] = [True, *found[0], float(eta[found[1]])]
-    found = newest(~is_pkp & ~np.isnan(zone))
-    if found and (not s[9] or found[0] > tuple(s[10:13])):
-        s[9:14] = [True, *found[0], int(zone[found[1]])]
-    return tuple(s)
+
+def _add(state: tuple, key: tuple, is_pkp: bool, zone: int | None, eta: float) -> tuple:
+    """The state of a ride after one more of its messages, which may be older than those before."""
+    if is_pkp:
+        return state if state[0] and key <= state[1:4] else (True, *key, *state[4:])
+    if not state[4] or key > state[5:8]:
+        state = (*state[:4], True, *key, eta, *state[9:])
+    if zone is not None and (not state[9] or key > state[10:13]):
+        state = (*state[:9], True, *key, zone, *state[14:])
+    return state
+
+
+def merge(state: tuple, batch: pd.DataFrame) -> tuple:
+    """Fold a batch of one ride's messages into its state."""
+    for _, *message in _messages(batch):
+        state = _add(state, *message)
+    return state
 
 
 def resolve(state: tuple) -> tuple | None:
@@ -119,28 +118,27 @@ def resolve(state: tuple) -> tuple | None:
 
 
 def fold_rides(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one ride's new messages into its state and emit the changes."""
-    ride_id = int(key[0])
-    old = tuple(state.get) if state.exists else EMPTY
-    new = old
-    max_ts, max_minute = None, None
+    """Fold the new messages of a block of rides into their states and emit the changes."""
+    known = {ride[0]: tuple(ride[1:]) for ride in state.get[0]} if state.exists else {}
+    new, max_ts, max_minute = {}, None, None
     for batch in batches:
-        new = merge(new, batch)
+        for ride, *message in _messages(batch):
+            new[ride] = _add(new.get(ride) or known.get(ride, EMPTY), *message)
         ts = batch["ts_us"].to_numpy(dtype=np.int64)
-        minutes = (ts // MICROS_PER_MINUTE) % MINUTES_PER_DAY
-        top, top_minute = int(ts.max()), int(minutes.max())
+        top, top_minute = int(ts.max()), int((ts // MICROS_PER_MINUTE % MINUTES_PER_DAY).max())
         max_ts = top if max_ts is None else max(max_ts, top)
         max_minute = top_minute if max_minute is None else max(max_minute, top_minute)
-    if new != old:
-        state.update(new)
-    before, after = resolve(old), resolve(new)
     rows = []
-    if before != after:
-        if before is not None:
-            rows.append((ride_id, before[0], before[1], -1, None, None))
-        if after is not None:
-            rows.append((ride_id, after[0], after[1], 1, None, None))
-    rows.append((ride_id, None, None, 0, max_ts, max_minute))
+    for ride, now in new.items():
+        before, after = resolve(known.get(ride, EMPTY)), resolve(now)
+        if before != after:
+            if before is not None:
+                rows.append((ride, before[0], before[1], -1, None, None))
+            if after is not None:
+                rows.append((ride, after[0], after[1], 1, None, None))
+    if any(now != known.get(ride) for ride, now in new.items()):
+        state.update(([(ride, *now) for ride, now in (known | new).items()],))
+    rows.append((next(iter(new)), None, None, 0, max_ts, max_minute))
     out = pd.DataFrame(rows, columns=[f.name for f in CHANGE_SCHEMA.fields])
     out["zone"] = out["zone"].astype("Int32")
     out["weight"] = out["weight"].astype("int32")
@@ -178,12 +176,12 @@ def newest_messages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def track_rides(messages: DataFrame) -> DataFrame:
-    """Stateful fold per ride; one change stream for statistics, state and clock.
+    """Stateful fold of every ride; one change stream for statistics, state and clock.
 
     Every ride is remembered, so a late update can never revive a picked-up
     ride.
     """
     rows = messages.select(*INPUT_COLUMNS)
     return (rows.mapInArrow(newest_messages, rows.schema)
-            .groupBy("ride_id")
-            .applyInPandasWithState(fold_rides, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout))
+            .withColumn("block", F.shiftright("ride_id", BLOCK_BITS)).groupBy("block")
+            .applyInPandasWithState(fold_rides, CHANGE_SCHEMA, BLOCK_SCHEMA, "append", GroupStateTimeout.NoTimeout))

@@ -1,9 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+import pandas as pd
 import pyarrow as pa
 
-from ridewait.streaming.state import newest_messages
+from ridewait.streaming.state import fold_rides, newest_messages
 from ridewait.jobs.live import run_live_view
 from ridewait.sinks.batches import batch_ids, batch_path
 from ridewait.streaming import live
@@ -147,3 +148,25 @@ def test_batch_without_accepted_records_keeps_statistics_and_clock(spark, tmp_pa
     assert stats(spark, root, ids[3]) == stats(spark, root, ids[2]) == {267: (1, 20.0, 20.0)}
     clocks = live.clock_channel(spark, root).orderBy("batch_id").collect()
     assert [c.time_bucket for c in clocks] == [1438, 1439, 0, 0]
+
+
+class BlockState:
+    """Keeps what the state function stores, as the stream's state does."""
+    exists = False
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_one_call_folds_all_rides_of_a_block():
+    def fold(rows):
+        names = ["ride_id", "is_pkp", "zone", "eta_s", "o_t", "o_r", "o_s", "ts_us"]
+        changes = pd.concat(fold_rides((0,), iter([pd.DataFrame(rows, columns=names)]), state))
+        changes = changes[changes.weight != 0]
+        return sorted(zip(changes.ride_id, changes.zone.fillna(-1), changes.eta_s, changes.weight))
+
+    state = BlockState()
+    assert fold([(1, False, 5.0, 60.0, 10, 0, 0, 10), (2, False, None, 90.0, 11, 0, 1, 11),
+                 (1, False, None, 58.0, 12, 1, 2, 12)]) == [(1, 5, 58.0, 1), (2, -1, 90.0, 1)]
+    assert fold([(2, True, 5.0, None, 20, 2, 3, 20)]) == [(2, -1, 90.0, -1)]
+    assert fold([(2, False, 5.0, 30.0, 19, 1, 4, 19)]) == []
