@@ -2,13 +2,12 @@
 
 A valid archive row has ``msg_type`` exactly REQ, ETA or PKP (case, white space
 and Unicode form matter), a time and a value.  Rows landed twice are identical
-in every column, so one row per ``seq`` is the same as one per distinct row;
-de-duplicating on all columns keeps the aggregate hash-based.
+in every column, so one row per ``seq`` is the same as one per distinct row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ridewait.config import MESSAGE_TYPES, SERVICE_GRID, GridSpec
 from ridewait.functions.grid import grid_zone
@@ -43,6 +42,18 @@ def is_valid(msg_type: Column | None = None, ts: Column | None = None,
     return msg_type.isin(*MESSAGE_TYPES) & ts.isNotNull() & value_s.isNotNull()
 
 
+def once_each(rows: DataFrame) -> DataFrame:
+    """Every distinct row once; ``rows`` have a ``seq``.
+
+    Few rows are copies, so an aggregation before the shuffle would save nothing
+    and keep all rows of a file in the memory of one task.  Dealt by ``seq`` and
+    sorted, copies are neighbours, and a share that doesn't fit in memory spills.
+    """
+    copies = Window.partitionBy("seq", *[name for name in rows.columns if name != "seq"]).orderBy("seq")
+    return (rows.repartition("seq").withColumn("_copy", F.row_number().over(copies))
+            .where(F.col("_copy") == 1).drop("_copy"))
+
+
 def valid_messages(archive: DataFrame, msg_types: tuple[str, ...] = MESSAGE_TYPES,
                    columns: tuple[str, ...] = ARCHIVE_COLUMNS) -> DataFrame:
     """Valid rows of the given types, one per ``seq``.
@@ -52,7 +63,7 @@ def valid_messages(archive: DataFrame, msg_types: tuple[str, ...] = MESSAGE_TYPE
     """
     rows = archive.where(F.col("msg_type").isin(*msg_types) & F.col("ts").isNotNull()
                          & F.col("value_s").isNotNull())
-    return rows.select(*columns).distinct()
+    return once_each(rows.select(*columns))
 
 
 def clean_messages(archive: DataFrame, grid: GridSpec = SERVICE_GRID) -> DataFrame:
