@@ -1,6 +1,7 @@
 from hypothesis import given, settings, strategies as st
 
-from ridewait.plans.profile import late_messages, sequence_gaps
+from ridewait.operators.validate import valid_messages
+from ridewait.plans.profile import late_messages, log_head, sequence_gaps
 from tests.helpers import archive_frame, rows_of
 
 
@@ -41,3 +42,12 @@ def test_late_messages_of_a_ride_that_sends_most(spark):
     assert sorted(got) == sorted(expected) and len(got) > 50
     # The ride's messages are dealt to several groups, so they needn't fit in one task.
     assert "_share" in late._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_log_head_of_messages_that_landed_often(spark):
+    rows = [(seq, 7, f"2025-03-05 00:00:{59 - seq:02d}", -73.98, 40.75, 60.0, "ETA") for seq in range(20)]
+    head = log_head(valid_messages(archive_frame(spark, rows * 6)))
+    assert rows_of(head.select("rank", "seq")) == [(1, 19), (2, 18), (3, 17), (4, 16), (5, 15)]
+    # Copies are removed after the shuffle, so no task keeps all rows of its file.
+    plan = head._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan
