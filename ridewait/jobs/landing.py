@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ridewait.jobs.common import archive, table_path
-from ridewait.operators.validate import ARCHIVE_COLUMNS
+from ridewait.operators.validate import ARCHIVE_COLUMNS, once_each
 from ridewait.plans.typical import typical_day_from_archive
 from ridewait.session import run_dir, use_utc
 from ridewait.sinks.topic import publish_to_folder, topic_records
@@ -25,8 +25,8 @@ SLICE_END = datetime(2025, 3, 10, 9, 0, 0)
 def publish_replay_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive onto a topic: every well-typed, timed message once."""
     rows = archive(spark, data_dir)
-    messages = rows.where(F.col("msg_type").isin("REQ", "ETA", "PKP") & F.col("ts").isNotNull()) \
-        .select(*ARCHIVE_COLUMNS).distinct()
+    messages = once_each(rows.where(F.col("msg_type").isin("REQ", "ETA", "PKP") & F.col("ts").isNotNull())
+                         .select(*ARCHIVE_COLUMNS))
     path = f"{run_dir(spark, 'publish')}/topic"
     publish_to_folder(topic_records(messages), path)
     return spark.read.parquet(path)
