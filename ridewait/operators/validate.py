@@ -16,6 +16,12 @@ from ridewait.sources.tables import ARCHIVE_SCHEMA
 
 ARCHIVE_COLUMNS = tuple(f.name for f in ARCHIVE_SCHEMA.fields)
 
+# Stored size of the rows that one task sorts to find copies.  In memory they take
+# 10 to 20 times as much, as messages compress well.
+SHARE_BYTES = 16 << 20
+# Spark gives a huge size to inputs whose size it doesn't know.
+MOST_SHARES = 100_000
+
 # Reasons an archive row is invalid, in the order they are checked.
 ARCHIVE_REJECT_REASONS = ("bad_type", "null_time", "null_value")
 
@@ -42,7 +48,21 @@ def is_valid(msg_type: Column | None = None, ts: Column | None = None,
     return msg_type.isin(*MESSAGE_TYPES) & ts.isNotNull() & value_s.isNotNull()
 
 
-def once_each(rows: DataFrame) -> DataFrame:
+def deal_by_seq(rows: DataFrame, share_bytes: int = SHARE_BYTES) -> DataFrame:
+    """``rows`` shuffled by ``seq`` into shares that don't grow with the tables read.
+
+    The session's number of shuffle partitions is enough for small tables, and is
+    kept where the size of an input isn't known.
+    """
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
+    shares = size // share_bytes + 1
+    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) < shares <= MOST_SHARES:
+        return rows.repartition(shares, "seq")
+    return rows.repartition("seq")
+
+
+def once_each(rows: DataFrame, share_bytes: int = SHARE_BYTES) -> DataFrame:
     """Every distinct row once; ``rows`` have a ``seq``.
 
     Few rows are copies, so an aggregation before the shuffle would save nothing
@@ -50,7 +70,7 @@ def once_each(rows: DataFrame) -> DataFrame:
     sorted, copies are neighbours, and a share that doesn't fit in memory spills.
     """
     copies = Window.partitionBy("seq", *[name for name in rows.columns if name != "seq"]).orderBy("seq")
-    return (rows.repartition("seq").withColumn("_copy", F.row_number().over(copies))
+    return (deal_by_seq(rows, share_bytes).withColumn("_copy", F.row_number().over(copies))
             .where(F.col("_copy") == 1).drop("_copy"))
 
 
