@@ -45,11 +45,14 @@ STATE_SCHEMA = T.StructType([
     ]
 ])
 
-# Rides are kept in blocks of 64 neighbouring ids: calling the state function costs
-# far more than folding a ride, and a block never outgrows its 64 rides.
-BLOCK_BITS = 6
-BLOCK_SCHEMA = T.StructType([T.StructField("rides", T.ArrayType(
-    T.StructType([T.StructField("ride_id", T.LongType()), *STATE_SCHEMA.fields])))])
+# Rides are kept in blocks of 256 neighbouring ids: calling the state function costs
+# far more than folding a ride, and a block never outgrows its 256 rides.  A block is
+# stored as the bytes of an array, which is much faster to hand over than rows.
+BLOCK_BITS = 8
+BLOCK_SCHEMA = T.StructType([T.StructField("rides", T.BinaryType())])
+RIDE = np.dtype([("ride_id", "<i8")] + [
+    (f.name, {"boolean": "?", "double": "<f8", "integer": "<i4"}.get(f.dataType.typeName(), "<i8"))
+    for f in STATE_SCHEMA.fields])
 
 CHANGE_SCHEMA = T.StructType([
     T.StructField("ride_id", T.LongType()),
@@ -60,6 +63,10 @@ CHANGE_SCHEMA = T.StructType([
     T.StructField("max_bucket", T.IntegerType()),
 ])
 
+# pandas types of these columns.
+CHANGE_TYPES = (("ride_id", "int64"), ("zone", "Int32"), ("eta_s", "float64"), ("weight", "int32"),
+                ("max_ts_us", "Int64"), ("max_bucket", "Int32"))
+
 EMPTY = (False, 0, 0, 0, False, 0, 0, 0, 0.0, False, 0, 0, 0, 0, 0)
 
 # Columns the state function reads; all numeric, so Arrow batches stay cheap.
@@ -119,7 +126,7 @@ def resolve(state: tuple) -> tuple | None:
 
 def fold_rides(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Fold the new messages of a block of rides into their states and emit the changes."""
-    known = {ride[0]: tuple(ride[1:]) for ride in state.get[0]} if state.exists else {}
+    known = {ride[0]: ride[1:] for ride in np.frombuffer(state.get[0], RIDE).tolist()} if state.exists else {}
     new, max_ts, max_minute = {}, None, None
     for batch in batches:
         for ride, *message in _messages(batch):
@@ -137,32 +144,38 @@ def fold_rides(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -
             if after is not None:
                 rows.append((ride, after[0], after[1], 1, None, None))
     if any(now != known.get(ride) for ride, now in new.items()):
-        state.update(([(ride, *now) for ride, now in (known | new).items()],))
+        state.update((np.array([(ride, *now) for ride, now in (known | new).items()], RIDE).tobytes(),))
     rows.append((next(iter(new)), None, None, 0, max_ts, max_minute))
-    out = pd.DataFrame(rows, columns=[f.name for f in CHANGE_SCHEMA.fields])
-    out["zone"] = out["zone"].astype("Int32")
-    out["weight"] = out["weight"].astype("int32")
-    out["max_ts_us"] = out["max_ts_us"].astype("Int64")
-    out["max_bucket"] = out["max_bucket"].astype("Int32")
-    yield out
+    yield pd.DataFrame({name: pd.array(values, dtype=kind) for (name, kind), values in zip(CHANGE_TYPES, zip(*rows))})
+
 
+def _chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The batches joined to chunks of at least ``rows`` rows, but for the last."""
+    held, n = [], 0
+    for batch in batches:
+        held.append(batch)
+        n += len(batch)
+        if n >= rows:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, n = [], 0
+    if n:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
-def newest_messages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of each input batch only the messages that can change a ride's state or the clock.
+
+def newest_messages(batches: Iterator[pa.RecordBatch], chunk_rows: int = 1 << 19) -> Iterator[pa.RecordBatch]:
+    """Of each chunk of the input only the messages that can change a ride's state or the clock.
 
     Per ride (and per ``minute`` where the messages have one) these are the
     newest pickup, the newest update and the newest update with a zone; for the clock the rows with the latest time and the
     latest minute of day.  A ride that sends most messages thus reaches the
-    state function as a few rows for each input batch.
+    state function as a few rows for each chunk.
     """
-    for batch in batches:
-        if not len(batch):
-            continue
+    for batch in _chunks(batches, chunk_rows):
         def numbers(name: str) -> np.ndarray:
             return batch.column(name).to_numpy(zero_copy_only=False)
 
         rides, ts = numbers("ride_id"), numbers("ts_us")
-        minutes = numbers("minute") if "minute" in batch.schema.names else np.zeros(len(batch), np.int64)
+        minutes = numbers("minute") if "minute" in batch.schema.names else np.zeros(len(batch), np.int8)
         order = np.lexsort((numbers("o_s"), numbers("o_r"), numbers("o_t"), minutes, rides))
         picked_up = numbers("is_pkp").astype(bool)
         zoned = batch.column("zone").is_valid().to_numpy(zero_copy_only=False)

@@ -101,6 +101,14 @@ def test_a_hot_ride_reaches_the_state_as_a_few_rows():
     assert [(r["ride_id"], r["o_s"]) for r in rows] == [(7, 960), (7, n - 2), (7, n - 1), (8, 0)]
 
 
+def test_a_ride_in_many_input_batches_reaches_the_state_once():
+    batches = [pa.RecordBatch.from_pydict({
+        "ride_id": [7], "is_pkp": [False], "zone": [5], "eta_s": [60.0 - i], "o_t": [i], "o_r": [1], "o_s": [i], "ts_us": [i]})
+        for i in range(50)]
+    # The newest update, and the first row of the latest minute.
+    assert [r["o_s"] for out in newest_messages(iter(batches)) for r in out.to_pylist()] == [0, 49]
+
+
 def test_serving_values_parse_back_to_statistics(spark, tmp_path):
     root = run(spark, tmp_path, "event")
     for batch in batch_ids(spark, root, "serving"):
@@ -170,3 +178,5 @@ def test_one_call_folds_all_rides_of_a_block():
                  (1, False, None, 58.0, 12, 1, 2, 12)]) == [(1, 5, 58.0, 1), (2, -1, 90.0, 1)]
     assert fold([(2, True, 5.0, None, 20, 2, 3, 20)]) == [(2, -1, 90.0, -1)]
     assert fold([(2, False, 5.0, 30.0, 19, 1, 4, 19)]) == []
+    # Stored as bytes: as rows, a block took longer to hand over than to fold.
+    assert isinstance(state.get[0], bytes)
