@@ -56,28 +56,26 @@ def classify_lines(df: DataFrame, line: str = "line") -> DataFrame:
     def field(i: int) -> Column:
         return F.get(F.col("_fields"), i)
 
-    out = df.withColumn("_text", text).withColumn("_fields", fields)
-    ride_id = _integer(field(1))
-    ts = parse_ts(field(2))
-    lng, lat, val = (_double(field(i)) for i in (3, 4, 5))
+    typed = F.struct(
+        _integer(field(0)).alias("seq"), _integer(field(1)).alias("ride_id"), parse_ts(field(2)).alias("ts"),
+        _double(field(3)).alias("longitude"), _double(field(4)).alias("latitude"), _double(field(5)).alias("value_s"),
+        field(6).alias("msg_type"))
+
+    def value(name: str) -> Column:
+        return F.col("_typed").getField(name)
+
+    # Likewise for the typed fields, which the checks and the result both need.
+    out = df.withColumn("_text", text).withColumn("_fields", fields).withColumn("_typed", F.explode(F.array(typed)))
     reason = (
         F.when(F.size("_fields") < 7, F.lit("too_few_fields"))
-        .when(ride_id.isNull(), F.lit("bad_ride_id"))
-        .when(ts.isNull(), F.lit("bad_time"))
-        .when(lng.isNull() | lat.isNull() | val.isNull(), F.lit("bad_number"))
-        .when(~field(6).isin(*MESSAGE_TYPES), F.lit("bad_type"))
+        .when(value("ride_id").isNull(), F.lit("bad_ride_id"))
+        .when(value("ts").isNull(), F.lit("bad_time"))
+        .when(value("longitude").isNull() | value("latitude").isNull() | value("value_s").isNull(), F.lit("bad_number"))
+        .when(~value("msg_type").isin(*MESSAGE_TYPES), F.lit("bad_type"))
     )
     is_header = F.coalesce(field(1) == "ride_id", F.lit(False))
-    return (out
-            .withColumn("is_header", is_header)
-            .withColumn("reason", F.when(~F.col("is_header"), reason))
-            .withColumn("seq", _integer(field(0)))
-            .withColumn("ride_id", ride_id)
-            .withColumn("ts", ts)
-            .withColumn("longitude", lng)
-            .withColumn("latitude", lat)
-            .withColumn("value_s", val)
-            .withColumn("msg_type", field(6)))
+    out = out.withColumn("is_header", is_header).withColumn("reason", F.when(~F.col("is_header"), reason))
+    return out.withColumns({name: value(name) for name in MESSAGE_COLUMNS}).drop("_typed")
 
 
 def accepted_messages(classified: DataFrame, keep: tuple[str, ...] = (), strict: bool = False) -> DataFrame:
